@@ -40,11 +40,17 @@ def newest_per_vehicle(rows: DataFrame) -> DataFrame:
 
 
 def distinct_reports(rows: DataFrame) -> DataFrame:
-    """One row per report: the feed repeats a report, with its objectid, in
-    several downloads and sometimes loads a download twice; those copies are
-    identical.  A shuffle on objectid, which is never hot (a report has at
-    most a handful of copies)."""
-    return rows.dropDuplicates(["objectid"])
+    """One row per report (objectid).
+
+    The feed repeats a report, with its objectid, in several downloads and
+    sometimes loads a download twice.  The copy from the earliest download
+    is kept, so the choice is the same on every run even where copies
+    disagree.  A shuffle on objectid, which is never hot (a report has at
+    most a handful of copies), with a partial top-1 before it.
+    """
+    if "snapshot_id" not in rows.columns:
+        return rows.dropDuplicates(["objectid"])
+    return first_per_key(rows, ["objectid"], [F.col("snapshot_id").asc_nulls_last()])
 
 
 def last_steps(rows: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:

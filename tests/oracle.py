@@ -36,7 +36,7 @@ def _norm(value):
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ("ts", ts.value)
     if isinstance(value, dt.date):
-        return ("date", value.isoformat())
+        return ("ts", pd.Timestamp(value).value)
     if isinstance(value, (np.ndarray, list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, (bool, np.bool_)):
