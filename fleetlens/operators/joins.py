@@ -1,0 +1,25 @@
+"""Joins with a lookup table whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup table shipped to every executor (rows).  A stop registry or
+# a code list is far below it; anything larger is joined by shuffling both
+# sides on the key.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def lookup_join(data: DataFrame, lookup: DataFrame, on, how: str = "left",
+                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join ``data`` with a lookup table, broadcasting it if it is small.
+
+    The lookup's row count is measured first (one cheap job on the small
+    side); only a table within ``max_rows`` is broadcast, so the data side is
+    never shuffled for it.  A larger one falls back to a shuffle join, where
+    adaptive execution can still split skewed keys.
+    """
+    if lookup.count() <= max_rows:
+        lookup = F.broadcast(lookup)
+    return data.join(lookup, on, how)
