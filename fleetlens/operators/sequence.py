@@ -84,25 +84,32 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 RUN_PREV = "_run_prev"
 
 
-def with_run_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                     same: Sequence[str], bucket: Column, name: str = "run_no",
-                     starts: Column | None = None) -> DataFrame:
-    """Number maximal runs of consecutive rows per key: 1, 2, ... in order.
-
-    A run continues while every column of ``same`` equals the previous row's
-    value (null equals null).  ``starts``, if given, is an extra condition
-    over the columns and :data:`RUN_PREV` (the previous row's struct) that also
-    starts a run, e.g. a time gap.
+def with_run_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
+                     same: Sequence[str] = (), starts: Column | None = None,
+                     carry: Sequence[str] = (), name: str = "run_no") -> DataFrame:
+    """Number runs of consecutive rows per key: 1, 2, ... in order.
+
+    By default a run starts at a key's first row and wherever a column of
+    ``same`` differs from the previous row (null equals null).  ``starts``,
+    a condition over the row and :data:`RUN_PREV` (a struct of the previous
+    row's ``same``, ``order`` and ``carry`` columns, null on the first row),
+    replaces that rule when ``same`` is empty and extends it otherwise.  The
+    number of a row is the count of run starts up to and including it.
     """
-    carried = list(dict.fromkeys([*same, *order]))
+    carried = list(dict.fromkeys([*same, *order, *carry]))
     with_prev = _previous(_prepare(df, keys, bucket), order, carried, RUN_PREV)
-    changed = F.lit(False)
-    for c in same:
-        changed = changed | ~F.col(c).eqNullSafe(F.col(f"{RUN_PREV}.{c}"))
+    rule = None
+    if same:
+        changed = F.col(RUN_PREV).isNull()
+        for c in same:
+            changed = changed | ~F.col(c).eqNullSafe(F.col(f"{RUN_PREV}.{c}"))
+        rule = changed
     if starts is not None:
-        changed = changed | F.coalesce(starts, F.lit(False))
-    flagged = with_prev.withColumn(
-        "_run_start", (F.col(RUN_PREV).isNull() | changed).cast("long"))
+        extra = F.coalesce(starts, F.lit(False))
+        rule = extra if rule is None else rule | extra
+    if rule is None:
+        raise ValueError("give same or starts")
+    flagged = with_prev.withColumn("_run_start", rule.cast("long"))
     # Copies of one report tie on ``order``; the copy that starts a run
     # must be counted first.
     w = (Window.partitionBy(_KEY, _BUCKET)

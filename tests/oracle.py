@@ -47,15 +47,28 @@ def _norm(value):
         f = float(value)
         if f.is_integer() and abs(f) < 2 ** 53:
             return int(f)
-        return float(f"{f:.9g}")
+        return f
     return value
 
 
+def _sort_key(row):
+    return repr(tuple(float(f"{v:.6g}") if isinstance(v, float) else v for v in row))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) \
+            and not isinstance(a, bool) and not isinstance(b, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
 def rows_of(pdf: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in pdf.itertuples(index=False, name=None):
         out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=repr)
+    return sorted(out, key=_sort_key)
 
 
 def assert_same(result, sql: str, tables_dir: str) -> None:
@@ -66,4 +79,4 @@ def assert_same(result, sql: str, tables_dir: str) -> None:
     g, e = rows_of(got), rows_of(expected)
     assert len(g) == len(e), f"{len(g)} rows, expected {len(e)}"
     for a, b in zip(g, e):
-        assert a == b, f"\n got {a}\nwant {b}"
+        assert _close(a, b), f"\n got {a}\nwant {b}"
