@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.functions.columns import active_known
+from fleetlens.functions.columns import active_known, newest_order
 from fleetlens.operators.latest import first_per_key
 from fleetlens.plans import reports as R
 from fleetlens.session import fresh_dir
@@ -129,9 +129,12 @@ def merge_current(current: DataFrame | None, batch: DataFrame, source: str) -> D
     """The table after merging ``batch``: per id the newer of stored and new.
 
     Rows with a null id are skipped.  Merging the same batch twice gives the
-    same table, and a late (older) report never replaces a newer one.
+    same table, and a late (older) report never replaces a newer one.  The
+    batch is first reduced to its newest row per id (copies of one report
+    settle by the latest download when the batch has download numbers).
     """
-    new = (batch.where(F.col("id").isNotNull())
+    batch = first_per_key(batch.where(F.col("id").isNotNull()), ["id"], newest_order(batch))
+    new = (batch
                 .withColumn("source", F.lit(source))
                 .select(*CURRENT_COLUMNS).withColumn("_stored", F.lit(False)))
     if current is not None:
