@@ -201,3 +201,19 @@ def test_current_positions_reopens_latest_version(spark, tables_small):
     reopened = jobs.CurrentPositions(spark, path)
     assert reopened.version == 1
     assert reopened.table().count() == first.table().count()
+
+
+def test_saved_files_flatten_like_the_table(spark, tables_odd):
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="feed-files-")
+    docs = pq.read_table(os.path.join(tables_odd, "feed_documents.parquet")).to_pandas()
+    for d in docs.itertuples(index=False):
+        with open(os.path.join(folder, f"{d.doc_id}.json"), "w", encoding="utf-8") as fh:
+            fh.write(d.body)
+    from_files = feed.flatten_feed_documents(feed.read_feed_files(spark, f"{folder}/*.json"))
+    from_table = feed.flatten_feed_documents(tables.feed_documents(spark, tables_odd))
+    attrs = [name for name, _ in feed.ATTRIBUTE_TYPES]
+    assert rows_of(from_files.select(*attrs).toPandas()) == rows_of(from_table.select(*attrs).toPandas())
+    reasons = feed.quarantine_feed_documents(feed.read_feed_files(spark, f"{folder}/*.json"))
+    assert sorted(r["reason"] for r in reasons.collect()) == sorted(
+        r["reason"] for r in feed.quarantine_feed_documents(tables.feed_documents(spark, tables_odd)).collect())
