@@ -5,8 +5,9 @@
     python -m fleetlens query delay_by_line --tables /data/tables --output out/delay_by_line
 
 ``reports`` reads saved downloads (JSON files, or the feed_documents table of
-a tables folder), flattens them once and writes task1..task6 under
-``--output``.  ``query`` runs one query by name and writes its result as
+a tables folder), flattens them once (rejected bodies are kept with their
+reason in ``<output>/_flattened/outcome=quarantine``) and writes
+task1..task6 under ``--output``.  ``query`` runs one query by name and writes its result as
 Parquet.  Pass Spark settings through ``spark-submit`` or ``--conf k=v``.
 """
 
@@ -15,7 +16,7 @@ from __future__ import annotations
 import argparse
 
 from fleetlens.plans import catalog, jobs
-from fleetlens.session import build_session, fresh_dir
+from fleetlens.session import build_session
 from fleetlens.sources import feed, tables
 
 
@@ -39,7 +40,7 @@ def main(argv: list[str] | None = None) -> None:
             parser.error("give exactly one of --input and --tables")
         docs = (feed.read_feed_files(spark, args.input) if args.input
                 else tables.feed_documents(spark, args.tables))
-        jobs.run_all_reports(docs, args.output, fresh_dir(spark, "flattened")).show(truncate=False)
+        jobs.run_all_reports(docs, args.output).show(truncate=False)
     else:
         catalog.QUERIES[args.name](spark, args.tables).write.mode("overwrite").parquet(args.output)
     spark.stop()

@@ -71,20 +71,27 @@ def run_six_reports(positions: DataFrame, output: str) -> DataFrame:
     return counts
 
 
-def run_all_reports(documents: DataFrame, output: str, staging: str) -> DataFrame:
+def run_all_reports(documents: DataFrame, output: str) -> DataFrame:
     """Read feed downloads, flatten them once, write the six reports.
 
-    Invalid downloads are written verbatim, with their reason, to
-    ``<output>/_quarantine``; the flattened reports are written once to
-    ``staging`` and all six reports read that table.
+    Each body is parsed once: flattened reports and rejected bodies (with
+    their reason, verbatim) are written together to ``<output>/_flattened``,
+    partitioned by outcome, and all six reports read its ``reports`` part.
     """
     spark = documents.sparkSession
-    classified = feed.classify_documents(documents)
-    (classified.where(F.col("reason").isNotNull())
-               .select("doc_id", "file_name", "fetched_at", "reason", "body")
-               .write.mode("overwrite").parquet(posixpath.join(output, "_quarantine")))
-    feed.flatten_classified(classified).write.mode("overwrite").parquet(staging)
-    return run_six_reports(spark.read.parquet(staging), output)
+    staged = posixpath.join(output, "_flattened")
+    (feed.split_outcomes(feed.classify_documents(documents))
+         .write.mode("overwrite").partitionBy("outcome").parquet(staged))
+    positions = (spark.read.parquet(staged).where(F.col("outcome") == "reports")
+                      .select(*feed.FLAT_COLUMNS))
+    return run_six_reports(positions, output)
+
+
+def quarantined(spark: SparkSession, output: str) -> DataFrame:
+    """The rejected downloads of a :func:`run_all_reports` output folder."""
+    staged = spark.read.parquet(posixpath.join(output, "_flattened"))
+    return (staged.where(F.col("outcome") == "quarantine")
+                  .select("doc_id", "file_name", "fetched_at", "reason", "body"))
 
 
 def run_reports_on_archive(reports: DataFrame, output: str) -> DataFrame:
@@ -194,8 +201,7 @@ def upsert_current_positions(spark: SparkSession, archive: DataFrame, documents:
 def run_all_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six-report job over the saved downloads, into a fresh folder."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    return run_all_reports(tables.feed_documents(spark, tables_dir), fresh_dir(spark, "reports"),
-                           fresh_dir(spark, "flattened"))
+    return run_all_reports(tables.feed_documents(spark, tables_dir), fresh_dir(spark, "reports"))
 
 
 def run_reports_on_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:

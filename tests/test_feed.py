@@ -145,8 +145,7 @@ def test_schema_drift(spark, case):
 def test_run_all_reports_writes_six_folders(spark, tables_small):
     out = fresh_dir(spark, "six-test")
     result = {r["task"]: r for r in
-              jobs.run_all_reports(tables.feed_documents(spark, tables_small), out,
-                                   fresh_dir(spark, "six-staging")).collect()}
+              jobs.run_all_reports(tables.feed_documents(spark, tables_small), out).collect()}
     assert sorted(result) == [f"task{i}" for i in range(1, 7)]
     assert result["task3"]["report"] == "tram_last_stop"
     positions = feed.flatten_feed_documents(tables.feed_documents(spark, tables_small))
@@ -154,9 +153,11 @@ def test_run_all_reports_writes_six_folders(spark, tables_small):
         written = spark.read.schema(schema).json(f"{out}/{task}")
         assert rows_of(written.toPandas()) == rows_of(report(positions).toPandas()), task
         assert result[task]["rows"] == written.count()
+    bad = {r["doc_id"]: r["reason"] for r in jobs.quarantined(spark, out).collect()}
+    assert bad == {r["doc_id"]: r["reason"] for r in
+                   feed.quarantine_feed_documents(tables.feed_documents(spark, tables_small)).collect()}
     again = {r["task"]: r["rows"] for r in
-             jobs.run_all_reports(tables.feed_documents(spark, tables_small), out,
-                                  fresh_dir(spark, "six-staging")).collect()}
+             jobs.run_all_reports(tables.feed_documents(spark, tables_small), out).collect()}
     assert again == {t: r["rows"] for t, r in result.items()}
 
 
