@@ -75,6 +75,7 @@ QUERIES = {
     "stale_vehicles": fleet.run_stale_vehicles,
     "stop_activity_by_zone": stops.run_stop_activity_by_zone,
     "stop_network_components": network.run_stop_network_components,
+    "stop_dwell_times": trips.run_stop_dwell_times,
     "stop_to_stop_travel_times": trips.run_stop_to_stop_travel_times,
     "stop_transition_pagerank": network.run_stop_transition_pagerank,
     "stop_visits": trips.run_stop_visits,

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from fleetlens.functions.columns import active_known, newest_order
 from fleetlens.operators.latest import first_per_key
+from fleetlens.operators.versioned import VersionedTable
 from fleetlens.plans import reports as R
 from fleetlens.session import fresh_dir
 from fleetlens.sources import feed, tables
@@ -149,41 +150,14 @@ def merge_current(current: DataFrame | None, batch: DataFrame, source: str) -> D
     return newest_per_id(new)
 
 
-class CurrentPositions:
+class CurrentPositions(VersionedTable):
     """A versioned table of each vehicle's newest report under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.version = self._latest_version()
-
-    def _latest_version(self) -> int:
-        """The highest version folder present under the table path (0: none)."""
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return 0
-        versions = [0]
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit():
-                versions.append(int(name[1:]))
-        return max(versions)
-
-    def _version_path(self, n: int) -> str:
-        return f"{self.path}/v{n:06d}"
-
-    def table(self) -> DataFrame | None:
-        if self.version == 0:
-            return None
-        return self.spark.read.schema(CURRENT_SCHEMA).parquet(self._version_path(self.version))
+        super().__init__(spark, path, CURRENT_SCHEMA)
 
     def merge(self, batch: DataFrame, source: str) -> DataFrame:
-        merged = merge_current(self.table(), batch, source)
-        merged.write.mode("errorifexists").parquet(self._version_path(self.version + 1))
-        self.version += 1
-        return self.table()
+        return self.write_next(merge_current(self.table(), batch, source))
 
 
 def upsert_current_positions(spark: SparkSession, archive: DataFrame, documents: DataFrame,

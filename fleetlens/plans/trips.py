@@ -14,12 +14,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlens.functions.columns import is_active, millis_timestamp, utc_day
 from fleetlens.functions.geo import EARTH_RADIUS_M, haversine
 from fleetlens.operators.sequence import (
     DEFAULT_BUCKET_MS, RUN_PREV, time_bucket, with_previous, with_run_numbers,
 )
+from fleetlens.operators.versioned import VersionedTable
 from fleetlens.plans import sql as Q
 from fleetlens.plans.reports import distinct_reports
 from fleetlens.plans.runner import reads
@@ -109,6 +111,21 @@ def delay_change_per_segment(reports: DataFrame, bucket_ms: int = DEFAULT_BUCKET
         F.max("delay_change").alias("max_change"))
 
 
+def stop_dwell_times(reports: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """How long vehicles stay at each stop, per stop and hour of arrival.
+
+    A visit's dwell is the time from its first to its last report at the
+    stop; slow boarding points and terminal layovers show up as long
+    dwells.
+    """
+    v = visits(reports, bucket_ms).withColumn("_dwell", (F.col("last_ms") - F.col("first_ms")) / 1000.0)
+    return v.groupBy("stop_id", F.date_trunc("hour", F.timestamp_millis("first_ms")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count_distinct("id").alias("vehicles"),
+        F.avg("_dwell").alias("mean_dwell_s"),
+        F.max("_dwell").alias("max_dwell_s"))
+
+
 def _arrivals(reports: DataFrame, bucket_ms: int) -> DataFrame:
     return (visits(reports, bucket_ms).where(F.col("lineid").isNotNull())
             .select("stop_id", "lineid", "id", "first_ms"))
@@ -206,27 +223,74 @@ def idle_vehicles(reports: DataFrame, min_ms: int = 600_000,
                         "laststopid"))
 
 
-def line_assignment_history(reports: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
-    """Which line each vehicle served, one row per stint, the last one open."""
-    rows = distinct_reports(reports).where(
-        F.col("id").isNotNull() & F.col("lastupdate").isNotNull() & F.col("lineid").isNotNull())
+HISTORY_SCHEMA = T.StructType([
+    T.StructField("id", T.StringType()), T.StructField("stint_no", T.LongType()),
+    T.StructField("lineid", T.StringType()), T.StructField("valid_from", T.TimestampType()),
+    T.StructField("valid_to", T.TimestampType()), T.StructField("is_current", T.BooleanType()),
+    T.StructField("first_objectid", T.LongType()),
+])
+HISTORY_COLUMNS = [f.name for f in HISTORY_SCHEMA.fields[:-1]]
+
+
+def _stints(rows: DataFrame, bucket_ms: int) -> DataFrame:
+    """Stints of rows (id, lastupdate, objectid, lineid), one per report."""
     numbered = with_run_numbers(rows, ["id"], ["lastupdate", "objectid"],
                                 time_bucket("lastupdate", bucket_ms), same=["lineid"], name="stint_no")
     stints = numbered.groupBy("id", "stint_no").agg(
-        F.first("lineid").alias("lineid"), F.min("lastupdate").alias("_from"))
+        F.first("lineid").alias("lineid"),
+        F.min(F.struct("lastupdate", "objectid")).alias("_first"))
     following = stints.select("id", (F.col("stint_no") - 1).alias("stint_no"),
-                              F.col("_from").alias("_to"))
+                              F.col("_first.lastupdate").alias("_to"))
     joined = stints.join(following, ["id", "stint_no"], "left")
     return joined.select("id", "stint_no", "lineid",
-                         F.timestamp_millis("_from").alias("valid_from"),
+                         F.timestamp_millis("_first.lastupdate").alias("valid_from"),
                          F.timestamp_millis("_to").alias("valid_to"),
-                         F.col("_to").isNull().alias("is_current"))
+                         F.col("_to").isNull().alias("is_current"),
+                         F.col("_first.objectid").alias("first_objectid"))
+
+
+def _line_rows(reports: DataFrame) -> DataFrame:
+    return (distinct_reports(reports)
+            .where(F.col("id").isNotNull() & F.col("lastupdate").isNotNull() & F.col("lineid").isNotNull())
+            .select("id", "lastupdate", "objectid", "lineid"))
+
+
+def line_assignment_history(reports: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Which line each vehicle served, one row per stint, the last one open."""
+    return _stints(_line_rows(reports), bucket_ms).select(*HISTORY_COLUMNS)
+
+
+def extend_line_history(history: DataFrame | None, reports: DataFrame,
+                        bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """The history after adding ``reports`` to a stored one.
+
+    Each stored stint stands for its first report (its start time, first
+    objectid and line); stints are recomputed over those and the new
+    reports.  A new report inside an old stint with another line splits it,
+    one continuing the current line extends the open stint, and adding the
+    same reports again changes nothing.
+    """
+    rows = _line_rows(reports)
+    if history is not None:
+        starts = history.select("id", F.unix_millis("valid_from").alias("lastupdate"),
+                                F.col("first_objectid").alias("objectid"), "lineid")
+        rows = rows.unionByName(starts).dropDuplicates(["id", "lastupdate", "objectid", "lineid"])
+    return _stints(rows, bucket_ms)
+
+
+class LineHistory(VersionedTable):
+    """The stint history as a versioned table that later runs extend."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, HISTORY_SCHEMA)
+
+    def extend(self, reports: DataFrame) -> DataFrame:
+        return self.write_next(extend_line_history(self.table(), reports)).select(*HISTORY_COLUMNS)
 
 
 def write_line_history(reports: DataFrame, output: str) -> DataFrame:
-    """Write the stint history as a Parquet table and return it read back."""
-    line_assignment_history(reports).write.mode("overwrite").parquet(output)
-    return reports.sparkSession.read.parquet(output)
+    """Extend the history table under ``output`` with ``reports``."""
+    return LineHistory(reports.sparkSession, output).extend(reports)
 
 
 # --------------------------------------------------------------------------
@@ -274,6 +338,7 @@ run_delay_change_per_segment = reads("reports")(delay_change_per_segment)
 run_headways_at_stop = reads("reports")(headways_at_stop)
 run_bunching_events = reads("reports")(bunching_events)
 run_vehicle_sessions = reads("reports")(vehicle_sessions)
+run_stop_dwell_times = reads("reports")(stop_dwell_times)
 run_inactive_periods = reads("reports")(inactive_periods)
 run_idle_vehicles = reads("reports")(idle_vehicles)
 run_distance_travelled_per_vehicle_day = reads("reports")(distance_travelled_per_vehicle_day)
@@ -320,6 +385,12 @@ DELAY_CHANGE_PER_SEGMENT_SQL = f"""WITH {_VISITS}
 SELECT from_stop, to_stop, count(*) AS transitions, avg(change) AS mean_change, max(change) AS max_change
 FROM moves WHERE change IS NOT NULL GROUP BY ALL"""
 
+STOP_DWELL_TIMES_SQL = f"""WITH {_VISITS}
+SELECT stop_id, (date_trunc('hour', epoch_ms(first_ms)) AT TIME ZONE 'UTC') AS hour, count(*) AS visits,
+       count(DISTINCT id) AS vehicles, avg((last_ms - first_ms) / 1000.0) AS mean_dwell_s,
+       max((last_ms - first_ms) / 1000.0) AS max_dwell_s
+FROM visits GROUP BY ALL"""
+
 HEADWAYS_AT_STOP_SQL = f"""WITH {_VISITS},
 arr AS (SELECT stop_id, lineid, id, first_ms, CAST(epoch_ms(first_ms) AS DATE) AS d FROM visits
         WHERE lineid IS NOT NULL),

@@ -21,6 +21,7 @@ CASES = [
     (TR.run_line_assignment_history, TR.LINE_ASSIGNMENT_HISTORY_SQL),
     (TR.run_distance_travelled_per_vehicle_day, TR.DISTANCE_TRAVELLED_PER_VEHICLE_DAY_SQL),
     (TR.run_speed_anomalies, TR.SPEED_ANOMALIES_SQL),
+    (TR.run_stop_dwell_times, TR.STOP_DWELL_TIMES_SQL),
 ]
 
 
@@ -43,3 +44,18 @@ def test_results_do_not_depend_on_bucket_width(spark, tables_odd, fn):
     results = [rows_of(fn(reports, bucket_ms=w).toPandas()) for w in WIDTHS]
     for other in results[1:]:
         assert other == results[0]
+
+
+def test_line_history_extends_in_two_runs(spark, tables_small):
+    from pyspark.sql import functions as F
+    from fleetlens.session import fresh_dir
+    reports = vehicle_reports(spark, tables_small)
+    cut = F.lit(1772755200000)  # 2026-03-06 00:00 UTC
+    path = fresh_dir(spark, "history-test")
+    history = TR.LineHistory(spark, path)
+    history.extend(reports.where(F.col("lastupdate") < cut))
+    two_runs = history.extend(reports.where(~(F.col("lastupdate") < cut) | F.col("lastupdate").isNull()))
+    one_run = TR.line_assignment_history(reports)
+    assert rows_of(two_runs.toPandas()) == rows_of(one_run.toPandas())
+    again = TR.LineHistory(spark, path).extend(reports)
+    assert rows_of(again.toPandas()) == rows_of(one_run.toPandas())
