@@ -8,12 +8,19 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 
 from fleetlens.session import build_session
 
 
+# Spark hands timestamps to Python as naive local times; pin the process to
+# UTC so expected times can be written as UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
+
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
