@@ -42,7 +42,7 @@ def main(argv: list[str] | None = None) -> None:
                 else tables.feed_documents(spark, args.tables))
         jobs.run_all_reports(docs, args.output).show(truncate=False)
     else:
-        catalog.QUERIES[args.name](spark, args.tables).write.mode("overwrite").parquet(args.output)
+        catalog.QUERIES[args.name](spark, args.tables).write.mode("errorifexists").parquet(args.output)
     spark.stop()
 
 

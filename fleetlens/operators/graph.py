@@ -45,7 +45,7 @@ def _iterate(values: DataFrame, step: Callable[[DataFrame], DataFrame], converge
             values = step(values)
             done += 1
         path = f"{folder}/batch-{batch:05d}"
-        values.write.mode("overwrite").parquet(path)
+        values.write.mode("errorifexists").parquet(path)
         values = spark.read.parquet(path)
         batch += 1
         if converged(values):

@@ -78,6 +78,7 @@ def run_all_reports(documents: DataFrame, output: str) -> DataFrame:
     Each body is parsed once: flattened reports and rejected bodies (with
     their reason, verbatim) are written together to ``<output>/_flattened``,
     partitioned by outcome, and all six reports read its ``reports`` part.
+    Like the task folders, ``_flattened`` is replaced on every run.
     """
     spark = documents.sparkSession
     staged = posixpath.join(output, "_flattened")
@@ -197,7 +198,7 @@ def quarantine_to_table(documents: DataFrame, output: str) -> DataFrame:
     classified = feed.classify_documents(documents)
     (classified.where(F.col("reason").isNotNull())
                .select("doc_id", "file_name", "fetched_at", "reason", "body")
-               .write.mode("overwrite").parquet(output))
+               .write.mode("errorifexists").parquet(output))
     return documents.sparkSession.read.parquet(output).select("doc_id", "file_name", "fetched_at", "reason")
 
 

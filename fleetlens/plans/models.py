@@ -99,15 +99,15 @@ def delay_forecast_model(reports: DataFrame, output: str, test_day: str = FORECA
     gbt = GBTRegressor(featuresCol="features", labelCol="delay", lossType="absolute", maxIter=40,
                        maxDepth=5, seed=7)
     model = Pipeline(stages=[assembler, gbt]).fit(train.withColumn("delay", F.col("delay").cast("double")))
-    model.write().overwrite().save(f"{output}/model")
+    model.write().save(f"{output}/model")
     scored = model.transform(test).select("objectid", "delay", "line_mean",
                                           F.col("prediction").alias("predicted_delay"))
-    scored.write.mode("overwrite").parquet(f"{output}/scored")
+    scored.write.mode("errorifexists").parquet(f"{output}/scored")
     scored = reports.sparkSession.read.parquet(f"{output}/scored")
     (scored.agg(F.avg(F.abs(F.col("predicted_delay") - F.col("delay"))).alias("test_mae"),
                 F.avg(F.abs(F.col("line_mean") - F.col("delay"))).alias("baseline_mae"),
                 F.count(F.lit(1)).alias("test_reports"))
-           .write.mode("overwrite").json(f"{output}/metrics"))
+           .write.mode("errorifexists").json(f"{output}/metrics"))
     return scored.select("objectid", "predicted_delay")
 
 
@@ -169,17 +169,17 @@ def vehicle_type_classifier(reports: DataFrame, output: str, test_from: str = CL
                                     maxBins=256, seed=11)
     model = Pipeline(stages=[indexer, assembler, forest]).fit(
         train.withColumn("label_f", F.col("label").cast("double")))
-    model.write().overwrite().save(f"{output}/model")
+    model.write().save(f"{output}/model")
     scored = model.transform(test).select("id", "day", "label",
                                           F.col("prediction").cast("long").alias("predicted_vtype"))
-    scored.write.mode("overwrite").parquet(f"{output}/scored")
+    scored.write.mode("errorifexists").parquet(f"{output}/scored")
     scored = reports.sparkSession.read.parquet(f"{output}/scored")
     majority = (train.groupBy("label").count().orderBy(F.col("count").desc(), F.col("label")).first())
     majority_label = majority["label"] if majority else None
     (scored.agg(F.avg((F.col("predicted_vtype") == F.col("label")).cast("double")).alias("accuracy"),
                 F.avg((F.col("label") == F.lit(majority_label)).cast("double")).alias("majority_share"),
                 F.count(F.lit(1)).alias("test_examples"))
-           .write.mode("overwrite").json(f"{output}/metrics"))
+           .write.mode("errorifexists").json(f"{output}/metrics"))
     return scored.select("id", "day", "predicted_vtype")
 
 

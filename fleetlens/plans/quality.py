@@ -97,12 +97,12 @@ def validate_vehicle_reports(reports: DataFrame, output: str) -> DataFrame:
     ``<output>/set=clean`` holds rows breaking no rule and
     ``<output>/set=quarantine`` the others, both with their rule columns.
     The archive is scanned once: the split is a single write partitioned by
-    the outcome.  Returns the quarantine table as written: snapshot_id,
-    objectid and the seven rule columns.
+    the outcome.  ``output`` must not exist yet.  Returns the quarantine
+    table as written: snapshot_id, objectid and the seven rule columns.
     """
     flagged = flag_reports(reports).withColumn(
         "set", F.when(F.col("clean"), F.lit("clean")).otherwise(F.lit("quarantine"))).drop("clean")
-    flagged.write.mode("overwrite").partitionBy("set").parquet(output)
+    flagged.write.mode("errorifexists").partitionBy("set").parquet(output)
     split = reports.sparkSession.read.parquet(output)
     return (split.where(F.col("set") == "quarantine")
                  .select("snapshot_id", "objectid", *RULES))
@@ -127,7 +127,7 @@ def dedupe_repeated_reports(reports: DataFrame) -> DataFrame:
 
 def write_deduplicated(reports: DataFrame, output: str) -> DataFrame:
     """Write the deduplicated archive as Parquet and return it read back."""
-    dedupe_repeated_reports(reports).write.mode("overwrite").parquet(output)
+    dedupe_repeated_reports(reports).write.mode("errorifexists").parquet(output)
     return reports.sparkSession.read.parquet(output)
 
 
