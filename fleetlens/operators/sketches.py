@@ -1,0 +1,68 @@
+"""Frequent items in one pass with bounded memory (Misra-Gries summaries).
+
+Each partition keeps at most ``k`` candidate counters: when more than ``k``
+items are counted, every counter is lowered by the smallest count, which
+frees at least one and undercounts each item by at most n / (k + 1) for a
+partition of n rows.  Summaries of different partitions are merged by
+adding counters, which keeps the total undercount within N / (k + 1) for N
+rows overall.  Spark runs the per-partition pass (Arrow batches, vectorised
+counting) and merges the summaries with a partial aggregate; no task holds
+more than ``k`` counters.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+_SUMMARY = "total boolean, item long, count long"
+
+
+def _shrink(counts: dict, k: int) -> dict:
+    """At most k counters left, each lowered by the same amount."""
+    while len(counts) > k:
+        cut = min(counts.values())
+        counts = {item: c - cut for item, c in counts.items() if c > cut}
+    return counts
+
+
+def _summarise(col: str, k: int):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict = {}
+        rows = 0
+        for batch in batches:
+            values = batch[col]
+            rows += len(values)
+            for item, c in values.value_counts(dropna=False, sort=False).items():
+                key = None if pd.isna(item) else int(item)
+                counts[key] = counts.get(key, 0) + int(c)
+            counts = _shrink(counts, k)
+        items = list(counts)
+        yield pd.DataFrame({
+            "total": [False] * len(items) + [True],
+            "item": pd.array(items + [None], dtype="Int64"),
+            "count": [counts[i] for i in items] + [rows],
+        })
+    return summarise
+
+
+def frequent_items(df: DataFrame, col: str, support: float, error: float) -> DataFrame:
+    """Items of a bigint column occurring in at least ``support`` of the rows.
+
+    Returns ``item`` and ``count_est`` with count_est in [f - error * N, f]
+    (summaries of ``1 / error`` counters).  Every item with
+    f >= support * N is returned; an item is returned only if
+    f >= (support - error) * N.  Null is an item of its own.  The threshold
+    uses the exact row count, carried as one extra row per partition
+    summary; the merged table has one row per surviving item.
+    """
+    k = int(round(1 / error))
+    summaries = df.select(col).mapInPandas(_summarise(col, k), _SUMMARY)
+    merged = summaries.groupBy("total", "item").agg(F.sum("count").alias("count_est"))
+    n = F.sum(F.when(F.col("total"), F.col("count_est"))).over(Window.partitionBy())
+    return (merged.withColumn("_n", n)
+                  .where(~F.col("total") & (F.col("count_est") >= F.lit(support - error) * F.col("_n")))
+                  .select("item", "count_est"))
