@@ -35,12 +35,13 @@ def build_session(app_name: str = "fleetlens", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job outputs.
+    """The shared folder for intermediate tables, checkpoints and outputs.
 
     Read from ``spark.checkpoint.dir``, which a cluster points at shared
     storage.  Only a local-mode session without that setting gets a fresh
-    temporary folder; a cluster session without it is an error, because a
-    machine-local folder would not survive the loss of an executor.
+    temporary folder (set once for the session); a cluster session without
+    it is an error, because a machine-local folder would not survive the
+    loss of an executor.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
@@ -51,7 +52,6 @@ def shared_dir(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         path = tempfile.mkdtemp(prefix="fleetlens-")
         spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
     return path
 
 
