@@ -219,7 +219,7 @@ SELECT vtype, id, peak_delay, CAST(rank AS INTEGER) AS rank FROM (
 WHERE rank <= 3"""
 
 ROLLING_DELAY_BY_LINE_30MIN_SQL = f"""
-SELECT (epoch_ms(w * 300000) AT TIME ZONE 'UTC') AS window_start, lineid, count(*) AS reports,
+SELECT epoch_ms(w * 300000) AS window_start, lineid, count(*) AS reports,
        count(DISTINCT id) AS vehicles, avg(delay) AS avg_delay
 FROM (SELECT *, unnest(range(lastupdate // 300000 - 5, lastupdate // 300000 + 1)) AS w
       FROM ({Q.DISTINCT_ACTIVE}) WHERE lastupdate IS NOT NULL)

@@ -277,14 +277,14 @@ SELECT objectid, arg_min_null(id, snapshot_id) AS id, arg_min_null(vtype, snapsh
        arg_min_null(lat, snapshot_id) AS lat, arg_min_null(lng, snapshot_id) AS lng,
        arg_min_null(bearing, snapshot_id) AS bearing, arg_min_null(delay, snapshot_id) AS delay,
        arg_min_null(laststopid, snapshot_id) AS laststopid, arg_min_null(isinactive, snapshot_id) AS isinactive,
-       arg_min_null(lastupdate, snapshot_id) AS lastupdate, min(fetched_at) AS first_seen,
+       arg_min_null(lastupdate, snapshot_id) AS lastupdate, min(fetched_at AT TIME ZONE 'UTC') AS first_seen,
        count(DISTINCT snapshot_id) AS downloads, count(*) AS copies
 FROM vehicle_reports GROUP BY objectid"""
 
 PARTITION_ARCHIVE_BY_DAY_SQL = """
 SELECT day, count(DISTINCT objectid) AS reports, count(DISTINCT id) AS vehicles,
        min(lastupdate) AS min_lastupdate, max(lastupdate) AS max_lastupdate
-FROM (SELECT objectid, CAST(min(fetched_at) AS DATE) AS day, arg_min_null(id, snapshot_id) AS id,
+FROM (SELECT objectid, CAST(min(fetched_at AT TIME ZONE 'UTC') AS DATE) AS day, arg_min_null(id, snapshot_id) AS id,
              arg_min_null(lastupdate, snapshot_id) AS lastupdate FROM vehicle_reports GROUP BY objectid)
 GROUP BY day"""
 
@@ -292,14 +292,14 @@ SNAPSHOT_SUMMARY_SQL = """
 WITH first AS (SELECT objectid, min(snapshot_id) AS f FROM vehicle_reports GROUP BY objectid),
      pairs AS (SELECT DISTINCT snapshot_id, objectid FROM vehicle_reports)
 SELECT s.snapshot_id, s.fetched_at, s.rows, p.reports, s.vehicles, s.active_share, p.repeated
-FROM (SELECT snapshot_id, min(fetched_at) AS fetched_at, count(*) AS rows, count(DISTINCT id) AS vehicles,
+FROM (SELECT snapshot_id, min(fetched_at AT TIME ZONE 'UTC') AS fetched_at, count(*) AS rows, count(DISTINCT id) AS vehicles,
              count(*) FILTER (isinactive = 'false') / count(*) AS active_share
       FROM vehicle_reports GROUP BY snapshot_id) s
 JOIN (SELECT snapshot_id, count(*) AS reports, count(*) FILTER (snapshot_id > f) AS repeated
       FROM pairs JOIN first USING (objectid) GROUP BY snapshot_id) p USING (snapshot_id)"""
 
 MISSING_DOWNLOADS_SQL = """
-WITH s AS (SELECT snapshot_id, min(fetched_at) AS fetched_at FROM vehicle_reports GROUP BY snapshot_id),
+WITH s AS (SELECT snapshot_id, min(fetched_at AT TIME ZONE 'UTC') AS fetched_at FROM vehicle_reports GROUP BY snapshot_id),
      q AS (SELECT snapshot_id, fetched_at, lag(snapshot_id) OVER (ORDER BY snapshot_id) AS ps,
                   lag(fetched_at) OVER (ORDER BY snapshot_id) AS pf FROM s)
 SELECT ps + 1 AS gap_first, snapshot_id - 1 AS gap_last, snapshot_id - ps - 1 AS missing,
@@ -307,7 +307,7 @@ SELECT ps + 1 AS gap_first, snapshot_id - 1 AS gap_last, snapshot_id - ps - 1 AS
 FROM q WHERE snapshot_id - ps > 1"""
 
 FEED_LATENCY_BY_HOUR_SQL = """
-SELECT date_trunc('hour', fetched_at) AS hour, count(*) AS rows, count(lat_s) AS timed,
+SELECT date_trunc('hour', fetched_at AT TIME ZONE 'UTC') AS hour, count(*) AS rows, count(lat_s) AS timed,
        avg(lat_s) AS avg_latency_s, max(lat_s) AS max_latency_s, count(*) FILTER (lat_s > 600) AS late
 FROM (SELECT fetched_at, (epoch_ms(fetched_at) - lastupdate) / 1000.0 AS lat_s FROM vehicle_reports)
 GROUP BY 1"""

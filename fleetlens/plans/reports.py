@@ -324,7 +324,7 @@ _KNOWN = ("SELECT * FROM vehicle_reports WHERE isinactive = 'false' "
           "AND vtype IN (0, 1, 2, 3, 4, 5)")
 _NEWEST = ("row_number() OVER (PARTITION BY id ORDER BY lastupdate DESC NULLS LAST, objectid DESC, "
            "snapshot_id DESC)")
-_SECONDS = "(epoch_ms(lastupdate // 1000 * 1000) AT TIME ZONE 'UTC')"
+_SECONDS = "epoch_ms(lastupdate // 1000 * 1000)"
 _SECTOR = {
     "south": "bearing BETWEEN 135 AND 225",
     "north": "(bearing BETWEEN 315 AND 360 OR bearing BETWEEN 0 AND 45)",

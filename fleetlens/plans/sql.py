@@ -20,17 +20,18 @@ DISTINCT_KNOWN = DISTINCT_ACTIVE + " AND vtype IN (0, 1, 2, 3, 4, 5)"
 
 
 def millis(col: str) -> str:
-    """Epoch milliseconds as a UTC timestamp with milliseconds."""
-    return f"(epoch_ms({col}) AT TIME ZONE 'UTC')"
+    """Epoch milliseconds as a UTC timestamp with milliseconds (naive UTC
+    wall time, independent of the DuckDB session's time zone)."""
+    return f"epoch_ms({col})"
 
 
 def seconds(col: str) -> str:
     """Epoch milliseconds cut to whole seconds, as a UTC timestamp."""
-    return f"(epoch_ms({col} // 1000 * 1000) AT TIME ZONE 'UTC')"
+    return f"epoch_ms({col} // 1000 * 1000)"
 
 
 def hour(col: str) -> str:
-    return f"(date_trunc('hour', epoch_ms({col})) AT TIME ZONE 'UTC')"
+    return f"date_trunc('hour', epoch_ms({col}))"
 
 
 def day(col: str) -> str:

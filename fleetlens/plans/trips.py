@@ -386,7 +386,7 @@ SELECT from_stop, to_stop, count(*) AS transitions, avg(change) AS mean_change,
 FROM moves WHERE change IS NOT NULL GROUP BY ALL"""
 
 STOP_DWELL_TIMES_SQL = f"""WITH {_VISITS}
-SELECT stop_id, (date_trunc('hour', epoch_ms(first_ms)) AT TIME ZONE 'UTC') AS hour, count(*) AS visits,
+SELECT stop_id, date_trunc('hour', epoch_ms(first_ms)) AS hour, count(*) AS visits,
        count(DISTINCT id) AS vehicles, avg((last_ms - first_ms) / 1000.0) AS mean_dwell_s,
        max((last_ms - first_ms) / 1000.0) AS max_dwell_s
 FROM visits GROUP BY ALL"""

@@ -15,7 +15,8 @@ TABLES = ("vehicle_reports", "feed_documents", "stops", "vehicle_types")
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A non-UTC session zone: the reference SQL must not depend on it.
+    con.execute("SET TimeZone = 'America/New_York'")
     for name in TABLES:
         path = os.path.join(tables_dir, f"{name}.parquet")
         if os.path.exists(path):
