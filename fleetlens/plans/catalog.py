@@ -76,6 +76,8 @@ QUERIES = {
     "stop_activity_by_zone": stops.run_stop_activity_by_zone,
     "stop_network_components": network.run_stop_network_components,
     "stop_dwell_times": trips.run_stop_dwell_times,
+    "line_punctuality_by_stop": trips.run_line_punctuality_by_stop,
+    "vehicle_utilisation_daily": trips.run_vehicle_utilisation_daily,
     "stop_to_stop_travel_times": trips.run_stop_to_stop_travel_times,
     "stop_transition_pagerank": network.run_stop_transition_pagerank,
     "stop_visits": trips.run_stop_visits,

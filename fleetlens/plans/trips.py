@@ -126,6 +126,28 @@ def stop_dwell_times(reports: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) ->
         F.max("_dwell").alias("max_dwell_s"))
 
 
+# Punctuality band of an arrival's reported delay: from this early to this
+# late (feed delay units) counts as on time.
+ON_TIME_EARLIEST = -1
+ON_TIME_LATEST = 3
+
+
+def line_punctuality_by_stop(reports: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Per stop and line: arrivals with a delay, and how many were on time.
+
+    An arrival is a visit with a line (as in headways); its delay is the one
+    reported on arriving (first report of the visit).
+    """
+    v = visits(reports, bucket_ms).where(F.col("lineid").isNotNull() & F.col("first_delay").isNotNull())
+    d = F.col("first_delay")
+    return (v.groupBy("stop_id", "lineid").agg(
+                F.count(F.lit(1)).alias("arrivals"),
+                F.count_if(d.between(ON_TIME_EARLIEST, ON_TIME_LATEST)).alias("on_time"),
+                F.count_if(d < ON_TIME_EARLIEST).alias("early"),
+                F.count_if(d > ON_TIME_LATEST).alias("late"))
+             .withColumn("on_time_share", F.col("on_time") / F.col("arrivals")))
+
+
 def _arrivals(reports: DataFrame, bucket_ms: int) -> DataFrame:
     return (visits(reports, bucket_ms).where(F.col("lineid").isNotNull())
             .select("stop_id", "lineid", "id", "first_ms"))
@@ -182,6 +204,18 @@ def vehicle_sessions(reports: DataFrame, silence_ms: int = 900_000,
         F.size(F.collect_set("laststopid")).cast("long").alias("stops"))
 
 
+def vehicle_utilisation_daily(reports: DataFrame, silence_ms: int = 900_000,
+                              bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Per vehicle and UTC day of a session's start: sessions and time in service."""
+    sessions = vehicle_sessions(reports, silence_ms, bucket_ms)
+    length = F.unix_millis("session_end") - F.unix_millis("session_start")
+    return sessions.groupBy("id", F.to_date("session_start").alias("day")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        (F.sum(length) / 1000.0).alias("service_s"),
+        F.min("session_start").alias("first_seen"),
+        F.max("session_end").alias("last_seen"))
+
+
 def inactive_periods(reports: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Periods in which a vehicle's consecutive reports flagged it inactive.
 
@@ -339,6 +373,8 @@ run_headways_at_stop = reads("reports")(headways_at_stop)
 run_bunching_events = reads("reports")(bunching_events)
 run_vehicle_sessions = reads("reports")(vehicle_sessions)
 run_stop_dwell_times = reads("reports")(stop_dwell_times)
+run_line_punctuality_by_stop = reads("reports")(line_punctuality_by_stop)
+run_vehicle_utilisation_daily = reads("reports")(vehicle_utilisation_daily)
 run_inactive_periods = reads("reports")(inactive_periods)
 run_idle_vehicles = reads("reports")(idle_vehicles)
 run_distance_travelled_per_vehicle_day = reads("reports")(distance_travelled_per_vehicle_day)
@@ -391,6 +427,12 @@ SELECT stop_id, date_trunc('hour', epoch_ms(first_ms)) AS hour, count(*) AS visi
        max((last_ms - first_ms) / 1000.0) AS max_dwell_s
 FROM visits GROUP BY ALL"""
 
+LINE_PUNCTUALITY_BY_STOP_SQL = f"""WITH {_VISITS}
+SELECT stop_id, lineid, count(*) AS arrivals, count(*) FILTER (first_delay BETWEEN -1 AND 3) AS on_time,
+       count(*) FILTER (first_delay < -1) AS early, count(*) FILTER (first_delay > 3) AS late,
+       count(*) FILTER (first_delay BETWEEN -1 AND 3) / count(*) AS on_time_share
+FROM visits WHERE lineid IS NOT NULL AND first_delay IS NOT NULL GROUP BY ALL"""
+
 HEADWAYS_AT_STOP_SQL = f"""WITH {_VISITS},
 arr AS (SELECT stop_id, lineid, id, first_ms, CAST(epoch_ms(first_ms) AS DATE) AS d FROM visits
         WHERE lineid IS NOT NULL),
@@ -417,6 +459,12 @@ FROM (SELECT *, sum(s) OVER (PARTITION BY id ORDER BY lastupdate, objectid ROWS
             WINDOW w AS (PARTITION BY id ORDER BY lastupdate, objectid)))
 GROUP BY id, session_no"""
 
+VEHICLE_UTILISATION_DAILY_SQL = f"""
+SELECT id, CAST(session_start AS DATE) AS day, count(*) AS sessions,
+       sum(epoch_ms(session_end) - epoch_ms(session_start)) / 1000.0 AS service_s,
+       min(session_start) AS first_seen, max(session_end) AS last_seen
+FROM ({VEHICLE_SESSIONS_SQL}) GROUP BY ALL"""
+
 INACTIVE_PERIODS_SQL = f"""
 SELECT id, period_no, {Q.millis('min(lastupdate)')} AS period_start, {Q.millis('max(lastupdate)')} AS period_end,
        count(*) AS reports

@@ -22,6 +22,8 @@ CASES = [
     (TR.run_distance_travelled_per_vehicle_day, TR.DISTANCE_TRAVELLED_PER_VEHICLE_DAY_SQL),
     (TR.run_speed_anomalies, TR.SPEED_ANOMALIES_SQL),
     (TR.run_stop_dwell_times, TR.STOP_DWELL_TIMES_SQL),
+    (TR.run_line_punctuality_by_stop, TR.LINE_PUNCTUALITY_BY_STOP_SQL),
+    (TR.run_vehicle_utilisation_daily, TR.VEHICLE_UTILISATION_DAILY_SQL),
 ]
 
 
