@@ -208,16 +208,20 @@ def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_flatten_feed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed row per position report of the valid saved downloads."""
     return feed.flatten_feed_documents(_documents(spark, tables_dir))
 
 
 def run_quarantine_feed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every invalid saved download with its reason; bodies kept verbatim in a side table."""
     return quarantine_to_table(_documents(spark, tables_dir), fresh_dir(spark, "quarantine"))
 
 
 def run_feed_download_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of download: good, empty, limited and rejected downloads and their reports."""
     return feed.feed_download_audit(_documents(spark, tables_dir))
 
 
 def run_document_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attribute names and JSON kinds that occur in the saved downloads."""
     return feed.document_schema_drift(_documents(spark, tables_dir))

@@ -111,12 +111,12 @@ def heading_by_bearing(reports: DataFrame, direction: str = "south") -> DataFram
 
 
 def southbound_by_bearing(reports: DataFrame) -> DataFrame:
-    """Task 1 as computed: vehicles ever seen with a southern bearing."""
+    """Task 1: per vehicle, the newest report with a southern bearing (any report counts)."""
     return heading_by_bearing(reports, "south")
 
 
 def direction_counts_by_bearing(reports: DataFrame) -> DataFrame:
-    """Task 2 as computed: vehicles ever seen in each bearing sector.
+    """Task 2: vehicles ever seen in each bearing sector (any report counts).
 
     One scan and conditional aggregation instead of four filtered branches
     joined together.
@@ -126,13 +126,13 @@ def direction_counts_by_bearing(reports: DataFrame) -> DataFrame:
 
 
 def southbound_count_latest(reports: DataFrame) -> DataFrame:
-    """Task 1 as documented: vehicles whose newest report heads south."""
+    """Task 1, newest-report reading: vehicles whose newest report heads south."""
     newest = newest_per_vehicle(active_known(reports))
     return newest.agg(F.count_if(F.coalesce(heading("south"), F.lit(False))).alias("south"))
 
 
 def direction_counts_latest_bearing(reports: DataFrame) -> DataFrame:
-    """Task 2 as documented: sectors of each vehicle's newest bearing."""
+    """Task 2, newest-report reading: sectors of each vehicle's newest bearing."""
     newest = newest_per_vehicle(active_known(reports))
     return _count_rows(newest.select(*[heading(d).alias(d) for d in DIRECTIONS]))
 
@@ -253,21 +253,21 @@ def peak_delay_per_vehicle(reports: DataFrame) -> DataFrame:
 
 
 def top_delayed_vehicles(reports: DataFrame, k: int = 5) -> DataFrame:
-    """Task 4 as computed: the k vehicles with the highest peak delay."""
+    """Task 4: the k different vehicles with the highest peak delay."""
     peak = peak_delay_per_vehicle(reports)
     return (peak.orderBy(F.col("delay").desc_nulls_last(), F.col("id").asc_nulls_last())
                 .limit(k).select("id", "delay", "vtype"))
 
 
 def top_delay_reports(reports: DataFrame, k: int = 5) -> DataFrame:
-    """Task 4 as documented: the k highest delays; a vehicle may repeat."""
+    """Task 4, per-report reading: the k highest delays; a vehicle may repeat."""
     return (active_known(reports)
             .orderBy(F.col("delay").desc_nulls_last(), F.col("id").asc_nulls_last(), *newest_order(reports))
             .limit(k).select("id", "delay", "vtype"))
 
 
 def vehicles_by_last_stop(reports: DataFrame) -> DataFrame:
-    """Task 5 as computed: per last stop, each id once per report it sent.
+    """Task 5: per last stop, each vehicle listed once per report it sent.
 
     A vehicle's last stop is that of its newest kept row.  Each vehicle is
     first reduced to (last stop, report count) in one aggregate; the stop
@@ -289,7 +289,7 @@ def vehicles_by_last_stop(reports: DataFrame) -> DataFrame:
 
 
 def distinct_vehicles_by_last_stop(reports: DataFrame) -> DataFrame:
-    """Task 5 as documented: per stop, the vehicles last seen there, once each."""
+    """Task 5, once-per-vehicle reading: per stop, the vehicles last seen there."""
     newest = newest_per_vehicle(active_known(reports))
     return (newest.groupBy(F.col("laststopid").alias("last_stop"))
                   .agg(F.sort_array(F.collect_list("id")).alias("vehicle_at_stop")))
