@@ -1,4 +1,4 @@
-"""Evaluate expensive columns once per row.
+"""Evaluate expensive columns once per row; store a table read twice.
 
 When a later filter uses a computed column, Catalyst pushes the filter below
 the projection and substitutes the column's expression into it, so an
@@ -14,9 +14,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.session import fresh_dir
+
 
 def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     """``df`` with the given columns added, each computed once per row."""
     keep = [c for c in df.columns if c not in columns]
     packed = F.array(F.struct(*[expr.alias(name) for name, expr in columns.items()]))
     return df.select(*keep, F.inline(packed))
+
+
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh table in the shared folder and read it back.
+
+    For a result that several later steps read: Spark would otherwise
+    recompute it (and its shuffles) once per reader.  The written table also
+    cuts the lineage, so a lost executor does not send the work back to the
+    start.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -20,20 +20,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.operators.barrier import store
 from fleetlens.session import fresh_dir
 
 
-def store(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a fresh table in the shared folder and read it back.
-
-    Used for the vertex and edge tables before iterating, so the rounds read
-    a small stored table instead of recomputing it from the reports.
-    """
-    path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _iterate(values: DataFrame, step: Callable[[DataFrame], DataFrame], converged: Callable[[DataFrame], bool],
              max_rounds: int, rounds_per_batch: int, purpose: str) -> DataFrame:
     """Apply ``step`` in batches, storing each batch's result, until converged."""

@@ -11,11 +11,13 @@ small per-(key, bucket) summaries:
   bucket.  A summary row holding it is unioned into the following bucket,
   sorted ahead of the data, and ``lag`` picks it up.  One shuffle of the
   data; the summary is one row per key and bucket.
-* :func:`with_run_numbers` numbers runs of consecutive rows (visits,
-  stints, sessions).  Within a bucket a running count of run starts; across
-  buckets an offset, the starts in all earlier buckets, computed on the
-  summary and joined back on (key, bucket), which the data is already
-  partitioned by.
+* :func:`run_summaries` aggregates runs of consecutive rows (visits,
+  stints, sessions).  Within a bucket a running count of run starts numbers
+  the bucket's pieces of runs, which are aggregated in place and stored;
+  across buckets an offset, the starts in all earlier buckets, is computed
+  on the per-bucket counts, and pieces of one run are merged.  The rows
+  are shuffled once.  :func:`with_run_numbers` gives the run number on
+  every row instead; it needs the lag pass twice (once for the offsets).
 
 The summaries grow with keys times time span, not with report volume, so a
 denser feed only makes buckets fuller; choose the bucket width so that the
@@ -31,6 +33,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.operators.barrier import store
+
 # Bucket of rows whose order column is null; they sort before every bucket.
 _NULL_BUCKET = -(2 ** 62)
 DEFAULT_BUCKET_MS = 300_000
@@ -125,3 +129,57 @@ def with_run_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[str], b
     out = (local.join(offsets, [_KEY, _BUCKET])
                 .withColumn(name, F.col("_run_offset") + F.col("_run_local")))
     return out.drop("_run_start", "_run_local", "_run_offset", RUN_PREV, _KEY, _BUCKET)
+
+
+def run_summaries(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
+                  aggregates: Sequence[tuple[str, Column, str]], same: Sequence[str] = (),
+                  starts: Column | None = None, carry: Sequence[str] = (),
+                  name: str = "run_no") -> DataFrame:
+    """One row per run of consecutive rows per key, with aggregates.
+
+    Runs start as in :func:`with_run_numbers`.  ``aggregates`` lists
+    (output name, aggregate over rows, how pieces merge: "min", "max",
+    "sum" or "union" for arrays of distinct values).  The rows are shuffled
+    once, by (key, bucket): each bucket's part of a run is aggregated where
+    it lies, the per-bucket run counts become offsets on that small piece
+    table, and pieces of a run that spans buckets are merged.  Returns the
+    key columns, ``name`` and the aggregates.
+    """
+    carried = list(dict.fromkeys([*same, *order, *carry]))
+    with_prev = _previous(_prepare(df, keys, bucket), order, carried, RUN_PREV)
+    rule = None
+    if same:
+        changed = F.col(RUN_PREV).isNull()
+        for c in same:
+            changed = changed | ~F.col(c).eqNullSafe(F.col(f"{RUN_PREV}.{c}"))
+        rule = changed
+    if starts is not None:
+        extra = F.coalesce(starts, F.lit(False))
+        rule = extra if rule is None else rule | extra
+    if rule is None:
+        raise ValueError("give same or starts")
+    flagged = with_prev.withColumn("_run_start", rule.cast("long"))
+    ordered = (Window.partitionBy(_KEY, _BUCKET)
+                     .orderBy(*[F.col(c).asc_nulls_first() for c in order], F.col("_run_start").desc())
+                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    whole = Window.partitionBy(_KEY, _BUCKET)
+    local = (flagged.withColumn("_run_local", F.sum("_run_start").over(ordered))
+                    .withColumn("_bucket_starts", F.sum("_run_start").over(whole)))
+    # Pieces: the data is already partitioned by (key, bucket), so this
+    # aggregate needs no exchange.  They are stored because both the
+    # offsets and the merge read them; rows are shuffled only once.
+    pieces = store(local.groupBy(_KEY, _BUCKET, "_run_local").agg(
+        F.max("_bucket_starts").alias("_bucket_starts"),
+        *[expr.alias(out) for out, expr, _ in aggregates]), "run-pieces")
+    before = (Window.partitionBy(_KEY).orderBy(_BUCKET)
+                    .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = (pieces.groupBy(_KEY, _BUCKET).agg(F.max("_bucket_starts").alias("_n"))
+                     .select(_KEY, _BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    numbered = (pieces.join(offsets, [_KEY, _BUCKET])
+                      .withColumn(name, F.col("_offset") + F.col("_run_local")))
+    merge = {"min": F.min, "max": F.max, "sum": F.sum,
+             "union": lambda c: F.array_distinct(F.flatten(F.collect_list(c)))}
+    merged = numbered.groupBy(_KEY, name).agg(
+        *[merge[how](F.col(out)).alias(out) for out, _, how in aggregates])
+    return merged.select(*[F.col(f"{_KEY}.{k}").alias(k) for k in keys], name,
+                         *[out for out, _, _ in aggregates])

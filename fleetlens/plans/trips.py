@@ -5,9 +5,8 @@ or runs of equal values.  The ordering work goes through
 :mod:`fleetlens.operators.sequence`, which splits each vehicle's sequence
 into time buckets, so a vehicle sending a third of all reports is spread
 over many tasks.  Runs (visits, sessions, stints, periods) are numbered
-there and then reduced by an aggregate on (vehicle, run number); neighbouring
-runs are paired by an equi-join on (vehicle, number), never by a window over
-a whole vehicle.
+and summarised there (rows shuffled once); neighbouring runs are paired by
+an equi-join on (vehicle, number), never by a window over a whole vehicle.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql import types as T
 from fleetlens.functions.columns import is_active, millis_timestamp, utc_day
 from fleetlens.functions.geo import EARTH_RADIUS_M, haversine
 from fleetlens.operators.sequence import (
-    DEFAULT_BUCKET_MS, RUN_PREV, time_bucket, with_previous, with_run_numbers,
+    DEFAULT_BUCKET_MS, RUN_PREV, run_summaries, time_bucket, with_previous,
 )
 from fleetlens.operators.versioned import VersionedTable
 from fleetlens.plans import sql as Q
@@ -36,15 +35,6 @@ def _order(df: DataFrame) -> list[str]:
     return ["lastupdate", "objectid"] + (["snapshot_id"] if "snapshot_id" in df.columns else [])
 
 
-def _first_of_run(col: str, df: DataFrame):
-    """Aggregate: ``col`` on the run's first row in time order."""
-    return F.min(F.struct(*_order(df), col)).getField(col)
-
-
-def _last_of_run(col: str, df: DataFrame):
-    return F.max(F.struct(*_order(df), col)).getField(col)
-
-
 # --------------------------------------------------------------------------
 # Visits and transitions
 
@@ -57,16 +47,20 @@ def visits(reports: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """
     rows = reports.where(is_active() & F.col("id").isNotNull() & F.col("lastupdate").isNotNull()
                          & F.col("laststopid").isNotNull())
-    numbered = with_run_numbers(rows, ["id"], _order(rows), time_bucket("lastupdate", bucket_ms),
-                                same=["laststopid"], name="visit_no")
-    return numbered.groupBy("id", "visit_no").agg(
-        F.first("laststopid").alias("stop_id"),
-        _first_of_run("lineid", numbered).alias("lineid"),
-        F.min("lastupdate").alias("first_ms"),
-        F.max("lastupdate").alias("last_ms"),
-        F.count(F.lit(1)).alias("reports"),
-        _first_of_run("delay", numbered).alias("first_delay"),
-        _last_of_run("delay", numbered).alias("last_delay"))
+    order = _order(rows)
+    first = F.min(F.struct(*order, "lineid", "delay"))
+    last = F.max(F.struct(*order, "delay"))
+    runs = run_summaries(rows, ["id"], order, time_bucket("lastupdate", bucket_ms), [
+        ("stop_id", F.min("laststopid"), "min"),
+        ("_first", first, "min"),
+        ("_last", last, "max"),
+        ("first_ms", F.min("lastupdate"), "min"),
+        ("last_ms", F.max("lastupdate"), "max"),
+        ("reports", F.count(F.lit(1)), "sum"),
+    ], same=["laststopid"], name="visit_no")
+    return runs.select("id", "visit_no", "stop_id", F.col("_first.lineid").alias("lineid"), "first_ms",
+                       "last_ms", "reports", F.col("_first.delay").alias("first_delay"),
+                       F.col("_last.delay").alias("last_delay"))
 
 
 def stop_visits(reports: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
@@ -195,13 +189,15 @@ def vehicle_sessions(reports: DataFrame, silence_ms: int = 900_000,
     rows = distinct_reports(reports).where(
         is_active() & F.col("id").isNotNull() & F.col("lastupdate").isNotNull())
     starts = F.col(RUN_PREV).isNull() | (F.col("lastupdate") - F.col(f"{RUN_PREV}.lastupdate") > silence_ms)
-    numbered = with_run_numbers(rows, ["id"], ["lastupdate", "objectid"],
-                                time_bucket("lastupdate", bucket_ms), starts=starts, name="session_no")
-    return numbered.groupBy("id", "session_no").agg(
-        F.timestamp_millis(F.min("lastupdate")).alias("session_start"),
-        F.timestamp_millis(F.max("lastupdate")).alias("session_end"),
-        F.count(F.lit(1)).alias("reports"),
-        F.size(F.collect_set("laststopid")).cast("long").alias("stops"))
+    runs = run_summaries(rows, ["id"], ["lastupdate", "objectid"], time_bucket("lastupdate", bucket_ms), [
+        ("_from", F.min("lastupdate"), "min"),
+        ("_to", F.max("lastupdate"), "max"),
+        ("reports", F.count(F.lit(1)), "sum"),
+        ("_stops", F.collect_set("laststopid"), "union"),
+    ], starts=starts, name="session_no")
+    return runs.select("id", "session_no", F.timestamp_millis("_from").alias("session_start"),
+                       F.timestamp_millis("_to").alias("session_end"), "reports",
+                       F.size("_stops").cast("long").alias("stops"))
 
 
 def vehicle_utilisation_daily(reports: DataFrame, silence_ms: int = 900_000,
@@ -221,20 +217,23 @@ def inactive_periods(reports: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) ->
 
     Only reports flagged exactly 'true' or 'false' take part.  The running
     count of period starts (an inactive report after an active one or at the
-    beginning) numbers the periods directly.
+    beginning) numbers the periods directly; active reports that follow a
+    period share its number and are left out of its figures.
     """
     rows = distinct_reports(reports).where(
         F.col("id").isNotNull() & F.col("lastupdate").isNotNull()
         & F.col("isinactive").isin("true", "false"))
     inactive = F.col("isinactive") == "true"
     starts = inactive & (F.col(RUN_PREV).isNull() | (F.col(f"{RUN_PREV}.isinactive") != "true"))
-    numbered = with_run_numbers(rows, ["id"], ["lastupdate", "objectid"],
-                                time_bucket("lastupdate", bucket_ms), starts=starts,
-                                carry=["isinactive"], name="period_no")
-    return numbered.where(inactive).groupBy("id", "period_no").agg(
-        F.timestamp_millis(F.min("lastupdate")).alias("period_start"),
-        F.timestamp_millis(F.max("lastupdate")).alias("period_end"),
-        F.count(F.lit(1)).alias("reports"))
+    when_inactive = F.when(inactive, F.col("lastupdate"))
+    runs = run_summaries(rows, ["id"], ["lastupdate", "objectid"], time_bucket("lastupdate", bucket_ms), [
+        ("_from", F.min(when_inactive), "min"),
+        ("_to", F.max(when_inactive), "max"),
+        ("reports", F.count_if(inactive), "sum"),
+    ], starts=starts, carry=["isinactive"], name="period_no")
+    return (runs.where(F.col("reports") > 0)
+                .select("id", "period_no", F.timestamp_millis("_from").alias("period_start"),
+                        F.timestamp_millis("_to").alias("period_end"), "reports"))
 
 
 def idle_vehicles(reports: DataFrame, min_ms: int = 600_000,
@@ -243,18 +242,18 @@ def idle_vehicles(reports: DataFrame, min_ms: int = 600_000,
     rows = distinct_reports(reports).where(
         is_active() & F.col("id").isNotNull() & F.col("lastupdate").isNotNull()
         & F.col("lat").isNotNull() & F.col("lng").isNotNull())
-    numbered = with_run_numbers(rows, ["id"], ["lastupdate", "objectid"],
-                                time_bucket("lastupdate", bucket_ms), same=["lat", "lng"],
-                                name="_run")
-    runs = numbered.groupBy("id", "_run").agg(
-        F.min("lastupdate").alias("_from"), F.max("lastupdate").alias("_to"),
-        F.first("lat").alias("lat"), F.first("lng").alias("lng"),
-        F.count(F.lit(1)).alias("reports"),
-        F.min(F.struct("lastupdate", "objectid", "laststopid")).getField("laststopid").alias("laststopid"))
+    runs = run_summaries(rows, ["id"], ["lastupdate", "objectid"], time_bucket("lastupdate", bucket_ms), [
+        ("_from", F.min("lastupdate"), "min"),
+        ("_to", F.max("lastupdate"), "max"),
+        ("lat", F.min("lat"), "min"),
+        ("lng", F.min("lng"), "min"),
+        ("reports", F.count(F.lit(1)), "sum"),
+        ("_first", F.min(F.struct("lastupdate", "objectid", "laststopid")), "min"),
+    ], same=["lat", "lng"], name="_run")
     return (runs.where(F.col("_to") - F.col("_from") >= min_ms)
                 .select("id", F.timestamp_millis("_from").alias("run_start"),
                         F.timestamp_millis("_to").alias("run_end"), "lat", "lng", "reports",
-                        "laststopid"))
+                        F.col("_first.laststopid").alias("laststopid")))
 
 
 HISTORY_SCHEMA = T.StructType([
@@ -268,11 +267,10 @@ HISTORY_COLUMNS = [f.name for f in HISTORY_SCHEMA.fields[:-1]]
 
 def _stints(rows: DataFrame, bucket_ms: int) -> DataFrame:
     """Stints of rows (id, lastupdate, objectid, lineid), one per report."""
-    numbered = with_run_numbers(rows, ["id"], ["lastupdate", "objectid"],
-                                time_bucket("lastupdate", bucket_ms), same=["lineid"], name="stint_no")
-    stints = numbered.groupBy("id", "stint_no").agg(
-        F.first("lineid").alias("lineid"),
-        F.min(F.struct("lastupdate", "objectid")).alias("_first"))
+    stints = run_summaries(rows, ["id"], ["lastupdate", "objectid"], time_bucket("lastupdate", bucket_ms), [
+        ("lineid", F.min("lineid"), "min"),
+        ("_first", F.min(F.struct("lastupdate", "objectid")), "min"),
+    ], same=["lineid"], name="stint_no")
     following = stints.select("id", (F.col("stint_no") - 1).alias("stint_no"),
                               F.col("_first.lastupdate").alias("_to"))
     joined = stints.join(following, ["id", "stint_no"], "left")
