@@ -2,9 +2,10 @@
 
 A document is the set of its five-word shingles.  Documents with equal sets are
 merged first.  MinHash bands then gather candidates: each bucket pairs its
-members with its first one only, and members that still belong to different
-components afterwards are compared with each other in a second pass, so no
-bucket emits all its pairs and none loses a link.  Odd sketches sort out pairs:
+members with its first one only.  Members that still belong to different
+components afterwards are compared with each other inside their bucket, which
+returns no more links than it takes to join components.  So no bucket emits all
+its pairs, and none loses a connection.  Odd sketches sort out pairs:
 the MinHash samples are folded into a parity bitmap, and the population count of
 two bitmaps' XOR estimates high similarities closely.  What passes is confirmed
 on the full shingle sets.
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -34,6 +36,8 @@ SKETCH_BITS = 512
 LEAST_ESTIMATE = 0.55
 #: Ids of up to this many rows (about 32 MB) are sent to every task; more are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
+#: Members of a bucket that are compared in one group.
+BLOCK_ROWS = 4096
 
 _random = np.random.default_rng(20)
 FACTORS = _random.integers(1, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -140,21 +144,48 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent:
     return with_both(near.select("src", "dst"), sets, "shingles").where(100 * shared >= percent * union).select("src", "dst")
 
 
-def _across(rows: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of one bucket that lie in different components and have near sketches."""
-    rows = rows.sort_values("doc_id")
-    ids, labels = rows["doc_id"].to_numpy(), rows["label"].to_numpy()
-    bits, most = np.stack(rows["sketch"].to_numpy()).view(np.uint64), most_odd_bits(LEAST_ESTIMATE)
-    found = [np.empty((0, 2), np.int64)]
+def _near_others(rows: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+    """For each row of a bucket the rows of other components with near sketches; every pair comes once."""
+    labels, most = rows["label"].to_numpy(), most_odd_bits(LEAST_ESTIMATE)
+    bits = np.stack(rows["sketch"].to_numpy()).view(np.uint64)
     values, sizes = np.unique(labels, return_counts=True)
-    done = np.zeros(len(ids), bool)
+    done = np.zeros(len(rows), bool)
     for label in values[np.argsort(sizes, kind="stable")][:-1]:  # small components against all the rest
         done |= labels == label
         rest = np.flatnonzero(~done)
         for i in np.flatnonzero(labels == label):
             near = rest[np.bitwise_count(bits[rest] ^ bits[i]).sum(axis=1) <= most]
-            found.append(np.sort(np.stack([np.full(len(near), ids[i]), ids[near]], axis=1), axis=1))
-    return pd.DataFrame(np.concatenate(found), columns=["src", "dst"])
+            if len(near):
+                yield i, near
+
+
+def _with_near_others(rows: pd.DataFrame) -> pd.DataFrame:
+    """The rows of a bucket that have a near sketch in another component."""
+    chosen = np.zeros(len(rows), bool)
+    for i, near in _near_others(rows):
+        chosen[i] = chosen[near] = True
+    return rows[chosen]
+
+
+def _joining_links(percent: int, rows: pd.DataFrame) -> pd.DataFrame:
+    """Links between components of a bucket, confirmed on full sets; none within what is joined already."""
+    ids, joined = rows["doc_id"].to_numpy(), rows["label"].to_numpy().copy()
+    sizes = rows["shingles"].str.len().to_numpy()
+    edges = np.concatenate([[0], np.cumsum(sizes)])
+    numbers = np.unique(np.concatenate(rows["shingles"].to_numpy()), return_inverse=True)[1]
+    own, links = np.zeros(len(numbers) + 1, bool), []
+    for i, near in _near_others(rows):
+        near = near[joined[near] != joined[i]]
+        if not len(near):
+            continue
+        own[numbers[edges[i]:edges[i + 1]]] = True
+        shared = np.array([np.count_nonzero(own[numbers[edges[j]:edges[j + 1]]]) for j in near])
+        own[numbers[edges[i]:edges[i + 1]]] = False
+        for j in near[100 * shared >= percent * (sizes[i] + sizes[near] - shared)]:
+            if joined[j] != joined[i]:
+                joined[joined == joined[j]] = joined[i]
+                links.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
+    return pd.DataFrame(links, columns=["src", "dst"], dtype="int64")
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -189,11 +220,19 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = store(_confirmed(pairs, single, sets, percent), "links")
     labels = connected_components(involved.select(F.col("doc_id").alias("id")), links)
 
-    located = placed.join(labels.withColumnRenamed("id", "doc_id"), "doc_id")
-    mixed = located.groupBy("bucket").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b").select("bucket")
-    apart = (located.join(mixed, "bucket").where("doc_id > head").join(single.select("doc_id", "sketch"), "doc_id")
-                    .groupBy("bucket").applyInPandas(_across, "src long, dst long").distinct())
-    more = store(_confirmed(apart, single, sets, percent), "more-links")
+    located = placed.where("doc_id > head").join(labels.withColumnRenamed("id", "doc_id"), "doc_id")
+    blocks = F.ceil(F.count("*") / BLOCK_ROWS).cast("int")
+    mixed = (located.groupBy("bucket").agg(F.min("label").alias("a"), F.max("label").alias("b"), blocks.alias("blocks"))
+                    .where("a < b").select("bucket", "blocks"))
+    # A bucket of several blocks is compared block by block; each pair of blocks is a group of its own.
+    own, other = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    blocked = (located.join(mixed, "bucket").select("bucket", "doc_id", "label", own.alias("own"), other.alias("other"))
+                      .select("bucket", "doc_id", "label", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    key, shape = ["bucket", "low", "high"], "bucket long, low int, high int, doc_id long, label long, sketch array<long>"
+    near = (blocked.join(single.select("doc_id", "sketch"), "doc_id").select(*key, "doc_id", "label", "sketch")
+                   .groupBy(*key).applyInPandas(_with_near_others, shape))
+    more = store(near.join(sets, "doc_id").groupBy(*key)
+                     .applyInPandas(partial(_joining_links, percent), "src long, dst long").distinct(), "more-links")
     if not more.isEmpty():
         merged = labels.select(F.col("id").alias("src"), F.col("label").alias("dst")).where("src <> dst").unionByName(more)
         labels = connected_components(labels.select("id"), merged)
