@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.llm.sides import stored_keys
 from fleetlens.operators.barrier import evaluate_once, store
 from fleetlens.sources.tables import table_path
 
@@ -99,7 +100,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that the rules keep."""
-    rejected = judge_documents(docs).where("not kept").select("row_key").distinct()
+    rejected = stored_keys(judge_documents(docs).where("not kept").select("row_key").distinct(), "rejected")
     return docs.join(rejected, row_key(docs["text"], docs["source"]) == rejected["row_key"], "left_anti")
 
 

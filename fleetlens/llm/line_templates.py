@@ -27,7 +27,7 @@ from fleetlens.llm.tokens import slices
 from fleetlens.operators.barrier import store
 from fleetlens.sources.tables import table_path
 
-VARIABLE = re.compile(r"\S*\d\S*")
+VARIABLE = re.compile(r"[^\s\d]*\d\S*")
 LEADING = 2
 STRETCHES = 4
 #: Shorter lines are common phrases rather than templates.

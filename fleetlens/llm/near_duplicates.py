@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.llm.sides import stored_keys
 from fleetlens.llm.tokens import slices
 from fleetlens.operators.barrier import store
 from fleetlens.operators.graph import connected_components
@@ -34,8 +35,6 @@ SAMPLES = 192
 SKETCH_BITS = 512
 #: Pairs whose sketches put them below this are not looked at further: five deviations under the limit.
 LEAST_ESTIMATE = 0.55
-#: Ids of up to this many rows (about 32 MB) are sent to every task; more are joined by a shuffle.
-BROADCAST_ROWS = 2_000_000
 #: Members of a bucket that are compared in one group.
 BLOCK_ROWS = 4096
 
@@ -210,9 +209,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     members = single.select("doc_id", F.explode("bands").alias("bucket"))
     heads = members.groupBy("bucket").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1")
     placed = store(members.join(heads.select("bucket", "head"), "bucket"), "buckets")
-    involved = store(placed.select("doc_id").distinct(), "candidates")
-    if involved.count() <= BROADCAST_ROWS:
-        involved = F.broadcast(involved)
+    involved = stored_keys(placed.select("doc_id").distinct(), "candidates")
     sets = store(rows.join(involved, "doc_id", "left_semi").mapInArrow(_collect_sets, "doc_id long, shingles array<long>")
                      .dropDuplicates(["doc_id"]), "shingles")
 
@@ -248,6 +245,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
 def keep_one_of_each_group(docs: DataFrame, percent: int = 75) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose document stands for its group."""
     dropped = near_duplicate_groups(docs, percent).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
+    dropped = stored_keys(dropped, "dropped-copies")
     return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
 
 

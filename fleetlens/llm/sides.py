@@ -1,0 +1,17 @@
+"""Join sides of a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetlens.operators.barrier import store
+
+#: Keys of up to this many rows (about 32 MB) are sent to every task; more are joined by a shuffle.
+BROADCAST_ROWS = 2_000_000
+
+
+def stored_keys(keys: DataFrame, purpose: str) -> DataFrame:
+    """A stored table of join keys, marked for broadcast if it is counted small enough."""
+    table = store(keys, purpose)
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
