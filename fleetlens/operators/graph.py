@@ -25,25 +25,23 @@ from fleetlens.session import fresh_dir
 
 
 def _iterate(values: DataFrame, step: Callable[[DataFrame], DataFrame], converged: Callable[[DataFrame], bool],
-             max_rounds: int, rounds_per_batch: int, purpose: str) -> DataFrame:
+             rounds_per_batch: int, purpose: str) -> DataFrame:
     """Apply ``step`` in batches, storing each batch's result, until converged."""
     spark = values.sparkSession
     folder = fresh_dir(spark, purpose)
-    done, batch = 0, 0
-    while done < max_rounds:
-        for _ in range(min(rounds_per_batch, max_rounds - done)):
+    batch = 0
+    while True:
+        for _ in range(rounds_per_batch):
             values = step(values)
-            done += 1
         path = f"{folder}/batch-{batch:05d}"
         values.write.mode("errorifexists").parquet(path)
         values = spark.read.parquet(path)
         batch += 1
         if converged(values):
-            break
-    return values
+            return values
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
 
     ``vertices`` has a column ``id``; ``edges`` has ``src`` and ``dst`` and
@@ -75,12 +73,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     def converged(labels: DataFrame) -> bool:
         return labels.where("changed").isEmpty()
 
-    out = _iterate(start, step, converged, max_rounds, 1, "components")
+    out = _iterate(start, step, converged, 1, "components")
     return out.select("id", "label")
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-7,
-             max_rounds: int = 10_000, rounds_per_batch: int = 10) -> DataFrame:
+             rounds_per_batch: int = 10) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling mass spread evenly.
 
     ``edges`` has ``src``, ``dst`` and ``weight``; a surfer at u follows
@@ -121,11 +119,10 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, rel_t
         delta = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("prev")))).first()[0]
         return delta is not None and delta < bound
 
-    return _iterate(start, step, converged, max_rounds, rounds_per_batch, "pagerank").select("id", "rank")
+    return _iterate(start, step, converged, rounds_per_batch, "pagerank").select("id", "rank")
 
 
-def shortest_paths(vertices: DataFrame, edges: DataFrame, source, max_rounds: int = 10_000,
-                   rounds_per_batch: int = 5) -> DataFrame:
+def shortest_paths(vertices: DataFrame, edges: DataFrame, source, rounds_per_batch: int = 5) -> DataFrame:
     """Smallest total weight from ``source`` to every reachable vertex.
 
     ``edges`` has ``src``, ``dst`` and a non-negative ``weight``.  Rounds of
@@ -150,4 +147,4 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source, max_rounds: in
     def converged(dist: DataFrame) -> bool:
         return dist.where("changed").isEmpty()
 
-    return _iterate(start, step, converged, max_rounds, rounds_per_batch, "shortest").select("id", "dist")
+    return _iterate(start, step, converged, rounds_per_batch, "shortest").select("id", "dist")

@@ -82,9 +82,9 @@ def run_all_reports(documents: DataFrame, output: str) -> DataFrame:
     """
     spark = documents.sparkSession
     staged = posixpath.join(output, "_flattened")
-    (feed.split_outcomes(feed.classify_documents(documents))
-         .write.mode("overwrite").partitionBy("outcome").parquet(staged))
-    positions = (spark.read.parquet(staged).where(F.col("outcome") == "reports")
+    outcomes = feed.split_outcomes(feed.classify_documents(documents))
+    outcomes.write.mode("overwrite").partitionBy("outcome").parquet(staged)
+    positions = (spark.read.schema(outcomes.schema).parquet(staged).where(F.col("outcome") == "reports")
                       .select(*feed.FLAT_COLUMNS))
     return run_six_reports(positions, output)
 
@@ -193,6 +193,14 @@ def run_upsert_current_positions(spark: SparkSession, tables_dir: str) -> DataFr
                                     fresh_dir(spark, "current-positions"))
 
 
+def flatten_to_table(documents: DataFrame, output: str) -> DataFrame:
+    """Write reports and rejected bodies, parted by outcome, and return the reports."""
+    outcomes = feed.split_outcomes(feed.classify_documents(documents))
+    outcomes.write.mode("errorifexists").partitionBy("outcome").parquet(output)
+    written = documents.sparkSession.read.schema(outcomes.schema).parquet(output)
+    return written.where(F.col("outcome") == "reports").select(*feed.FLAT_COLUMNS)
+
+
 def quarantine_to_table(documents: DataFrame, output: str) -> DataFrame:
     """Write rejected downloads verbatim (body included) and list them."""
     classified = feed.classify_documents(documents)
@@ -209,7 +217,7 @@ def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_flatten_feed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One typed row per position report of the valid saved downloads."""
-    return feed.flatten_feed_documents(_documents(spark, tables_dir))
+    return flatten_to_table(_documents(spark, tables_dir), fresh_dir(spark, "flattened"))
 
 
 def run_quarantine_feed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

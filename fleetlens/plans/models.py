@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import is_active, millis_timestamp, utc_day
 from fleetlens.functions.geo import EARTH_RADIUS_M, haversine
+from fleetlens.operators.barrier import store
 from fleetlens.operators.latest import first_per_key
 from fleetlens.operators.sequence import DEFAULT_BUCKET_MS, time_bucket, with_previous
 from fleetlens.plans.reports import distinct_reports
@@ -63,14 +64,15 @@ def delay_features(reports: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> Da
                  .withColumn("dow", F.dayofweek(ts).cast("double"))
                  .withColumn("has_prev", F.col("prev_delay").isNotNull().cast("double"))
                  .withColumn("prev_delay_f", F.coalesce("prev_delay", F.lit(0.0)))
-                 .withColumn("gap_f", F.least(F.coalesce("gap_min", F.lit(1e4)), F.lit(1e4)))
+                 .withColumn("gap_f", F.coalesce("gap_min", F.lit(-1.0)))
                  .withColumn("vtype_f", F.coalesce(F.col("vtype").cast("double"), F.lit(-1.0)))
                  .withColumn("line_key", F.coalesce("lineid", F.lit("<none>"))))
     return feats
 
 
 def _line_means(train: DataFrame) -> DataFrame:
-    return train.groupBy("line_key").agg(F.avg("delay").alias("line_mean"))
+    """Mean delay per line; reports without a line have none of their own."""
+    return train.where(F.col("lineid").isNotNull()).groupBy("line_key").agg(F.avg("delay").alias("line_mean"))
 
 
 def delay_forecast_model(reports: DataFrame, output: str, test_day: str = FORECAST_DAY,
@@ -84,11 +86,14 @@ def delay_forecast_model(reports: DataFrame, output: str, test_day: str = FORECA
     line-mean baseline's error to ``<output>/metrics``.
     """
     start, end = _ms(test_day), _ms(test_day) + 86_400_000
-    feats = delay_features(reports, bucket_ms)
+    feats = store(delay_features(reports, bucket_ms), "delay-features")
     train = feats.where(F.col("lastupdate") < start)
     test = feats.where((F.col("lastupdate") >= start) & (F.col("lastupdate") < end))
     overall = train.agg(F.avg("delay")).first()[0] or 0.0
-    means = _line_means(train)
+    # A reloaded model needs these to score new reports; the row without a line is for all others.
+    known = _line_means(train).unionByName(train.sparkSession.createDataFrame([(None, overall)], "line_key string, line_mean double"))
+    known.write.mode("errorifexists").parquet(f"{output}/line_means")
+    means = train.sparkSession.read.parquet(f"{output}/line_means").where("line_key is not null")
     train = train.join(means, "line_key", "left").withColumn("line_mean", F.coalesce("line_mean", F.lit(overall)))
     test = test.join(means, "line_key", "left").withColumn("line_mean", F.coalesce("line_mean", F.lit(overall)))
     assembler = VectorAssembler(
@@ -158,15 +163,17 @@ def vehicle_type_classifier(reports: DataFrame, output: str, test_from: str = CL
     it; model and accuracy figures are saved under ``output``.
     """
     cutoff = F.to_date(F.lit(test_from))
-    examples = daily_movement_features(reports, bucket_ms).where(F.col("label").isNotNull())
+    examples = store(daily_movement_features(reports, bucket_ms).where(F.col("label").isNotNull()), "movement-features")
     train = examples.where(F.col("day") < cutoff)
     test = examples.where(F.col("day") >= cutoff)
     indexer = StringIndexer(inputCol="main_line", outputCol="line_ix", handleInvalid="keep")
     assembler = VectorAssembler(
         inputCols=["line_ix", "reports", "stops", "lines", "lat_mean", "lng_mean", "lat_sd", "lng_sd",
                    "delay_mean", "delay_max", "km", "legs"], outputCol="features")
+    # One bin per category: the lines of the training days and one for unseen ones.
+    lines = train.agg(F.count_distinct("main_line")).first()[0]
     forest = RandomForestClassifier(featuresCol="features", labelCol="label_f", numTrees=60, maxDepth=10,
-                                    maxBins=256, seed=11)
+                                    maxBins=max(32, lines + 1), seed=11)
     model = Pipeline(stages=[indexer, assembler, forest]).fit(
         train.withColumn("label_f", F.col("label").cast("double")))
     model.write().save(f"{output}/model")

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.graph import connected_components, pagerank, shortest_paths, store
-from fleetlens.operators.joins import lookup_join
 from fleetlens.operators.sequence import DEFAULT_BUCKET_MS
 from fleetlens.plans.runner import reads
 from fleetlens.plans.trips import transitions, visits
@@ -62,7 +61,10 @@ def _order_line(edges: pd.DataFrame) -> pd.DataFrame:
 
     Starts at the stop with the largest surplus of outgoing over incoming
     transitions (a terminus) and repeatedly follows the most frequent
-    transition to a stop not yet listed.
+    transition to a stop not yet listed.  Where the walk ends while stops are
+    left (branches, variants), it goes on from the listed stop with the most
+    transitions to one of them, or else from the next terminus, supported by
+    the most frequent move at that stop.  So every stop of the line is listed once.
     """
     line = edges["lineid"].iloc[0]
     out_w = edges.groupby("from_stop")["n"].sum()
@@ -75,7 +77,15 @@ def _order_line(edges: pd.DataFrame) -> pd.DataFrame:
         rows.append((line, len(rows) + 1, current, int(support)))
         nxt = edges[(edges["from_stop"] == current) & ~edges["to_stop"].isin(seen)]
         if nxt.empty:
-            break
+            nxt = edges[edges["from_stop"].isin(seen) & ~edges["to_stop"].isin(seen)]
+        if nxt.empty:
+            left = [s for s in stops if s not in seen]
+            if not left:
+                break
+            current = max(left, key=lambda s: (surplus[s], out_w.get(s, 0), -s))
+            support = edges.loc[(edges["from_stop"] == current) | (edges["to_stop"] == current), "n"].max()
+            seen.add(current)
+            continue
         best = nxt.sort_values(["n", "to_stop"], ascending=[False, True]).iloc[0]
         current, support = int(best["to_stop"]), best["n"]
         seen.add(current)
@@ -102,7 +112,7 @@ def route_stop_sequences(reports: DataFrame, stops: DataFrame,
     ordered = counts.groupBy("lineid").applyInPandas(
         _order_line, "lineid string, position long, stop_id long, support long")
     names = stops.select("stop_id", "stop_name")
-    return lookup_join(ordered, names, "stop_id", "left").select(
+    return ordered.join(names, "stop_id", "left").select(
         "lineid", "position", "stop_id", "stop_name", "support")
 
 

@@ -103,7 +103,7 @@ def validate_vehicle_reports(reports: DataFrame, output: str) -> DataFrame:
     flagged = flag_reports(reports).withColumn(
         "set", F.when(F.col("clean"), F.lit("clean")).otherwise(F.lit("quarantine"))).drop("clean")
     flagged.write.mode("errorifexists").partitionBy("set").parquet(output)
-    split = reports.sparkSession.read.parquet(output)
+    split = reports.sparkSession.read.schema(flagged.schema).parquet(output)
     return (split.where(F.col("set") == "quarantine")
                  .select("snapshot_id", "objectid", *RULES))
 
@@ -141,7 +141,7 @@ def partition_archive_by_day(reports: DataFrame, output: str) -> DataFrame:
     deduped = dedupe_repeated_reports(reports).withColumn("day", F.to_date("first_seen"))
     (deduped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("day").parquet(output))
-    written = reports.sparkSession.read.parquet(output)
+    written = reports.sparkSession.read.schema(deduped.schema).parquet(output)
     return (written.groupBy("day").agg(
         F.count_distinct("objectid").alias("reports"),
         F.count_distinct("id").alias("vehicles"),

@@ -26,7 +26,7 @@ from fleetlens.functions.columns import (
     DIRECTIONS, TRAM, active_known, heading, is_active, newest_order,
     seconds_timestamp, step_flags,
 )
-from fleetlens.operators.latest import first_per_key
+from fleetlens.operators.latest import first_per_key, top_per_key
 from fleetlens.operators.sequence import DEFAULT_BUCKET_MS, time_bucket, with_previous
 from fleetlens.plans.runner import reads
 
@@ -53,6 +53,13 @@ def distinct_reports(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, ["objectid"], [F.col("snapshot_id").asc_nulls_last()])
 
 
+def latest_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per report with the values of its latest download."""
+    if "snapshot_id" not in rows.columns:
+        return rows.dropDuplicates(keys)
+    return first_per_key(rows, keys, [F.col("snapshot_id").desc_nulls_last()])
+
+
 def last_steps(rows: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Each vehicle's newest report with the step from its previous report.
 
@@ -60,7 +67,8 @@ def last_steps(rows: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame
     row and hide the vehicle's last movement, so the step is taken between
     the last two distinct reports.
     """
-    return newest_per_vehicle(with_steps(distinct_reports(rows), bucket_ms))
+    last_two = top_per_key(latest_copies(rows, ["id", "objectid"]), ["id"], newest_order(rows), 2)
+    return newest_per_vehicle(with_steps(last_two, bucket_ms))
 
 
 def with_steps(rows: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
@@ -165,7 +173,11 @@ def direction_by_type_rollup(reports: DataFrame) -> DataFrame:
     per_vehicle = (flagged.groupingSets([["vtype", "id"], ["id"]], "vtype", "id")
                           .agg(*[F.max(d).alias(d) for d in DIRECTIONS],
                                F.grouping("vtype").alias("_total")))
-    return (per_vehicle.groupBy("vtype", (F.col("_total") == 1).alias("is_total"))
+    nothing = reports.sparkSession.range(1).select(
+        F.lit(None).cast("string").alias("id"), F.lit(None).cast("long").alias("vtype"),
+        *[F.lit(False).alias(d) for d in DIRECTIONS], F.lit(1).cast("tinyint").alias("_total"))
+    # The total row is there even if no report is.
+    return (per_vehicle.unionByName(nothing).groupBy("vtype", (F.col("_total") == 1).alias("is_total"))
                        .agg(*[F.count_if(F.col(d)).alias(d) for d in DIRECTIONS]))
 
 
@@ -378,7 +390,7 @@ DIRECTION_COUNTS_BY_MOVEMENT_SQL = f"WITH {_STEPS} SELECT " + ", ".join(
 
 _LAST_STEPS = _STEPS.replace(
     f"FROM ({_KNOWN})",
-    f"FROM ({_KNOWN} QUALIFY row_number() OVER (PARTITION BY objectid ORDER BY snapshot_id) = 1)")
+    f"FROM ({_KNOWN} QUALIFY row_number() OVER (PARTITION BY id, objectid ORDER BY snapshot_id DESC) = 1)")
 
 SOUTHBOUND_BY_LAST_STEP_SQL = f"""WITH {_LAST_STEPS}
 SELECT id, {_SECONDS} AS lastupdate, vtype, lat, bearing

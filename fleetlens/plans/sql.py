@@ -14,6 +14,9 @@ KNOWN = ACTIVE + " AND vtype IN (0, 1, 2, 3, 4, 5)"
 DISTINCT = ("SELECT * FROM vehicle_reports "
             "QUALIFY row_number() OVER (PARTITION BY objectid ORDER BY snapshot_id) = 1")
 
+# One row per report: the copy from the latest download.
+LATEST_COPY = DISTINCT.replace("ORDER BY snapshot_id", "ORDER BY snapshot_id DESC")
+
 DISTINCT_ACTIVE = f"SELECT * FROM ({DISTINCT}) WHERE isinactive = 'false'"
 
 DISTINCT_KNOWN = DISTINCT_ACTIVE + " AND vtype IN (0, 1, 2, 3, 4, 5)"

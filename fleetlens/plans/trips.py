@@ -22,7 +22,7 @@ from fleetlens.operators.sequence import (
 )
 from fleetlens.operators.versioned import VersionedTable
 from fleetlens.plans import sql as Q
-from fleetlens.plans.reports import distinct_reports
+from fleetlens.plans.reports import distinct_reports, latest_copies
 from fleetlens.plans.runner import reads
 from fleetlens.session import fresh_dir
 from fleetlens.sources import tables
@@ -282,7 +282,7 @@ def _stints(rows: DataFrame, bucket_ms: int) -> DataFrame:
 
 
 def _line_rows(reports: DataFrame) -> DataFrame:
-    return (distinct_reports(reports)
+    return (latest_copies(reports, ["objectid"])
             .where(F.col("id").isNotNull() & F.col("lastupdate").isNotNull() & F.col("lineid").isNotNull())
             .select("id", "lastupdate", "objectid", "lineid"))
 
@@ -292,32 +292,24 @@ def line_assignment_history(reports: DataFrame, bucket_ms: int = DEFAULT_BUCKET_
     return _stints(_line_rows(reports), bucket_ms).select(*HISTORY_COLUMNS)
 
 
-def extend_line_history(history: DataFrame | None, reports: DataFrame,
-                        bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
-    """The history after adding ``reports`` to a stored one.
+class LineHistory(VersionedTable):
+    """The stint history as a versioned table that later runs bring up to date.
 
-    Each stored stint stands for its first report (its start time, first
-    objectid and line); stints are recomputed over those and the new
-    reports.  A new report inside an old stint with another line splits it,
-    one continuing the current line extends the open stint, and adding the
-    same reports again changes nothing.
+    The reports behind it are kept next to it, reduced to what stints need.
+    Every run adds its reports and works the stints out again from all of them,
+    so late reports correct stored stints, and neither the order of the runs nor
+    a repeated one makes a difference.
     """
-    rows = _line_rows(reports)
-    if history is not None:
-        starts = history.select("id", F.unix_millis("valid_from").alias("lastupdate"),
-                                F.col("first_objectid").alias("objectid"), "lineid")
-        rows = rows.unionByName(starts).dropDuplicates(["id", "lastupdate", "objectid", "lineid"])
-    return _stints(rows, bucket_ms)
-
-
-class LineHistory(VersionedTable):
-    """The stint history as a versioned table that later runs extend."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, HISTORY_SCHEMA)
 
-    def extend(self, reports: DataFrame) -> DataFrame:
-        return self.write_next(extend_line_history(self.table(), reports)).select(*HISTORY_COLUMNS)
+    def extend(self, reports: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+        stored = f"{self.path}/reports"
+        new = latest_copies(reports, ["objectid"]).select("id", "lastupdate", "objectid", "lineid", "snapshot_id")
+        new.write.mode("append").parquet(stored)
+        known = self.spark.read.schema(new.schema).parquet(stored)
+        return self.write_next(_stints(_line_rows(known), bucket_ms)).select(*HISTORY_COLUMNS)
 
 
 def write_line_history(reports: DataFrame, output: str) -> DataFrame:
@@ -492,7 +484,7 @@ WITH st AS (
   FROM (SELECT *, sum(s) OVER (PARTITION BY id ORDER BY lastupdate, objectid ROWS UNBOUNDED PRECEDING) AS stint_no
         FROM (SELECT *, CASE WHEN lineid IS DISTINCT FROM lag(lineid) OVER w OR lag(lineid) OVER w IS NULL
                              THEN 1 ELSE 0 END AS s
-              FROM ({Q.DISTINCT}) WHERE id IS NOT NULL AND lastupdate IS NOT NULL AND lineid IS NOT NULL
+              FROM ({Q.LATEST_COPY}) WHERE id IS NOT NULL AND lastupdate IS NOT NULL AND lineid IS NOT NULL
               WINDOW w AS (PARTITION BY id ORDER BY lastupdate, objectid)))
   GROUP BY id, stint_no)
 SELECT a.id, a.stint_no, a.lineid, {Q.millis('a.f')} AS valid_from, {Q.millis('b.f')} AS valid_to,

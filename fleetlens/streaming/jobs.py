@@ -34,16 +34,19 @@ REPORT_VALUE_COLUMNS = ["id", "vtype", "lat", "lng", "bearing", "delay", "lastst
                         "lastupdate", "objectid"]
 
 
-def archive_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def _landing(spark: SparkSession, schema: T.StructType, path: str, files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+
+
+def archive_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Archive files landing under ``path`` (a folder or glob), oldest first."""
-    return (spark.readStream.schema(tables.REPORT_SCHEMA)
-                 .option("maxFilesPerTrigger", files_per_batch).parquet(path))
+    return _landing(spark, tables.REPORT_SCHEMA, path, files_per_batch)
 
 
-def documents_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def documents_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Saved downloads landing under ``path`` (a folder or glob), oldest first."""
-    return (spark.readStream.schema(tables.DOCUMENT_SCHEMA)
-                 .option("maxFilesPerTrigger", files_per_batch).parquet(path))
+    return _landing(spark, tables.DOCUMENT_SCHEMA, path, files_per_batch)
 
 
 def _timed(stream: DataFrame) -> DataFrame:
@@ -129,16 +132,20 @@ def _dedupe_group(window_us: int):
     return emit
 
 
-def dedupe_reports(stream: DataFrame, window: str = "10 minutes", window_us: int = 600_000_000) -> DataFrame:
-    """Pass each report on once per ``window`` of download time.
+def dedupe_reports(stream: DataFrame, window_us: int = 600_000_000, delay: str = "5 minutes") -> DataFrame:
+    """Pass each report on once per ``window_us`` of download time.
+
+    All vehicles of a poll share one fetched_at, and its files may arrive in
+    several micro-batches, so rows up to ``delay`` behind the newest download
+    are taken; choose it longer than the polls' interval.
 
     A row is emitted unless a row with its objectid was emitted at most
-    ``window`` earlier (by fetched_at).  State per objectid is the time of
+    ``window_us`` earlier (by fetched_at).  State per objectid is the time of
     its last emitted row and expires once the watermark on fetched_at is
-    past it by ``window``, so state stays bounded by the reports of the
-    last ``window``.
+    past it by as much, so state stays bounded by the reports of the last
+    ``window_us`` and ``delay``.
     """
-    keyed = stream.withWatermark("fetched_at", "0 seconds")
+    keyed = stream.withWatermark("fetched_at", delay)
     return keyed.groupBy("objectid").applyInPandasWithState(
         _dedupe_group(window_us), DEDUPE_SCHEMA, _DEDUPE_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
@@ -180,19 +187,15 @@ def start_current_positions(stream: DataFrame, table_path: str, checkpoint: str,
 
 
 def start_feed_ingest(stream: DataFrame, output: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Flatten landing downloads into ``<output>/reports`` and quarantine bad
-    ones into ``<output>/quarantine``.
+    """Flatten landing downloads under ``output`` and quarantine bad ones there.
 
-    Each micro-batch writes to folders named after its batch id, replacing
-    them, so a batch replayed after a failure leaves exactly one copy.
+    Each body is parsed once.  A micro-batch writes to a folder named after
+    its batch id, parted by outcome, and replaces it, so a batch replayed
+    after a failure leaves exactly one copy.
     """
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        classified = feed.classify_documents(batch)
-        (classified.where(F.col("reason").isNotNull())
-                   .select("doc_id", "file_name", "fetched_at", "reason", "body")
-                   .write.mode("overwrite").parquet(f"{output}/quarantine/batch={batch_id}"))
-        (feed.flatten_classified(classified)
-             .write.mode("overwrite").parquet(f"{output}/reports/batch={batch_id}"))
+        (feed.split_outcomes(feed.classify_documents(batch))
+             .write.mode("overwrite").partitionBy("outcome").parquet(f"{output}/batch={batch_id}"))
 
     return (stream.writeStream.option("checkpointLocation", checkpoint)
                   .foreachBatch(ingest).trigger(**trigger).start())
@@ -200,5 +203,4 @@ def start_feed_ingest(stream: DataFrame, output: str, checkpoint: str, trigger:
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     """The flattened reports written so far by :func:`start_feed_ingest`."""
-    flat = spark.read.parquet(f"{output}/reports")
-    return flat.select(*feed.FLAT_COLUMNS)
+    return spark.read.parquet(output).where(F.col("outcome") == "reports").select(*feed.FLAT_COLUMNS)

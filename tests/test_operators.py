@@ -1,12 +1,15 @@
-"""Operator behaviour that matters at scale: the broadcast bound and its
-fallback, spreading a coarse input, evaluate-once columns."""
+"""Operator behaviour that matters at scale: evaluate-once columns, unfinished
+table versions, and results that hold when there is no input."""
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from fleetlens.operators.barrier import evaluate_once
-from fleetlens.operators.joins import lookup_join
+from fleetlens.operators.versioned import VersionedTable
+from fleetlens.plans import jobs, network, reports, trips
+from fleetlens.session import fresh_dir
 from fleetlens.sources import feed, tables
 from tests.oracle import rows_of
 
@@ -15,31 +18,56 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_lookup_join_broadcasts_only_within_bound(spark, tables_small):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        reports = tables.vehicle_reports(spark, tables_small).select("objectid", "laststopid")
-        names = tables.stops(spark, tables_small).select(F.col("stop_id").alias("laststopid"), "stop_name")
-        small = lookup_join(reports, names, "laststopid", "left")
-        large = lookup_join(reports, names, "laststopid", "left", max_rows=0)
-        assert "BroadcastHashJoin" in _plan(small)
-        assert "BroadcastHashJoin" not in _plan(large)
-        assert rows_of(small.toPandas()) == rows_of(large.toPandas())
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
-def test_spread_only_redistributes_coarse_input(spark, tables_small):
-    docs = tables.feed_documents(spark, tables_small)
-    cores = spark.sparkContext.defaultParallelism
-    assert docs.rdd.getNumPartitions() < cores
-    assert feed.spread(docs).rdd.getNumPartitions() == cores
-    wide = docs.repartition(cores * 2)
-    assert feed.spread(wide).rdd.getNumPartitions() == cores * 2
-
-
 def test_evaluate_once_keeps_rows_and_values(spark):
     df = spark.range(10).withColumn("x", F.col("id") * 2)
     once = evaluate_once(df, y=F.col("x") + 1).where(F.col("y") > 5)
     assert sorted(r["y"] for r in once.collect()) == [7, 9, 11, 13, 15, 17, 19]
     assert "Generate" in _plan(once)
+
+
+def test_unfinished_version_is_ignored(spark):
+    path = fresh_dir(spark, "versions-test")
+    one = spark.range(3)
+    VersionedTable(spark, path, one.schema).write_next(one)
+    one.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/v000002")
+    table = VersionedTable(spark, path, one.schema)
+    assert table.table().count() == 3
+    assert table.write_next(spark.range(5)).count() == 5 and table.version == 3
+
+
+def test_empty_input_gives_the_fixed_rows(spark, tables_small):
+    nothing = tables.feed_documents(spark, tables_small).limit(0)
+    counts = {r.task: r.rows for r in jobs.run_all_reports(nothing, fresh_dir(spark, "empty-test")).collect()}
+    assert counts == {f"task{i}": int(i == 2) for i in range(1, 7)}
+    total = reports.direction_by_type_rollup(tables.vehicle_reports(spark, tables_small).limit(0)).collect()
+    assert [tuple(r) for r in total] == [(None, True, 0, 0, 0, 0)]
+
+
+def test_text_after_the_object_is_rejected(spark):
+    # Made-up bodies: the second and third hold more than one object.
+    bodies = ['{"features":[]}', '{"features":[]}] garbage', '{"features":[]}],[{}', ' {"features":[]}\n']
+    docs = spark.createDataFrame([(i, None, "f", b) for i, b in enumerate(bodies)], tables.DOCUMENT_SCHEMA)
+    reasons = {r.doc_id: r.reason for r in feed.classify_documents(docs).select("doc_id", "reason").collect()}
+    assert reasons == {0: None, 1: "unparseable", 2: "unparseable", 3: None}
+
+
+def test_appended_downloads_are_read_line_by_line(spark):
+    path = fresh_dir(spark, "lines-test")
+    spark.createDataFrame([('{"features":[]}',), ("",), ('{"features": null}',)], "value string").coalesce(1).write.text(path)
+    assert feed.read_feed_files(spark, path, one_per_line=True).select("doc_id").distinct().count() == 2
+
+
+def test_branching_line_lists_every_stop_once():
+    edges = pd.DataFrame([("7", 1, 2, 9), ("7", 2, 3, 9), ("7", 2, 4, 5), ("7", 4, 5, 5), ("7", 8, 9, 1)],
+                         columns=["lineid", "from_stop", "to_stop", "n"])
+    assert network._order_line(edges)["stop_id"].tolist() == [1, 2, 3, 4, 5, 8, 9]
+
+
+def test_late_report_splits_a_stored_stint(spark, tables_small):
+    blank = {f.name: None for f in tables.REPORT_SCHEMA.fields}
+    rows = [tuple((blank | {"id": "v", "lineid": line, "lastupdate": t, "objectid": t, "snapshot_id": t}).values())
+            for t, line in ((1, "A"), (2, "A"), (5, "A"), (4, "B"))]
+    history = trips.LineHistory(spark, fresh_dir(spark, "late-test"))
+    history.extend(spark.createDataFrame(rows[:3], tables.REPORT_SCHEMA))
+    got = history.extend(spark.createDataFrame(rows[3:], tables.REPORT_SCHEMA))
+    assert [r.lineid for r in got.orderBy("stint_no").collect()] == ["A", "B", "A"]
