@@ -22,8 +22,6 @@ from fleetlens.sources.tables import table_path
 
 BREAK = b"\r\n\r\n"
 VERSION = b"WARC/1.1\r\n"
-#: Between records: the end of one and the version line of the next.
-SEPARATOR = BREAK + VERSION
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked"
 FIELDS = ("page_id long, record_type string, refers_to long, digest string, origin long, segment int, total long, body binary")
 
@@ -50,9 +48,9 @@ def unchunked(body: bytes) -> bytes:
 
 
 def _record(fields: list[tuple[str, object]], block: bytes) -> bytes:
-    """A record without its version line and the break after it, which separate records in a file."""
+    """A whole record but for its last character, the line feed that the text writer adds."""
     head = "\r\n".join(f"{name}: {value}" for name, value in [*fields, ("Content-Length", len(block))])
-    return head.encode() + BREAK + block
+    return VERSION + head.encode() + BREAK + block + BREAK[:-1]
 
 
 def page_records(page_id: int, kind: str, refers_to: int | None, digest: str, payload: bytes, segment_bytes: int) -> list[bytes]:
@@ -99,41 +97,50 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = 65536, leas
             yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["value"])
 
     records = named.select("page_id", "payload", "digest", "latest").mapInArrow(run, "value binary")
-    # Each record is a line that ends with the next one's version line; the first of a file has none before it.
-    (records.select(F.col("value").cast("string")).write.option("compression", "gzip")
-            .option("lineSep", SEPARATOR.decode()).text(path))
+    records.select(F.col("value").cast("string")).write.option("compression", "gzip").option("lineSep", "\n").text(path)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """All records of the archives: header fields and the block of each.
 
-    Records are told apart by their stated length, so a payload may hold
-    anything, a record separator too.  A gzip file is read by one task as a
-    stream.
+    The text source cuts a file at version lines.  A payload may hold such a
+    line too, so parts are put together until they have the stated length; any
+    other length is an error.  A gzip file is read by one task as a stream.
     """
+    def parse(record: bytes, fields: dict[str, str]) -> tuple:
+        number = lambda name: int(m[1]) if (m := re.search(r"urn:page:(-?\d+)", fields.get(name, ""))) else None
+        return (number("WARC-Record-ID"), fields["WARC-Type"], number("WARC-Refers-To"),
+                fields.get("WARC-Payload-Digest", "").removeprefix("sha1:"), number("WARC-Segment-Origin-ID"),
+                int(fields.get("WARC-Segment-Number", 0)), int(fields.get("WARC-Segment-Total-Length", 0)) or None,
+                record[record.index(BREAK) + len(BREAK):-len(BREAK)])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = b""
+        parts, fields, missing = [], {}, 0
         for batch in batches:
             rows = []
             for value in batch.column("value").to_pylist():
-                pending = pending + SEPARATOR + value if pending else value
-                head, _, block = pending.partition(BREAK)
-                fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n"))
-                if len(block) < int(fields["Content-Length"]):
-                    continue  # the separator was part of the payload
-                pending = b""
-                number = lambda name: int(m[1]) if (m := re.search(r"urn:page:(-?\d+)", fields.get(name, ""))) else None
-                rows.append((number("WARC-Record-ID"), fields["WARC-Type"], number("WARC-Refers-To"),
-                             fields.get("WARC-Payload-Digest", "").removeprefix("sha1:"), number("WARC-Segment-Origin-ID"),
-                             int(fields.get("WARC-Segment-Number", 0)), int(fields.get("WARC-Segment-Total-Length", 0)) or None, block))
+                if parts:
+                    parts += [VERSION, value]
+                    missing -= len(VERSION) + len(value)
+                elif value:
+                    head = value[:value.index(BREAK)]
+                    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n"))
+                    parts, missing = [value], len(head) + 2 * len(BREAK) + int(fields["Content-Length"]) - len(value)
+                else:
+                    continue  # what is before a file's first version line
+                if missing < 0:
+                    raise ValueError("a record is longer than it says")
+                if not missing:
+                    rows.append(parse(b"".join(parts), fields))
+                    parts = []
             kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
             columns = list(zip(*rows)) or [[]] * len(kinds)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                              [f.split()[0] for f in FIELDS.split(", ")])
-        if pending:
+        if parts:
             raise ValueError("an archive ends within a record")
 
-    lines = spark.read.option("lineSep", SEPARATOR.decode()).text(path)
+    lines = spark.read.option("lineSep", VERSION.decode()).text(path)
     return lines.select(F.col("value").cast("binary").alias("value")).mapInArrow(run, FIELDS)
 
 

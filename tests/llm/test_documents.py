@@ -53,6 +53,13 @@ def test_archives_round_trip(spark):
             assert rows[i].record_type == "response" and bytes(rows[i].payload) == (h or "").encode()
 
 
+def test_every_record_is_read_back_wherever_buffers_end(spark):
+    pages = spark.range(20000).selectExpr("id as page_id", "repeat('x', cast(id % 97 as int)) as html").coalesce(1)
+    path = fresh_dir(spark, "test-many-records")
+    warc.write_archives(pages, path)
+    assert warc.reassemble(warc.read_records(spark, path)).select("page_id").distinct().count() == 20000
+
+
 def test_recurring_lines_stay_in_the_first_document(spark):
     notice = "Order 17 was shipped to the address that you gave us on the day you ordered it"
     other = notice.replace("17", "4711")
