@@ -12,12 +12,11 @@ small per-(key, bucket) summaries:
   sorted ahead of the data, and ``lag`` picks it up.  One shuffle of the
   data; the summary is one row per key and bucket.
 * :func:`run_summaries` aggregates runs of consecutive rows (visits,
-  stints, sessions).  Within a bucket a running count of run starts numbers
-  the bucket's pieces of runs, which are aggregated in place and stored;
-  across buckets an offset, the starts in all earlier buckets, is computed
-  on the per-bucket counts, and pieces of one run are merged.  The rows
-  are shuffled once.  :func:`with_run_numbers` gives the run number on
-  every row instead; it needs the lag pass twice (once for the offsets).
+  stints, sessions).  Each bucket is cut into pieces of runs as if nothing
+  came before it, and the pieces are aggregated in place and stored with
+  their first and last row.  Whether a bucket's first piece goes on with the
+  run of the bucket before is settled on that small table.  The rows are
+  read and shuffled once.
 
 The summaries grow with keys times time span, not with report volume, so a
 denser feed only makes buckets fuller; choose the bucket width so that the
@@ -52,8 +51,14 @@ def _prepare(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
               .withColumn(_BUCKET, F.coalesce(bucket, F.lit(_NULL_BUCKET))))
 
 
-def _previous(data: DataFrame, order: Sequence[str], cols: Sequence[str], name: str) -> DataFrame:
-    """:func:`with_previous` on prepared rows; keeps the key and bucket columns."""
+def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                  cols: Sequence[str], bucket: Column, name: str = "prev") -> DataFrame:
+    """Add ``name``: a struct of ``cols`` from the row before, in key order.
+
+    ``order`` lists columns sorted ascending with nulls first and must make
+    the order total up to identical rows.  The first row of a key gets null.
+    """
+    data = _prepare(df, keys, bucket)
     value = F.struct(*[F.col(c) for c in cols])
     ordered = F.struct(*[F.col(c) for c in order], value.alias("v"))
     # Last row of every (key, bucket); a partial aggregate, so a hot key is
@@ -69,66 +74,24 @@ def _previous(data: DataFrame, order: Sequence[str], cols: Sequence[str], name:
     w = Window.partitionBy(_KEY, _BUCKET).orderBy(
         F.col(_KIND), *[F.col(c).asc_nulls_first() for c in order])
     out = merged.withColumn(name, F.lag(_VAL).over(w)).where(F.col(_KIND) == 1)
-    return out.drop(_VAL, _KIND)
+    return out.drop(_VAL, _KIND, _KEY, _BUCKET)
 
 
-def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                  cols: Sequence[str], bucket: Column, name: str = "prev") -> DataFrame:
-    """Add ``name``: a struct of ``cols`` from the row before, in key order.
-
-    ``order`` lists columns sorted ascending with nulls first and must make
-    the order total up to identical rows.  The first row of a key gets null.
-    """
-    out = _previous(_prepare(df, keys, bucket), order, cols, name)
-    return out.drop(_KEY, _BUCKET)
-
-
-# Name of the previous row's struct inside :func:`with_run_numbers`, for
+# Name of the previous row's struct inside :func:`run_summaries`, for
 # ``starts`` conditions such as a time gap.
 RUN_PREV = "_run_prev"
 
 
-def with_run_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
-                     same: Sequence[str] = (), starts: Column | None = None,
-                     carry: Sequence[str] = (), name: str = "run_no") -> DataFrame:
-    """Number runs of consecutive rows per key: 1, 2, ... in order.
-
-    By default a run starts at a key's first row and wherever a column of
-    ``same`` differs from the previous row (null equals null).  ``starts``,
-    a condition over the row and :data:`RUN_PREV` (a struct of the previous
-    row's ``same``, ``order`` and ``carry`` columns, null on the first row),
-    replaces that rule when ``same`` is empty and extends it otherwise.  The
-    number of a row is the count of run starts up to and including it.
-    """
-    carried = list(dict.fromkeys([*same, *order, *carry]))
-    with_prev = _previous(_prepare(df, keys, bucket), order, carried, RUN_PREV)
-    rule = None
-    if same:
-        changed = F.col(RUN_PREV).isNull()
-        for c in same:
-            changed = changed | ~F.col(c).eqNullSafe(F.col(f"{RUN_PREV}.{c}"))
-        rule = changed
-    if starts is not None:
-        extra = F.coalesce(starts, F.lit(False))
-        rule = extra if rule is None else rule | extra
-    if rule is None:
+def _starts_run(same: Sequence[str], starts: Column | None) -> Column:
+    """Whether a row begins a run, given the row before it as :data:`RUN_PREV`."""
+    if not same and starts is None:
         raise ValueError("give same or starts")
-    flagged = with_prev.withColumn("_run_start", rule.cast("long"))
-    # Copies of one report tie on ``order``; the copy that starts a run
-    # must be counted first.
-    w = (Window.partitionBy(_KEY, _BUCKET)
-               .orderBy(*[F.col(c).asc_nulls_first() for c in order], F.col("_run_start").desc())
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = flagged.withColumn("_run_local", F.sum("_run_start").over(w))
-    # Run starts in all earlier buckets of the key.
-    per_bucket = local.groupBy(_KEY, _BUCKET).agg(F.sum("_run_start").alias("_n"))
-    before = (Window.partitionBy(_KEY).orderBy(_BUCKET)
-                    .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = per_bucket.select(_KEY, _BUCKET,
-                                F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_run_offset"))
-    out = (local.join(offsets, [_KEY, _BUCKET])
-                .withColumn(name, F.col("_run_offset") + F.col("_run_local")))
-    return out.drop("_run_start", "_run_local", "_run_offset", RUN_PREV, _KEY, _BUCKET)
+    rule = F.lit(False) if starts is None else F.coalesce(starts, F.lit(False))
+    if same:
+        rule = rule | F.col(RUN_PREV).isNull()
+    for c in same:
+        rule = rule | ~F.col(c).eqNullSafe(F.col(f"{RUN_PREV}.{c}"))
+    return rule
 
 
 def run_summaries(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
@@ -137,46 +100,40 @@ def run_summaries(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
                   name: str = "run_no") -> DataFrame:
     """One row per run of consecutive rows per key, with aggregates.
 
-    Runs start as in :func:`with_run_numbers`.  ``aggregates`` lists
-    (output name, aggregate over rows, how pieces merge: "min", "max",
-    "sum" or "union" for arrays of distinct values).  The rows are shuffled
-    once, by (key, bucket): each bucket's part of a run is aggregated where
-    it lies, the per-bucket run counts become offsets on that small piece
-    table, and pieces of a run that spans buckets are merged.  Returns the
+    By default a run starts at a key's first row and wherever a column of
+    ``same`` differs from the previous row (null equals null).  ``starts``, a
+    condition over the ``same``, ``order`` and ``carry`` columns of the row and
+    of :data:`RUN_PREV` (the previous row as a struct, null on the first row),
+    replaces that rule when ``same`` is empty and extends it otherwise.  Runs
+    are numbered 1, 2, ... in order; rows before the first start have number 0.
+
+    ``aggregates`` lists (output name, aggregate over rows, how pieces merge:
+    "min", "max", "sum" or "union" for arrays of distinct values).  Returns the
     key columns, ``name`` and the aggregates.
     """
-    carried = list(dict.fromkeys([*same, *order, *carry]))
-    with_prev = _previous(_prepare(df, keys, bucket), order, carried, RUN_PREV)
-    rule = None
-    if same:
-        changed = F.col(RUN_PREV).isNull()
-        for c in same:
-            changed = changed | ~F.col(c).eqNullSafe(F.col(f"{RUN_PREV}.{c}"))
-        rule = changed
-    if starts is not None:
-        extra = F.coalesce(starts, F.lit(False))
-        rule = extra if rule is None else rule | extra
-    if rule is None:
-        raise ValueError("give same or starts")
-    flagged = with_prev.withColumn("_run_start", rule.cast("long"))
-    ordered = (Window.partitionBy(_KEY, _BUCKET)
-                     .orderBy(*[F.col(c).asc_nulls_first() for c in order], F.col("_run_start").desc())
-                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    whole = Window.partitionBy(_KEY, _BUCKET)
-    local = (flagged.withColumn("_run_local", F.sum("_run_start").over(ordered))
-                    .withColumn("_bucket_starts", F.sum("_run_start").over(whole)))
-    # Pieces: the data is already partitioned by (key, bucket), so this
-    # aggregate needs no exchange.  They are stored because both the
-    # offsets and the merge read them; rows are shuffled only once.
-    pieces = store(local.groupBy(_KEY, _BUCKET, "_run_local").agg(
-        F.max("_bucket_starts").alias("_bucket_starts"),
+    rule = _starts_run(same, starts)
+    seen = F.struct(*[F.col(c) for c in dict.fromkeys([*same, *order, *carry])])
+    placed = F.struct(*[F.col(c) for c in order], seen.alias("_row"))
+    in_order = [F.col(c).asc_nulls_first() for c in order]
+    in_bucket = Window.partitionBy(_KEY, _BUCKET)
+
+    rows = _prepare(df, keys, bucket).withColumn(RUN_PREV, F.lag(seen).over(in_bucket.orderBy(*in_order)))
+    rows = rows.withColumn("_start", (F.col(RUN_PREV).isNull() | rule).cast("long"))
+    # Copies of one report tie on ``order``; the copy that starts a piece must be counted first.
+    so_far = in_bucket.orderBy(*in_order, F.col("_start").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pieces = store(rows.withColumn("_piece", F.sum("_start").over(so_far)).groupBy(_KEY, _BUCKET, "_piece").agg(
+        F.min(placed).alias("_first_row"), F.max(placed).alias("_last_row"),
         *[expr.alias(out) for out, expr, _ in aggregates]), "run-pieces")
-    before = (Window.partitionBy(_KEY).orderBy(_BUCKET)
-                    .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = (pieces.groupBy(_KEY, _BUCKET).agg(F.max("_bucket_starts").alias("_n"))
-                     .select(_KEY, _BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
-    numbered = (pieces.join(offsets, [_KEY, _BUCKET])
-                      .withColumn(name, F.col("_offset") + F.col("_run_local")))
+
+    # Only a bucket's first piece may belong to an earlier run.
+    by_bucket = Window.partitionBy(_KEY).orderBy(_BUCKET)
+    edges = (pieces.groupBy(_KEY, _BUCKET).agg(F.max("_piece").alias("_pieces"), F.min("_first_row").alias("_first_row"),
+                                               F.max("_last_row").alias("_last_row"))
+                   .select(_KEY, _BUCKET, "_pieces", F.lag("_last_row._row").over(by_bucket).alias(RUN_PREV), "_first_row._row.*")
+                   .withColumn("_joined", (~rule).cast("long")))
+    earlier = F.sum(F.col("_pieces") - F.col("_joined")).over(by_bucket.rowsBetween(Window.unboundedPreceding, -1))
+    offsets = edges.select(_KEY, _BUCKET, (F.coalesce(earlier, F.lit(0)) - F.col("_joined")).alias("_offset"))
+    numbered = pieces.join(offsets, [_KEY, _BUCKET]).withColumn(name, F.col("_offset") + F.col("_piece"))
     merge = {"min": F.min, "max": F.max, "sum": F.sum,
              "union": lambda c: F.array_distinct(F.flatten(F.collect_list(c)))}
     merged = numbered.groupBy(_KEY, name).agg(

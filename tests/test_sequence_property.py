@@ -12,7 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fleetlens.operators.sequence import time_bucket, with_previous, with_run_numbers
+from fleetlens.operators.sequence import RUN_PREV, run_summaries, time_bucket, with_previous
 
 ROW = st.tuples(
     st.sampled_from(["a", "b", None]),
@@ -21,33 +21,62 @@ ROW = st.tuples(
 )
 
 
-def _brute(rows):
-    """Per key in (t nulls first, oid) order: previous value and run number."""
+def _in_order(rows, key):
+    return sorted((r for r in rows if r[0] == key), key=lambda r: (r[1] is not None, r[1] or 0, r[3]))
+
+
+def _runs(rows, starts):
+    """(key, run number) -> ids of its rows, with ``starts(previous row or None, row)``."""
     out = {}
-    keys = {r[0] for r in rows}
-    for key in keys:
-        seq = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1] is not None, r[1] or 0, r[3]))
-        run = 0
-        for i, r in enumerate(seq):
-            if i == 0 or r[2] != seq[i - 1][2]:
-                run += 1
-            out[r[3]] = (None if i == 0 else seq[i - 1][2], i > 0, run)
+    for key in {r[0] for r in rows}:
+        run, prev = 0, None
+        for r in _in_order(rows, key):
+            run += starts(prev, r)
+            out.setdefault((key, run), set()).add(r[3])
+            prev = r
     return out
 
 
+def _summarised(df, bucket, **rule):
+    runs = run_summaries(df, ["k"], ["t", "oid"], bucket, [
+        ("n", F.count(F.lit(1)), "sum"), ("ids", F.collect_set("oid"), "union")], name="run", **rule).collect()
+    assert all(r["n"] == len(r["ids"]) for r in runs)
+    found = {(r["k"], r["run"]): set(r["ids"]) for r in runs}
+    assert len(found) == len(runs)
+    return found
+
+
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=st.lists(ROW, min_size=1, max_size=30), width=st.sampled_from([1, 3, 10, 1000]))
 def test_previous_and_runs_match_brute_force(spark, rows, width):
     data = [(k, t, v, oid) for oid, (k, t, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "k string, t long, v long, oid long")
     bucket = time_bucket("t", width)
-    prev = with_previous(df, ["k"], ["t", "oid"], ["v"], bucket, "p")
-    runs = with_run_numbers(df, ["k"], ["t", "oid"], bucket, same=["v"], name="run")
-    got_prev = {r["oid"]: (r["p"]["v"] if r["p"] is not None else None, r["p"] is not None)
-                for r in prev.select("oid", "p").collect()}
-    got_run = {r["oid"]: r["run"] for r in runs.select("oid", "run").collect()}
-    expected = _brute(data)
-    assert got_prev == {oid: (e[0], e[1]) for oid, e in expected.items()}
-    assert got_run == {oid: e[2] for oid, e in expected.items()}
-    assert prev.count() == len(data) and runs.count() == len(data)
-    assert prev.where(F.col("k").isNull()).count() == sum(1 for r in data if r[0] is None)
+    prev = with_previous(df, ["k"], ["t", "oid"], ["v"], bucket, "p").select("oid", "p").collect()
+    expected = {}
+    for key in {r[0] for r in data}:
+        seq = _in_order(data, key)
+        expected |= {r[3]: (before and (before[2],)) for before, r in zip([None, *seq], seq)}
+    assert len(prev) == len(data)
+    assert {r["oid"]: r["p"] and tuple(r["p"]) for r in prev} == expected
+
+    assert _summarised(df, bucket, same=["v"]) == _runs(data, lambda p, r: p is None or p[2] != r[2])
+    # Only a 1 after something else starts a run, so a key may open with rows that belong to none.
+    ones = (F.col("v") == 1) & (F.col(RUN_PREV).isNull() | ~F.col(f"{RUN_PREV}.v").eqNullSafe(F.lit(1)))
+    assert _summarised(df, bucket, starts=ones, carry=["v"]) == _runs(
+        data, lambda p, r: r[2] == 1 and (p is None or p[2] != 1))
+
+
+def test_runs_read_their_input_once(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(100).selectExpr("'a' k", "id t", "id div 7 v", "id oid").write.parquet(path)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    df = spark.read.parquet(path)
+    found = _summarised(df.mapInArrow(counted, df.schema), time_bucket("t", 10), same=["v"])
+    assert len(found) == 15 and read.value == 100
