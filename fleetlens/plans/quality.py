@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import KNOWN_TYPES
+from fleetlens.operators.barrier import store
 from fleetlens.operators.sequence import with_previous
 from fleetlens.session import fresh_dir
 from fleetlens.sources import tables
@@ -134,13 +135,19 @@ def write_deduplicated(reports: DataFrame, output: str) -> DataFrame:
 def partition_archive_by_day(reports: DataFrame, output: str) -> DataFrame:
     """Write distinct reports partitioned by UTC day of first sighting.
 
-    Dynamic partition overwrite replaces only the days present in this run
-    and keeps the others.  Returns, per day partition of the table: reports,
-    vehicles and the report time range.
+    A run replaces the days that it covers and keeps the others.  A report
+    that the table already holds under a day it does not cover stays there, so
+    running a single day again, whose downloads repeat reports of the day
+    before, leaves every report in the table once.  Returns, per day partition
+    of the table: reports, vehicles and the report time range.
     """
-    deduped = dedupe_repeated_reports(reports).withColumn("day", F.to_date("first_seen"))
-    (deduped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day").parquet(output))
+    deduped = store(dedupe_repeated_reports(reports).withColumn("day", F.to_date("first_seen")), "distinct-reports")
+    deduped.where("false").write.mode("append").partitionBy("day").parquet(output)  # the first run finds no table
+    stored = reports.sparkSession.read.schema(deduped.schema).parquet(output).select("objectid", "day")
+    elsewhere = stored.join(deduped.select("day").distinct(), "day", "left_anti").select("objectid")
+    # The table that is read here is also the one written, so the new rows are stored before.
+    (store(deduped.join(elsewhere, "objectid", "left_anti"), "new-reports")
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(output))
     written = reports.sparkSession.read.schema(deduped.schema).parquet(output)
     return (written.groupBy("day").agg(
         F.count_distinct("objectid").alias("reports"),

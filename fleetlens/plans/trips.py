@@ -202,14 +202,17 @@ def vehicle_sessions(reports: DataFrame, silence_ms: int = 900_000,
 
 def vehicle_utilisation_daily(reports: DataFrame, silence_ms: int = 900_000,
                               bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
-    """Per vehicle and UTC day of a session's start: sessions and time in service."""
+    """Per vehicle and UTC day: sessions and time in service; a session that passes midnight is split there."""
     sessions = vehicle_sessions(reports, silence_ms, bucket_ms)
-    length = F.unix_millis("session_end") - F.unix_millis("session_start")
-    return sessions.groupBy("id", F.to_date("session_start").alias("day")).agg(
+    days = F.sequence(F.to_date("session_start"), F.to_date("session_end"))
+    parts = sessions.select("id", "session_start", "session_end", F.explode(days).alias("day")).select(
+        "id", "day", F.greatest("session_start", F.col("day").cast("timestamp")).alias("_from"),
+        F.least("session_end", F.date_add("day", 1).cast("timestamp")).alias("_to"))
+    return parts.groupBy("id", "day").agg(
         F.count(F.lit(1)).alias("sessions"),
-        (F.sum(length) / 1000.0).alias("service_s"),
-        F.min("session_start").alias("first_seen"),
-        F.max("session_end").alias("last_seen"))
+        (F.sum(F.unix_millis("_to") - F.unix_millis("_from")) / 1000.0).alias("service_s"),
+        F.min("_from").alias("first_seen"),
+        F.max("_to").alias("last_seen"))
 
 
 def inactive_periods(reports: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
@@ -450,10 +453,12 @@ FROM (SELECT *, sum(s) OVER (PARTITION BY id ORDER BY lastupdate, objectid ROWS
 GROUP BY id, session_no"""
 
 VEHICLE_UTILISATION_DAILY_SQL = f"""
-SELECT id, CAST(session_start AS DATE) AS day, count(*) AS sessions,
-       sum(epoch_ms(session_end) - epoch_ms(session_start)) / 1000.0 AS service_s,
-       min(session_start) AS first_seen, max(session_end) AS last_seen
-FROM ({VEHICLE_SESSIONS_SQL}) GROUP BY ALL"""
+SELECT id, CAST(d AS DATE) AS day, count(*) AS sessions,
+       sum(epoch_ms(least(session_end, d + INTERVAL 1 DAY)) - epoch_ms(greatest(session_start, d))) / 1000.0 AS service_s,
+       min(greatest(session_start, d)) AS first_seen, max(least(session_end, d + INTERVAL 1 DAY)) AS last_seen
+FROM (SELECT id, session_start, session_end,
+             unnest(generate_series(CAST(CAST(session_start AS DATE) AS TIMESTAMP), session_end, INTERVAL 1 DAY)) AS d
+      FROM ({VEHICLE_SESSIONS_SQL})) GROUP BY ALL"""
 
 INACTIVE_PERIODS_SQL = f"""
 SELECT id, period_no, {Q.millis('min(lastupdate)')} AS period_start, {Q.millis('max(lastupdate)')} AS period_end,

@@ -61,6 +61,22 @@ def test_partition_rerun_replaces_only_its_days(spark, tables_small):
             assert again[day] == n
 
 
+def test_partition_rerun_of_any_day_keeps_each_report_once(spark):
+    from fleetlens.session import fresh_dir
+    columns = "objectid long, snapshot_id long, fetched_at string, id string, lastupdate long"
+    # Report 1 is seen on both sides of midnight.
+    reports = spark.createDataFrame([(1, 1, "2026-03-02 23:59:50", "7", 10), (1, 2, "2026-03-03 00:00:10", "7", 10),
+                                     (2, 2, "2026-03-03 00:00:10", "8", 20), (3, 3, "2026-03-04 12:00:00", "7", 30)], columns)
+    reports = reports.selectExpr("* except (fetched_at)", "timestamp(fetched_at) fetched_at", "1L vtype", "0D lat", "0D lng",
+                                 "0D bearing", "0L delay", "5L laststopid", "'false' isinactive")
+    out = fresh_dir(spark, "by-day-test")
+    QA.partition_archive_by_day(reports, out)
+    for day in ("2026-03-03", "2026-03-02", "2026-03-04", "2026-03-03"):
+        days = QA.partition_archive_by_day(reports.where(f"date(fetched_at) = '{day}'"), out).collect()
+        assert {str(r["day"]): r["reports"] for r in days} == {"2026-03-02": 1, "2026-03-03": 1, "2026-03-04": 1}
+        assert sorted(r["objectid"] for r in spark.read.parquet(out).collect()) == [1, 2, 3]
+
+
 def test_frequent_stops_within_bounds(spark, table_sets):
     from tests.oracle import duck
     for tables_dir in table_sets:
