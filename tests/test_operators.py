@@ -71,3 +71,13 @@ def test_late_report_splits_a_stored_stint(spark, tables_small):
     history.extend(spark.createDataFrame(rows[:3], tables.REPORT_SCHEMA))
     got = history.extend(spark.createDataFrame(rows[3:], tables.REPORT_SCHEMA))
     assert [r.lineid for r in got.orderBy("stint_no").collect()] == ["A", "B", "A"]
+
+
+def test_text_attributes_keep_the_text_of_numbers(spark):
+    body = ('{"features": [{"attributes": {"id": 1e3, "lineid" : 5.0, "routeid": 7, "course": -0.50, "lat": 5.0, '
+            '"linename": "\\"id\\": 2.0, \\"lineid\\":3.0}"}}]}')
+    docs = spark.createDataFrame([(1, None, "a", body), (2, None, "b", body.replace("5.0,", "05.0,"))],
+                                 "doc_id long, fetched_at timestamp, file_name string, body string")
+    (row,) = feed.flatten_feed_documents(docs).collect()  # the second body is no JSON
+    assert (row["doc_id"], row["id"], row["lineid"], row["routeid"], row["course"], row["lat"]) == (1, "1e3", "5.0", "7", "-0.50", 5.0)
+    assert row["linename"] == '"id": 2.0, "lineid":3.0}'
