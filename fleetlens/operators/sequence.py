@@ -7,10 +7,10 @@ that never decreases along the order, such as ``lastupdate div 300000``) and
 partition by (key, bucket).  The only cross-bucket information is carried by
 small per-(key, bucket) summaries:
 
-* :func:`with_previous` needs the last row of the preceding non-empty
-  bucket.  A summary row holding it is unioned into the following bucket,
-  sorted ahead of the data, and ``lag`` picks it up.  One shuffle of the
-  data; the summary is one row per key and bucket.
+* :func:`with_previous` looks up the row before inside the bucket.  Only a
+  bucket's first row looks further, to the last row of the bucket before it,
+  and these rows (one per key and bucket) are dealt with by key.  The rows are
+  read and shuffled once; the second part of the plan reuses that shuffle.
 * :func:`run_summaries` aggregates runs of consecutive rows (visits,
   stints, sessions).  Each bucket is cut into pieces of runs as if nothing
   came before it, and the pieces are aggregated in place and stored with
@@ -38,7 +38,7 @@ from fleetlens.operators.barrier import store
 _NULL_BUCKET = -(2 ** 62)
 DEFAULT_BUCKET_MS = 300_000
 
-_KEY, _BUCKET, _KIND, _VAL = "_seq_key", "_seq_bucket", "_seq_kind", "_seq_val"
+_KEY, _BUCKET, _LAST = "_seq_key", "_seq_bucket", "_seq_last"
 
 
 def time_bucket(time: str = "lastupdate", width_ms: int = DEFAULT_BUCKET_MS) -> Column:
@@ -58,23 +58,16 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     ``order`` lists columns sorted ascending with nulls first and must make
     the order total up to identical rows.  The first row of a key gets null.
     """
-    data = _prepare(df, keys, bucket)
     value = F.struct(*[F.col(c) for c in cols])
-    ordered = F.struct(*[F.col(c) for c in order], value.alias("v"))
-    # Last row of every (key, bucket); a partial aggregate, so a hot key is
-    # reduced map-side.
-    last = data.groupBy(_KEY, _BUCKET).agg(F.max(ordered).alias("_last"))
-    # Hand it to the next non-empty bucket of the same key.
-    nxt = Window.partitionBy(_KEY).orderBy(_BUCKET)
-    carry = (last.select(_KEY, F.lead(_BUCKET).over(nxt).alias(_BUCKET),
-                         F.col("_last.v").alias(_VAL), F.lit(0).alias(_KIND))
-                 .where(F.col(_BUCKET).isNotNull()))
-    rows = data.withColumn(_VAL, value).withColumn(_KIND, F.lit(1))
-    merged = rows.unionByName(carry, allowMissingColumns=True)
-    w = Window.partitionBy(_KEY, _BUCKET).orderBy(
-        F.col(_KIND), *[F.col(c).asc_nulls_first() for c in order])
-    out = merged.withColumn(name, F.lag(_VAL).over(w)).where(F.col(_KIND) == 1)
-    return out.drop(_VAL, _KIND, _KEY, _BUCKET)
+    in_bucket = Window.partitionBy(_KEY, _BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    whole = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = (_prepare(df, keys, bucket).withColumn(name, F.lag(value).over(in_bucket))
+                                      .withColumn(_LAST, F.last(value).over(whole)))
+    # Both parts need the same columns below their windows, so Spark runs one shuffle for the two.
+    inner = rows.where(F.col(name).isNotNull())
+    before = F.lag(_LAST).over(Window.partitionBy(_KEY).orderBy(_BUCKET))
+    first = rows.where(F.col(name).isNull()).withColumn(name, before)
+    return inner.unionByName(first).drop(_LAST, _KEY, _BUCKET)
 
 
 # Name of the previous row's struct inside :func:`run_summaries`, for

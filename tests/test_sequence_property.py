@@ -80,3 +80,13 @@ def test_runs_read_their_input_once(spark, tmp_path):
     df = spark.read.parquet(path)
     found = _summarised(df.mapInArrow(counted, df.schema), time_bucket("t", 10), same=["v"])
     assert len(found) == 15 and read.value == 100
+
+
+def test_previous_rows_share_one_scan_and_shuffle(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(100).selectExpr("'a' k", "id t", "id * 2 v", "id oid").write.parquet(path)
+    steps = with_previous(spark.read.parquet(path), ["k"], ["t", "oid"], ["v"], time_bucket("t", 10), "p")
+    total = steps.groupBy().agg(F.sum(F.col("v") - F.col("p.v")).alias("total"))
+    assert total.collect()[0]["total"] == 198
+    final = total._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final and final.count("FileScan") == 1
