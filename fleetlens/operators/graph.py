@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.barrier import store
@@ -85,32 +85,28 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, rel_t
     u->v with probability weight / (total weight out of u).  Iterates until
     the remaining error, bounded by the last round's L1 change times
     d / (1 - d), is below ``rel_tol`` of the smallest possible rank
-    (1 - d) / n.  The dangling mass of a round is a sum over all vertices
-    (one per stop), taken with a window over the round's per-vertex table.
-    Returns ``id`` and ``rank``, which sum to 1.
+    (1 - d) / n.  Mass that leaves through vertices without edges is spread
+    like the teleport, so it only scales all ranks alike: the rounds leave it
+    out, and one sum at the end scales the ranks.  Returns ``id`` and
+    ``rank``, which sum to 1.
     """
     ids = vertices.select("id").distinct()
     n = ids.count()
+    if n == 0:
+        return ids.select("id", F.lit(0.0).alias("rank"))
     out = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     links = (edges.join(out, "src")
                   .select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"), F.lit(False).alias("own")))
-    selfs = (ids.join(out.select(F.col("src").alias("id"), F.lit(False).alias("_d")), "id", "left")
-                .select(F.col("id").alias("src"), F.col("id").alias("dst"),
-                        F.coalesce(F.col("_d"), F.lit(True)).cast("double").alias("p"),
-                        F.lit(True).alias("own")))
+    selfs = ids.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("own"))
     aug = store(links.unionByName(selfs), "rank-links")
     start = ids.select("id", F.lit(1.0 / n).alias("rank"), F.lit(0.0).alias("prev"))
-    everyone = Window.partitionBy()
 
     def step(ranks: DataFrame) -> DataFrame:
         joined = aug.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
         per_vertex = joined.groupBy(F.col("dst").alias("id")).agg(
-            F.sum(F.when(~F.col("own"), F.col("rank") * F.col("p"))).alias("_in"),
-            F.max(F.when(F.col("own"), F.col("rank"))).alias("prev"),
-            F.max(F.when(F.col("own"), F.col("rank") * F.col("p"))).alias("_dangling"))
-        lost = F.sum("_dangling").over(everyone)
-        rank = (F.lit((1 - damping) / n)
-                + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + lost / F.lit(n)))
+            F.sum(F.col("rank") * F.col("p")).alias("_in"),
+            F.max(F.when(F.col("own"), F.col("rank"))).alias("prev"))
+        rank = F.lit((1 - damping) / n) + F.lit(damping) * F.col("_in")
         return per_vertex.select("id", rank.alias("rank"), "prev")
 
     bound = rel_tol * (1 - damping) / n * (1 - damping) / damping
@@ -119,7 +115,9 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, rel_t
         delta = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("prev")))).first()[0]
         return delta is not None and delta < bound
 
-    return _iterate(start, step, converged, rounds_per_batch, "pagerank").select("id", "rank")
+    ranks = _iterate(start, step, converged, rounds_per_batch, "pagerank")
+    total = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.select("id", (F.col("rank") / F.lit(total)).alias("rank"))
 
 
 def shortest_paths(vertices: DataFrame, edges: DataFrame, source, rounds_per_batch: int = 5) -> DataFrame:
