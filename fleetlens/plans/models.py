@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -116,6 +116,19 @@ def delay_forecast_model(reports: DataFrame, output: str, test_day: str = FORECA
     return scored.select("objectid", "predicted_delay")
 
 
+def predict_delays(reports: DataFrame, model_dir: str, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Delays of ``reports`` as the model saved by :func:`delay_forecast_model` predicts them.
+
+    ``reports`` should reach back to each vehicle's previous report, whose delay is a feature.
+    """
+    known = reports.sparkSession.read.parquet(f"{model_dir}/line_means")
+    overall = known.where("line_key is null").first()["line_mean"]
+    feats = (delay_features(reports, bucket_ms).join(known.where("line_key is not null"), "line_key", "left")
+             .withColumn("line_mean", F.coalesce("line_mean", F.lit(overall))))
+    return PipelineModel.load(f"{model_dir}/model").transform(feats).select(
+        "objectid", F.col("prediction").alias("predicted_delay"))
+
+
 # --------------------------------------------------------------------------
 # Vehicle type from daily movement
 

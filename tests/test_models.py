@@ -17,6 +17,8 @@ def test_delay_forecast_beats_line_mean(spark, tables_medium):
     metrics = spark.read.json(f"{out}/metrics").first()
     assert metrics["test_reports"] == scored.count() > 0
     assert metrics["test_mae"] < metrics["baseline_mae"]
+    reloaded = {r["objectid"]: r["predicted_delay"] for r in M.predict_delays(vehicle_reports(spark, tables_medium), out).collect()}
+    assert all(abs(reloaded[r["objectid"]] - r["predicted_delay"]) < 1e-6 for r in scored.collect())
 
 
 def test_type_classifier_beats_majority(spark, tables_medium):
