@@ -8,7 +8,7 @@ live in :mod:`fleetlens.streaming.jobs`; they read landing folders instead.
 
 from __future__ import annotations
 
-from fleetlens.plans import delays, fleet, jobs, models, network, quality, reports, stops, trips
+from fleetlens.plans import delays, fleet, jobs, models, network, quality, reports, service, stops, trips
 
 QUERIES = {
     "approx_delay_quantiles_by_type": delays.run_approx_delay_quantiles_by_type,
@@ -53,11 +53,14 @@ QUERIES = {
     "last_to_final_stop_pairs": stops.run_last_to_final_stop_pairs,
     "latest_report_per_vehicle": reports.run_latest_report_per_vehicle,
     "line_assignment_history": trips.run_line_assignment_history,
+    "line_service_by_day": service.run_line_service_by_day,
     "missing_downloads": quality.run_missing_downloads,
     "partition_archive_by_day": quality.run_partition_archive_by_day,
     "peak_delay_per_vehicle": reports.run_peak_delay_per_vehicle,
     "position_hotspot_clusters": models.run_position_hotspot_clusters,
     "quarantine_feed_documents": jobs.run_quarantine_feed_documents,
+    "reconstruct_trips": service.run_reconstruct_trips,
+    "repair_stop_registry": stops.run_repair_stop_registry,
     "report_interval_stats": fleet.run_report_interval_stats,
     "report_sample_by_type": fleet.run_report_sample_by_type,
     "report_step_directions": reports.run_report_step_directions,

@@ -25,6 +25,7 @@ CASES = [
     (S.run_duplicate_stop_names, S.DUPLICATE_STOP_NAMES_SQL),
     (S.run_last_to_final_stop_pairs, S.LAST_TO_FINAL_STOP_PAIRS_SQL),
     (S.run_distance_to_last_stop, S.DISTANCE_TO_LAST_STOP_SQL),
+    (S.run_repair_stop_registry, S.REPAIR_STOP_REGISTRY_SQL),
 ]
 
 
@@ -77,29 +78,11 @@ def test_partition_rerun_of_any_day_keeps_each_report_once(spark):
         assert sorted(r["objectid"] for r in spark.read.parquet(out).collect()) == [1, 2, 3]
 
 
-def test_frequent_stops_within_bounds(spark, table_sets):
+def test_frequent_stops_have_exact_counts(spark, table_sets):
     from tests.oracle import duck
     for tables_dir in table_sets:
         got = {r["stop_id"]: r["count_est"] for r in S.run_approx_frequent_stops(spark, tables_dir).collect()}
         exact = duck(tables_dir).execute(S.FREQUENT_STOP_COUNTS_SQL).fetchall()
         n = exact[0][2]
         counts = {stop: c for stop, c, _ in exact}
-        for stop, c in counts.items():
-            if c >= 0.01 * n:
-                assert stop in got
-        for stop, est in got.items():
-            assert counts[stop] >= 0.009 * n
-            assert counts[stop] - 0.001 * n <= est <= counts[stop]
-
-
-def test_frequent_items_undercount_bound(spark):
-    from fleetlens.operators.sketches import frequent_items
-    # Made-up skewed column: one item of a third of the rows, a long tail, nulls.
-    rows = [(1,)] * 3000 + [(2,)] * 500 + [(None,)] * 200 + [(i,) for i in range(10, 5310)]
-    df = spark.createDataFrame(rows, "v long").repartition(7)
-    got = {r["item"]: r["count_est"] for r in frequent_items(df, "v", 0.01, 0.001).collect()}
-    n = len(rows)
-    assert set(got) >= {1, 2, None}
-    assert 3000 - 0.001 * n <= got[1] <= 3000
-    assert 500 - 0.001 * n <= got[2] <= 500
-    assert 200 - 0.001 * n <= got[None] <= 200
+        assert got == {stop: c for stop, c in counts.items() if c >= 0.01 * n}

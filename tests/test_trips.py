@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fleetlens.plans import reports as R
+from fleetlens.plans import service as SE
 from fleetlens.plans import trips as TR
 from fleetlens.sources.tables import vehicle_reports
 from tests.oracle import assert_same, rows_of
@@ -24,6 +25,8 @@ CASES = [
     (TR.run_stop_dwell_times, TR.STOP_DWELL_TIMES_SQL),
     (TR.run_line_punctuality_by_stop, TR.LINE_PUNCTUALITY_BY_STOP_SQL),
     (TR.run_vehicle_utilisation_daily, TR.VEHICLE_UTILISATION_DAILY_SQL),
+    (SE.run_reconstruct_trips, SE.RECONSTRUCT_TRIPS_SQL),
+    (SE.run_line_service_by_day, SE.LINE_SERVICE_BY_DAY_SQL),
 ]
 
 
@@ -38,7 +41,7 @@ def test_query_matches_sql(spark, table_sets, run, sql):
 WIDTHS = [1, 60_000, 3_600_000, 10 ** 13]
 
 
-@pytest.mark.parametrize("fn", [TR.stop_visits, TR.vehicle_sessions, TR.inactive_periods,
+@pytest.mark.parametrize("fn", [TR.stop_visits, TR.vehicle_sessions, TR.inactive_periods, SE.reconstruct_trips,
                                 R.report_step_directions, R.direction_counts_by_movement],
                          ids=lambda f: f.__name__)
 def test_results_do_not_depend_on_bucket_width(spark, tables_odd, fn):
