@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.functions.columns import active_known, newest_order
+from fleetlens.operators.barrier import store
 from fleetlens.operators.latest import first_per_key
 from fleetlens.operators.versioned import VersionedTable
 from fleetlens.plans import reports as R
@@ -201,6 +202,32 @@ def flatten_to_table(documents: DataFrame, output: str) -> DataFrame:
     return written.where(F.col("outcome") == "reports").select(*feed.FLAT_COLUMNS)
 
 
+def load_downloads(documents: DataFrame, archive: str, output: str) -> DataFrame:
+    """Add the reports of new downloads to the stored ``archive``, each once, and account for them per day.
+
+    The archive has one row per ``objectid``; its rows stay as they are.  Of
+    several new rows of a report the first download's is added.  Flattened
+    rows and rejected downloads are kept under ``output``.  Rows without an
+    ``objectid`` are rejected.  What is added is settled before the archive is
+    touched, and loading the same downloads again adds nothing.
+    """
+    spark = documents.sparkSession
+    incoming = flatten_to_table(documents, output)
+    stored = spark.read.parquet(archive)
+    columns = stored.columns
+    fresh = (incoming.where(F.col("objectid").isNotNull())
+                     .join(stored.select("objectid"), "objectid", "left_anti"))
+    # A download may list a report twice; the hash settles which of its rows counts.
+    added = store(first_per_key(fresh, ["objectid"], [F.col("fetched_at"), F.col("doc_id"), F.xxhash64(*columns)]), "added")
+    day = F.to_date("fetched_at").alias("day")
+    counts = incoming.groupBy(day).agg(F.count("*").alias("incoming"), F.count_if(F.col("objectid").isNull()).alias("rejected"))
+    account = store(counts.join(added.groupBy(day).agg(F.count("*").alias("added")), "day", "left").select(
+        "day", "incoming", F.coalesce("added", F.lit(0)).alias("added"),
+        (F.col("incoming") - F.coalesce("added", F.lit(0)) - F.col("rejected")).alias("repeated"), "rejected"), "load-account")
+    added.select(columns).write.mode("append").parquet(archive)
+    return account
+
+
 def quarantine_to_table(documents: DataFrame, output: str) -> DataFrame:
     """Write rejected downloads verbatim (body included) and list them."""
     classified = feed.classify_documents(documents)
@@ -220,6 +247,15 @@ def run_flatten_feed_documents(spark: SparkSession, tables_dir: str) -> DataFram
     return flatten_to_table(_documents(spark, tables_dir), fresh_dir(spark, "flattened"))
 
 
+def run_load_downloads_into_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the archive's distinct reports, then add those of the saved downloads."""
+    documents = _documents(spark, tables_dir)
+    archive = fresh_dir(spark, "archive")
+    columns = [c for c in feed.FLAT_COLUMNS if c != "doc_id"]
+    R.distinct_reports(tables.vehicle_reports(spark, tables_dir)).select(columns).write.parquet(archive)
+    return load_downloads(documents, archive, fresh_dir(spark, "loaded"))
+
+
 def run_quarantine_feed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every invalid saved download with its reason; bodies kept verbatim in a side table."""
     return quarantine_to_table(_documents(spark, tables_dir), fresh_dir(spark, "quarantine"))

@@ -218,3 +218,32 @@ def test_saved_files_flatten_like_the_table(spark, tables_odd):
     reasons = feed.quarantine_feed_documents(feed.read_feed_files(spark, f"{folder}/*.json"))
     assert sorted(r["reason"] for r in reasons.collect()) == sorted(
         r["reason"] for r in feed.quarantine_feed_documents(tables.feed_documents(spark, tables_odd)).collect())
+
+
+def test_downloads_load_once_in_any_number_of_runs(spark, tables_odd):
+    documents, known = tables.feed_documents(spark, tables_odd), tables.vehicle_reports(spark, tables_odd)
+    held = {r["objectid"] for r in known.select("objectid").distinct().collect()}
+    incoming = feed.flatten_feed_documents(documents).select("fetched_at", "doc_id", "objectid").collect()
+    expected = {}
+    for at, _, objectid in sorted(incoming, key=lambda r: (r["fetched_at"], r["doc_id"])):
+        counts = expected.setdefault(at.date(), [0, 0, 0, 0])
+        counts[0] += 1
+        counts[3 if objectid is None else 2 if objectid in held else 1] += 1
+        held.add(objectid)
+
+    def load(archive, part):
+        rows = jobs.load_downloads(part, archive, fresh_dir(spark, "load-test")).collect()
+        return {r["day"]: [r["incoming"], r["added"], r["repeated"], r["rejected"]] for r in rows}
+
+    middle = documents.selectExpr("timestamp_micros(cast(avg(unix_micros(fetched_at)) as bigint))").first()[0]
+    whole, parted = fresh_dir(spark, "archive-test"), fresh_dir(spark, "archive-test")
+    for archive in (whole, parted):
+        R.distinct_reports(known).select("fetched_at", *tables.ATTRIBUTE_NAMES).write.parquet(archive)
+    assert load(whole, documents) == expected
+    early, late = load(parted, documents.where(documents.fetched_at <= middle)), load(parted, documents.where(documents.fetched_at > middle))
+    none = [0, 0, 0, 0]
+    assert {d: [a + b for a, b in zip(early.get(d, none), late.get(d, none))] for d in early | late} == expected
+    assert all(counts[1] == 0 for counts in load(whole, documents).values())
+    for archive in (whole, parted):
+        ids = [r["objectid"] for r in spark.read.parquet(archive).select("objectid").collect()]
+        assert len(ids) == len(set(ids)) and set(ids) == held - {None}
