@@ -104,35 +104,40 @@ DEDUPE_SCHEMA = T.StructType([
     T.StructField("isinactive", T.StringType()), T.StructField("lastupdate", T.LongType()),
     T.StructField("fetched_at", T.TimestampType()),
 ])
-_DEDUPE_STATE = T.StructType([T.StructField("last_emitted_us", T.LongType())])
+_DEDUPE_STATE = T.StructType([T.StructField("objectids", T.ArrayType(T.LongType())),
+                              T.StructField("last_emitted_us", T.ArrayType(T.LongType()))])
 
 
-def _dedupe_group(window_us: int):
+def _dedupe_bucket(window_us: int):
     def emit(key, batches, state):
-        if state.hasTimedOut:
+        last = dict(zip(*state.get)) if state.exists else {}
+        parts = [] if state.hasTimedOut else list(batches)
+        out = None
+        if parts:
+            rows = pd.concat(parts, ignore_index=True)
+            rows["_us"] = pd.to_datetime(rows["fetched_at"], utc=True).astype("int64") // 1000
+            rows = rows.sort_values(["_us", "snapshot_id"], kind="stable")
+            keep = []
+            for i, objectid, us in zip(rows.index, rows["objectid"].tolist(), rows["_us"].tolist()):
+                report = None if pd.isna(objectid) else int(objectid)
+                if report not in last or us - last[report] > window_us:
+                    keep.append(i)
+                    last[report] = us
+            out = rows.loc[keep, DEDUPE_COLUMNS]
+        open_from = state.getCurrentWatermarkMs() * 1000 - window_us
+        last = {report: us for report, us in last.items() if us >= open_from}
+        if last:
+            state.update((list(last), list(last.values())))
+            state.setTimeoutTimestamp((max(last.values()) + window_us) // 1000 + 1)
+        elif state.exists:
             state.remove()
-            return
-        last = state.get[0] if state.exists else None
-        parts = list(batches)
-        if not parts:
-            return
-        rows = pd.concat(parts, ignore_index=True)
-        rows["_us"] = pd.to_datetime(rows["fetched_at"], utc=True).astype("int64") // 1000
-        rows = rows.sort_values(["_us", "snapshot_id"], kind="stable")
-        keep = []
-        for i, us in zip(rows.index, rows["_us"]):
-            if last is None or us - last > window_us:
-                keep.append(i)
-                last = us
-        state.update((last,))
-        state.setTimeoutTimestamp(last // 1000 + window_us // 1000 + 1)
-        out = rows.loc[keep, DEDUPE_COLUMNS]
-        if len(out):
+        if out is not None and len(out):
             yield out
     return emit
 
 
-def dedupe_reports(stream: DataFrame, window_us: int = 600_000_000, delay: str = "5 minutes") -> DataFrame:
+def dedupe_reports(stream: DataFrame, window_us: int = 600_000_000, delay: str = "5 minutes",
+                   buckets: int = 1024) -> DataFrame:
     """Pass each report on once per ``window_us`` of download time.
 
     All vehicles of a poll share one fetched_at, and its files may arrive in
@@ -140,14 +145,18 @@ def dedupe_reports(stream: DataFrame, window_us: int = 600_000_000, delay: str =
     are taken; choose it longer than the polls' interval.
 
     A row is emitted unless a row with its objectid was emitted at most
-    ``window_us`` earlier (by fetched_at).  State per objectid is the time of
-    its last emitted row and expires once the watermark on fetched_at is
-    past it by as much, so state stays bounded by the reports of the last
-    ``window_us`` and ``delay``.
+    ``window_us`` earlier (by fetched_at).  Reports are dealt to ``buckets``
+    by a hash of their objectid, and each bucket is handled in one call per
+    micro-batch; a busier feed needs more of them.  A bucket's state is the
+    time of each report's last emitted row.  Times that the watermark on
+    fetched_at has passed by ``window_us`` are dropped, so state stays bounded
+    by the reports of the last ``window_us`` and ``delay``.  The number of
+    buckets must stay the same for a checkpoint's lifetime.
     """
-    keyed = stream.withWatermark("fetched_at", delay)
-    return keyed.groupBy("objectid").applyInPandasWithState(
-        _dedupe_group(window_us), DEDUPE_SCHEMA, _DEDUPE_STATE, "append",
+    bucket = F.when(F.col("objectid").isNull(), -1).otherwise(F.pmod(F.xxhash64("objectid"), F.lit(buckets)))
+    keyed = stream.withWatermark("fetched_at", delay).withColumn("_bucket", bucket)
+    return keyed.groupBy("_bucket").applyInPandasWithState(
+        _dedupe_bucket(window_us), DEDUPE_SCHEMA, _DEDUPE_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
 
 
