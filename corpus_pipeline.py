@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.llm.host_quality import keep_good_documents
-from fleetlens.llm.line_templates import without_repeated_lines
+from fleetlens.llm.line_templates import passage_keys, template_keys, without_repeated_lines
 from fleetlens.llm.near_duplicates import keep_one_of_each_group
 from fleetlens.llm.packing import pack_documents
 from fleetlens.llm.quality_model import keep_likely_good
@@ -25,8 +25,8 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that recur across documents."""
-    return without_repeated_lines(docs)
+    """Documents without the lines whose template recurs across documents."""
+    return without_repeated_lines(docs, template_keys)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,6 +34,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return keep_one_of_each_group(docs)
 
 
+def shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without the passages that an earlier one holds too.
+
+    This follows the near-duplicates: a near-duplicate that had lost its shared
+    passages would no longer be similar enough to go as a whole.
+    """
+    return without_repeated_lines(docs, passage_keys)
+
+
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every document's tokens in training sequences."""
     return pack_documents(docs, vocabulary_path("byte_bpe_50k.json"))
@@ -44,6 +53,7 @@ STAGES = [
     ("quality classifier", quality_classifier),
     ("line dedup", line_dedup),
     ("near-duplicates", near_duplicates),
+    ("shared passages", shared_passages),
     ("packing", packing),
 ]
 

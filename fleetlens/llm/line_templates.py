@@ -9,14 +9,16 @@ template keys instead of being compared with the templates met so far, which
 makes the result independent of order and lets Spark count templates with
 partial aggregates.
 
-A template recurs if documents with at least three different texts use it.  Its
-lines stay in the document with the smallest id and go from all others.
+A template recurs if documents with at least three different texts use it.  For a
+passage, a line of more than fifty tokens, two texts that hold it word for word
+are enough.  Recurring lines stay in the document with the smallest id and go
+from all others.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import xxhash
@@ -34,10 +36,17 @@ STRETCHES = 4
 LEAST_TOKENS = 4
 #: Lines from this length on may vary in a whole stretch; shorter ones only in tokens with digits.
 STRETCH_TOKENS = 12
+#: Longer lines are passages, which no two texts hold word for word by chance.
+PASSAGE_TOKENS = 50
+PASSAGE_TEXTS = 2
+
+
+def _key(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) >> 1
 
 
 def template_keys(line: str) -> list[int]:
-    """Keys of the templates that a line can belong to; none for a line of few tokens."""
+    """Keys, from 0 up, of the templates that a line can belong to; none for a line of few tokens."""
     tokens = VARIABLE.sub("<*>", line).split()
     n = len(tokens)
     if n < LEAST_TOKENS:
@@ -48,21 +57,32 @@ def template_keys(line: str) -> list[int]:
     if n >= STRETCH_TOKENS:
         edges = [len(rest) * i // STRETCHES for i in range(STRETCHES + 1)]
         masks += [" ".join([*rest[:a], "<*>", *rest[b:]]) for a, b in zip(edges, edges[1:])]
-    return [xxhash.xxh3_64_intdigest(f"{path}\n{i}\n{mask}") - (1 << 63) for i, mask in enumerate(masks)]
+    return [_key(f"{path}\n{i}\n{mask}") for i, mask in enumerate(masks)]
+
+
+def passage_keys(line: str) -> list[int]:
+    """The negative key of a passage's exact words; none for other lines."""
+    words = line.split()
+    return [~_key(" ".join(words))] if len(words) > PASSAGE_TOKENS else []
+
+
+def line_keys(line: str) -> list[int]:
+    """All keys under which a line can recur."""
+    return template_keys(line) + passage_keys(line)
 
 
 def _row_key(doc_id: Column, text: Column) -> Column:
     return F.xxhash64(doc_id.cast("long"), text.cast("string"))
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """A row for each line that has template keys: the row's and text's keys, doc_id, line number, keys."""
+def _lines(docs: DataFrame, keys_of: Callable[[str], list[int]]) -> DataFrame:
+    """A row for each line that has keys: the row's and text's keys, doc_id, line number, keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             at, number, keys = [], [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
                 for i, line in enumerate((text or "").split("\n")):
-                    if own := template_keys(line):
+                    if own := keys_of(line):
                         at.append(row)
                         number.append(i)
                         keys.append(own)
@@ -77,25 +97,26 @@ def _lines(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "row_key long, text_key long, doc_id long, line int, keys array<long>")
 
 
-def repeated_lines(docs: DataFrame, least_texts: int = 3) -> DataFrame:
+def repeated_lines(docs: DataFrame, least_texts: int = 3, keys_of: Callable[[str], list[int]] = line_keys) -> DataFrame:
     """Line numbers to drop, as ``drop_key`` (of doc_id and text) and ``dropped`` (array, from 0)."""
-    filed = store(_lines(docs), "template-keys").withColumn("key", F.explode("keys")).drop("keys")
+    filed = store(_lines(docs, keys_of), "template-keys").withColumn("key", F.explode("keys")).drop("keys")
+    needed = F.when(F.col("key") < 0, PASSAGE_TEXTS).otherwise(least_texts)
     recurring = (filed.groupBy("key", "text_key").agg(F.min("doc_id").alias("first"))
                       .groupBy("key").agg(F.count("*").alias("texts"), F.min("first").alias("first"))
-                      .where(F.col("texts") >= least_texts).select("key", "first"))
+                      .where(F.col("texts") >= needed).select("key", "first"))
     later = filed.join(recurring, "key").where("doc_id > first")
     return (later.select("row_key", "line").distinct()
                  .groupBy(F.col("row_key").alias("drop_key")).agg(F.collect_list("line").alias("dropped")))
 
 
-def drop_repeated_lines(docs: DataFrame, least_texts: int = 3) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, least_texts: int = 3, keys_of: Callable[[str], list[int]] = line_keys) -> DataFrame:
     """``docs`` as a struct column ``row`` with ``text`` (cleaned) and ``n_dropped``.
 
     Lines that are kept stay as they are, in order.  Null and empty texts have
     no lines to drop; equal rows lose the same lines; an empty table gives no
     rows.  Other columns are carried along inside ``row``.
     """
-    dropped = repeated_lines(docs, least_texts)
+    dropped = repeated_lines(docs, least_texts, keys_of)
     rows = docs.select(F.struct("*").alias("row"), _row_key(docs["doc_id"], docs["text"]).alias("row_key"))
     joined = rows.join(dropped, F.col("row_key") == F.col("drop_key"), "left")
     text = F.col("row")["text"].cast("string")
@@ -104,9 +125,9 @@ def drop_repeated_lines(docs: DataFrame, least_texts: int = 3) -> DataFrame:
                          F.coalesce(F.size("dropped"), F.lit(0)).alias("n_dropped"))
 
 
-def without_repeated_lines(docs: DataFrame) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, keys_of: Callable[[str], list[int]] = line_keys) -> DataFrame:
     """``docs`` with cleaned texts; a document that has no word left after losing lines goes."""
-    cleaned = drop_repeated_lines(docs)
+    cleaned = drop_repeated_lines(docs, keys_of=keys_of)
     emptied = (F.col("n_dropped") > 0) & (F.btrim("text", F.lit(" \t\n\x0b\f\r")) == "")
     changes = {"text": F.col("text")} | ({"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
     columns = [changes.get(c, F.col("row")[c]).alias(c) for c in docs.columns]

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 
+import corpus_pipeline
 from fleetlens.llm import host_quality, line_templates, near_duplicates, quality_model, vector_tree, warc
 from fleetlens.session import fresh_dir
 
@@ -72,6 +73,23 @@ def test_recurring_lines_stay_in_the_first_document(spark):
     assert sorted(r.doc_id for r in left) == [0, 1, 2, 3, 4, 5]
 
 
+def test_a_passage_shared_by_two_texts_stays_in_the_first(spark):
+    passage, sentence = _prose(70, 51), _prose(71, 50)
+    texts = [f"{_prose(i, 90)}\n{passage}\n{sentence}" for i in range(2)]
+    got = {r.row.doc_id: r.text for r in line_templates.drop_repeated_lines(_docs(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: f"{_prose(1, 90)}\n{sentence}"}
+
+
+def test_the_pipeline_drops_near_duplicates_whole_and_shared_passages(spark):
+    passage, other, rest = _prose(72, 60), _prose(73, 60), _prose(74, 90)
+    texts = [f"{passage}\n{rest[:240]}\n{rest[240:]}", f"{passage}\n{rest[:240]}\n{rest[240:]} end",
+             f"{_prose(75, 90)}\n{other}", f"{_prose(76, 90)}\n{other}"]
+    docs = _docs(spark, texts)
+    for stage in (corpus_pipeline.line_dedup, corpus_pipeline.near_duplicates, corpus_pipeline.shared_passages):
+        docs = stage(spark, docs, "")
+    assert {r.doc_id: r.text for r in docs.collect()} == {0: texts[0], 2: texts[2], 3: _prose(76, 90)}
+
+
 def test_near_duplicates_equal_brute_force(spark):
     base = _prose(3, 300).split()
     chain = [" ".join(base[k * 8:k * 8 + 150]) for k in range(12)]
