@@ -11,8 +11,9 @@ partial aggregates.
 
 A template recurs if documents with at least three different texts use it.  For a
 passage, a line of more than fifty tokens, two texts that hold it word for word
-are enough.  Recurring lines stay in the document with the smallest id and go
-from all others.
+are enough.  Lines of fewer than four tokens recur by their exact words, in three
+texts as well; blank lines never do.  Recurring lines stay in the document with
+the smallest id and go from all others.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from fleetlens.sources.tables import table_path
 VARIABLE = re.compile(r"[^\s\d]*\d\S*")
 LEADING = 2
 STRETCHES = 4
-#: Shorter lines are common phrases rather than templates.
+#: Shorter lines recur by their exact words; a masked field would leave too few to tell them apart.
 LEAST_TOKENS = 4
 #: Lines from this length on may vary in a whole stretch; shorter ones only in tokens with digits.
 STRETCH_TOKENS = 12
@@ -46,11 +47,11 @@ def _key(text: str) -> int:
 
 
 def template_keys(line: str) -> list[int]:
-    """Keys, from 0 up, of the templates that a line can belong to; none for a line of few tokens."""
+    """Keys, from 0 up, of the templates that a line can belong to; a line of few tokens has only its exact words."""
     tokens = VARIABLE.sub("<*>", line).split()
     n = len(tokens)
     if n < LEAST_TOKENS:
-        return []
+        return [_key(" ".join(line.split()))] if tokens else []
     path = f"{n} {' '.join(tokens[:LEADING])}"
     rest = tokens[LEADING:]
     masks = [" ".join(rest)]

@@ -73,6 +73,12 @@ def test_recurring_lines_stay_in_the_first_document(spark):
     assert sorted(r.doc_id for r in left) == [0, 1, 2, 3, 4, 5]
 
 
+def test_short_lines_recur_by_their_exact_words(spark):
+    texts = [f"{_prose(i, 20)}\n\nAll rights reserved.\nPage {i}" + "\nThe end" * (i < 2) for i in range(4)]
+    got = {r.row.doc_id: r.text for r in line_templates.drop_repeated_lines(_docs(spark, texts)).collect()}
+    assert got == {0: texts[0]} | {i: texts[i].replace("All rights reserved.\n", "") for i in (1, 2, 3)}
+
+
 def test_a_passage_shared_by_two_texts_stays_in_the_first(spark):
     passage, sentence = _prose(70, 51), _prose(71, 50)
     texts = [f"{_prose(i, 90)}\n{passage}\n{sentence}" for i in range(2)]
