@@ -5,7 +5,7 @@ leaf.  A query walks the tree best bin first: a priority queue holds the
 branches not yet taken, nearest centre on top, so leaves come in the order in
 which they promise neighbours.  How many leaves a query visits is calibrated:
 held-out sample vectors widen their visits until the wanted share of their
-true neighbours is found.
+true neighbours is found.  A query whose leaves hold too few rows goes on.
 """
 
 from __future__ import annotations
@@ -136,13 +136,24 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, reca
             if len(batch):
                 yield batch.assign(leaf=tree.assign(_matrix(batch["embedding"])))
 
+    shape = "vec_id long, embedding array<double>, leaf int"
+    filed = store(first.mapInPandas(file, shape), "filed-vectors")
+    sizes = {r["leaf"]: r["rows"] for r in filed.groupBy("leaf").agg(F.count("*").alias("rows")).collect()}
+
+    def visited(query: np.ndarray) -> list[int]:
+        leaves, rows = [], 0
+        for leaf in tree.walk(query):
+            if len(leaves) >= visits and rows > k:  # one of the rows may be the query's own
+                break
+            leaves.append(leaf)
+            rows += sizes.get(leaf, 0)
+        return leaves
+
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            leaves = [[leaf for leaf, _ in zip(tree.walk(q), range(visits))] for q in _matrix(batch["embedding"])]
+            leaves = [visited(q) for q in _matrix(batch["embedding"])]
             yield batch.assign(leaf=leaves).explode("leaf").astype({"leaf": "int32"})
 
-    shape = "vec_id long, embedding array<double>, leaf int"
-    filed = store(first.mapInPandas(file, shape), "filed-vectors")
     groups = filed.groupBy("leaf").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("groups"))
     dealt = filed.join(F.broadcast(groups), "leaf").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("groups")).cast("int"))
     routed = (asked.mapInPandas(route, shape).join(F.broadcast(groups), "leaf")

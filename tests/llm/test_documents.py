@@ -144,3 +144,11 @@ def test_neighbours_against_brute_force(spark):
         total += 10
         assert np.allclose(own.score, distance[own.vec_id], atol=1e-12) and list(own["rank"]) == list(range(1, 11))
     assert total == 150 and found >= 0.9 * total
+
+
+def test_a_query_in_a_thinly_filled_leaf_gets_all_its_neighbours(spark):
+    points = np.random.default_rng(6).normal(size=(1000, 3)) + 10
+    points[:3] += 1000
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    got = vector_tree.nearest_neighbours(vectors, vectors.where("vec_id = 0"), recall=0.1).collect()
+    assert sorted(r["rank"] for r in got) == list(range(1, 11)) and {1, 2} < {r.vec_id for r in got}
