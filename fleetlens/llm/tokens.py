@@ -5,8 +5,10 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,9 @@ import tiktoken
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Runs of blanks that are cut out first: the split pattern looks ahead after blanks, and its matcher gives up on long runs.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to ``TOKENIZER_DIR``."""
@@ -54,11 +59,31 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
-def encode(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
-    """Token ids of a whole text as little-endian uint32; null counts as empty."""
+def _encode_with_long_blanks(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Ids of a text without special tokens; the last blank of a run belongs to the word after it."""
+    ids, at = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[at:run.start()])
+        ids += encoding._encode_single_piece(text[run.start():end])
+        at = end
+    return ids + encoding.encode_ordinary(text[at:])
+
+
+def encode(encoding: tiktoken.Encoding, text: str | None, special: bool = True) -> np.ndarray:
+    """Token ids of a whole text as little-endian uint32; null counts as empty.
+
+    Strings of special tokens inside the text become those tokens, or stay plain text without ``special``.
+    """
     if not text:
         return np.empty(0, "<u4")
-    return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
+    if LONG_BLANKS.search(text):
+        named = encoding.special_tokens_set if special else ()
+        cut = re.split(f"({'|'.join(map(re.escape, named))})", text) if named else [text]
+        ids = [[encoding.encode_single_token(part)] if i % 2 else _encode_with_long_blanks(encoding, part)
+               for i, part in enumerate(cut)]
+        return np.fromiter(chain.from_iterable(ids), "<u4")
+    return encoding.encode_to_numpy(text, allowed_special="all" if special else set(), disallowed_special=()).astype("<u4", copy=False)
 
 
 def crc32(ids: np.ndarray) -> int:
