@@ -49,11 +49,11 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
-    """Sorted distinct 64-bit shingle hashes of each whole text, A-Z in lower case.
+def shingle_sets(texts: list[str | None], size: int = SHINGLE) -> list[np.ndarray]:
+    """Sorted distinct 64-bit hashes of each whole text's shingles of ``size`` words, A-Z in lower case.
 
-    A text with fewer than five words has one shingle, all its words; one
-    without words, or null, has none.
+    A text with fewer words has one shingle, all its words; one without words,
+    or null, has none.
     """
     data = np.frombuffer(("\n" + "\n".join(t or "" for t in texts) + "\n").encode(), np.uint8)
     blank = (data == 32) | ((data >= 9) & (data <= 13))
@@ -71,7 +71,7 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     out = []
     for a, b in zip(edges[:-1], edges[1:]):
         own = words[a:b]
-        width = min(SHINGLE, len(own))
+        width = min(size, len(own))
         hashed = np.full(max(0, len(own) - width + 1) if width else 0, width, np.uint64)
         for i in range(width):
             hashed = hashed * STEP + own[i:len(own) - width + 1 + i]
