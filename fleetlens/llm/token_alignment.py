@@ -6,8 +6,6 @@ tokens of a group are linked with each other.  A dictionary per tokenizer leads
 from each end offset to the number of tokens up to it; the offsets that both hold,
 in order, are the cuts.
 
-Both tokenizers start afresh at a space that follows a word, so texts are taken
-apart there and every distinct part is aligned once while its task remembers it.
 In how many documents a pair of ids is linked is counted over the whole corpus.
 Each document then looks its pairs up: the frequent ones, a table of bounded size,
 in every task, the others through a join.
@@ -19,20 +17,17 @@ import functools
 import hashlib
 import re
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.sentence_pieces import MARK, ChunkTable
 from fleetlens.llm.tokens import encode, load_encoding, slices, vocabulary_path
 from fleetlens.operators.barrier import store
 from fleetlens.sources.tables import table_path
 
-#: A space after a character that is no blank to either tokenizer.
-FRESH_START = re.compile("(?<=[^\\s\x1c-\x1f\x85])(?= )")
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 #: Pairs that every task may hold to look them up, about 24 MB.
 FREQUENT_PAIRS = 500_000
@@ -40,69 +35,69 @@ FREQUENT_PAIRS = 500_000
 WIDE_GROUP = 4096
 
 
-class Aligned(NamedTuple):
-    """What one part of a text contributes; ``links`` are packed pairs (int64) with repetitions in ``times``."""
-
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    links: bytes
-    times: bytes
-
-
-def cuts(sizes_a: list[int], sizes_b: list[int]) -> tuple[list[int], list[int]]:
-    """For each byte offset at which tokens of both lists end, how many tokens of each lie before it."""
+def cuts(sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte offset at which tokens of both lists end, how many tokens of each lie before it; first 0, 0."""
     ends_a = dict(zip(np.cumsum(sizes_a).tolist(), range(1, len(sizes_a) + 1)))
     ends_b = dict(zip(np.cumsum(sizes_b).tolist(), range(1, len(sizes_b) + 1)))
     shared = sorted(ends_a.keys() & ends_b.keys())
-    return [ends_a[e] for e in shared], [ends_b[e] for e in shared]
+    return np.array([0, *map(ends_a.get, shared)]), np.array([0, *map(ends_b.get, shared)])
+
+
+def linked_pairs(a: np.ndarray, b: np.ndarray, cut_a: np.ndarray, cut_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct linked pairs, an id of ``a`` times 2^32 plus one of ``b``, and how often each is linked."""
+    n_a, n_b = np.diff(cut_a), np.diff(cut_b)
+    narrow = np.flatnonzero(n_a * n_b <= WIDE_GROUP)
+    sizes = (n_a * n_b)[narrow]
+    within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    group = np.repeat(narrow, sizes)
+    links = [a[cut_a[group] + within // n_b[group]] << 32 | b[cut_b[group] + within % n_b[group]]]
+    times = [np.ones(len(within), np.int64)]
+    for i in np.flatnonzero(n_a * n_b > WIDE_GROUP):
+        (x, n_x), (y, n_y) = (np.unique(ids[cut[i]:cut[i + 1]], return_counts=True) for ids, cut in ((a, cut_a), (b, cut_b)))
+        links.append((x[:, None] << 32 | y).ravel())
+        times.append(np.outer(n_x, n_y).ravel())
+    pairs, at = np.unique(np.concatenate(links), return_inverse=True)
+    totals = np.zeros(len(pairs), np.int64)
+    np.add.at(totals, at, np.concatenate(times))
+    return pairs, totals
 
 
 class Aligner:
-    """Aligns texts, remembering the parts it has met."""
+    """Aligns the tokens of a byte-level BPE vocabulary with those of a SentencePiece model."""
 
-    def __init__(self, byte_vocabulary: str, piece_model: str, limit: int = 300_000, longest: int = 100):
+    def __init__(self, byte_vocabulary: str, piece_model: str):
         self.encoding = load_encoding(byte_vocabulary)
-        self.pieces = ChunkTable(piece_model, limit=0)
-        model = self.pieces.model
-        self.piece_bytes = [bytes.fromhex(found[1]) if (found := BYTE_PIECE.fullmatch(piece)) else piece.replace(MARK, " ").encode()
-                            for piece in map(model.id_to_piece, range(model.vocab_size()))]
-        self.limit, self.longest = limit, longest
-        self.known: dict[str, Aligned | None] = {}
-
-    def _align(self, part: str, b: list[int]) -> Aligned | None:
-        """Groups and links of a part of a text, or None if the pieces ``b`` do not spell it."""
-        spelled = [self.piece_bytes[i] for i in b]
-        if b"".join(spelled) != part.encode():
-            return None
-        a = encode(self.encoding, part, special=False).tolist()
-        cut_a, cut_b = cuts([len(self.encoding.decode_single_token_bytes(i)) for i in a], [len(s) for s in spelled])
-        groups, links, times = [], [], []
-        for i, j, k, n in zip([0, *cut_a], cut_a, [0, *cut_b], cut_b):
-            own_a, own_b = a[i:j], b[k:n]
-            groups.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
-            if len(own_a) * len(own_b) <= WIDE_GROUP:
-                links += [x << 32 | y for x in own_a for y in own_b]
-                times += [1] * (len(own_a) * len(own_b))
-            else:
-                (x, n_x), (y, n_y) = (np.unique(np.array(ids, np.int64), return_counts=True) for ids in (own_a, own_b))
-                links += (x[:, None] << 32 | y).ravel().tolist()
-                times += np.outer(n_x, n_y).ravel().tolist()
-        return Aligned(len(a), len(b), len(groups), ";".join(groups), np.array(links, np.int64).tobytes(), np.array(times, np.int64).tobytes())
-
-    def parts(self, text: str) -> list[Aligned] | None:
-        """The aligned parts of a space and the text, or None if the tokenizers do not spell the same bytes."""
-        cut = FRESH_START.split(" " + text)
-        fresh = [part for part in set(cut) if part not in self.known]
-        met = {}
-        for part, (ids, _) in zip(fresh, self.pieces.look_up(fresh)):
-            met[part] = self._align(part, np.frombuffer(ids, "<u4").tolist())
-        found = [met[part] if part in met else self.known[part] for part in cut]
-        if len(self.known) > self.limit:
-            self.known.clear()
-        self.known.update({part: own for part, own in met.items() if len(part) <= self.longest})
-        return None if None in found else found
+        special = {self.encoding.encode_single_token(t) for t in self.encoding.special_tokens_set}
+        self.sizes_a = np.array([0 if i in special else len(self.encoding.decode_single_token_bytes(i))
+                                 for i in range(self.encoding.n_vocab)])
+        self.model = sentencepiece.SentencePieceProcessor(model_file=piece_model)
+        pieces = [self.model.id_to_piece(i) for i in range(self.model.vocab_size())]
+        spelled = [bytes.fromhex(found[1]) if (found := BYTE_PIECE.fullmatch(p)) else p.replace("\u2581", " ").encode() for p in pieces]
+        self.spelled_b = np.array(spelled, object)
+        self.sizes_b = np.array([len(s) for s in spelled])
+        # Each id as text with what can follow it: more of its group, the other tokenizer's part, the next group.
+        self.ids = max(len(self.sizes_a), len(pieces))
+        self.shown = np.array([f"{i}{mark}" for mark in ",|;" for i in range(self.ids)], object)
+
+    def _groups(self, a: np.ndarray, b: np.ndarray, cut_a: np.ndarray, cut_b: np.ndarray) -> str:
+        """Groups as ``a1,a2|b1;a3|b2,b3``."""
+        shown = np.empty(len(a) + len(b), np.int64)
+        shown[np.arange(len(a)) + np.repeat(cut_b[:-1], np.diff(cut_a))] = a
+        shown[np.arange(len(b)) + np.repeat(cut_a[1:], np.diff(cut_b))] = b
+        shown[cut_a[1:] + cut_b[:-1] - 1] += self.ids
+        shown[cut_a[1:] + cut_b[1:] - 1] += 2 * self.ids
+        return "".join(self.shown[shown].tolist())[:-1]
+
+    def align(self, text: str | None) -> tuple[int, int, int, int, str, np.ndarray, np.ndarray]:
+        """n_a, n_b, n_groups, n_links, groups_sha256, pairs and their times for a space and the text."""
+        b = np.array(self.model.encode(text) if text else [], np.int64)
+        if not len(b) or b"".join(self.spelled_b[b].tolist()) != (" " + text).encode():
+            return 0, 0, 0, 0, "", np.empty(0, np.int64), np.empty(0, np.int64)
+        a = encode(self.encoding, " " + text, special=False).astype(np.int64)
+        cut_a, cut_b = cuts(self.sizes_a[a], self.sizes_b[b])
+        pairs, times = linked_pairs(a, b, cut_a, cut_b)
+        groups = hashlib.sha256(self._groups(a, b, cut_a, cut_b).encode()).hexdigest()
+        return len(a), len(b), len(cut_a) - 1, int(times.sum()), groups, pairs, times
 
 
 @functools.lru_cache(maxsize=2)
@@ -110,18 +105,6 @@ def _aligner(byte_vocabulary: str, piece_model: str) -> Aligner:
     return Aligner(byte_vocabulary, piece_model)
 
 
-def _describe(aligner: Aligner, text: str | None) -> tuple[int, int, int, int, str, np.ndarray, np.ndarray]:
-    parts = aligner.parts(text) if text else None
-    if not parts:
-        return 0, 0, 0, 0, "", np.empty(0, np.int64), np.empty(0, np.int64)
-    links = np.frombuffer(b"".join([p.links for p in parts]), np.int64)
-    times = np.frombuffer(b"".join([p.times for p in parts]), np.int64)
-    pairs, at = np.unique(links, return_inverse=True)
-    groups = hashlib.sha256(";".join([p.groups for p in parts]).encode()).hexdigest()
-    totals = np.bincount(at, times).astype(np.int64)
-    return (sum(p.n_a for p in parts), sum(p.n_b for p in parts), sum(p.n_groups for p in parts), int(times.sum()), groups, pairs, totals)
-
-
 def align_documents(docs: DataFrame, byte_vocabulary: str, piece_model: str) -> DataFrame:
     """Per row doc_id, n_a, n_b, n_groups, n_links, groups_sha256, and its distinct ``pairs`` with their ``times``.
 
@@ -133,7 +116,7 @@ def align_documents(docs: DataFrame, byte_vocabulary: str, piece_model: str) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(byte_vocabulary, piece_model)
         for batch in slices(batches):
-            columns = list(zip(*[_describe(aligner, t) for t in batch.column("text").to_pylist()]))
+            columns = list(zip(*[aligner.align(t) for t in batch.column("text").to_pylist()]))
             if columns:
                 types = [pa.int64()] * 4 + [pa.string()] + [pa.list_(pa.int64())] * 2
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *[pa.array(c, t) for c, t in zip(columns, types)]],

@@ -76,10 +76,10 @@ def test_alignment_equals_a_plain_walk(spark, frequent_pairs):
 
 
 def test_wide_groups_count_the_same(monkeypatch):
-    aligner = token_alignment.Aligner(BPE, PIECES)
-    whole = token_alignment._describe(aligner, "漢字 unhappiness 🙂🙂")
-    monkeypatch.setattr(token_alignment, "WIDE_GROUP", 0)
-    again = token_alignment._describe(token_alignment.Aligner(BPE, PIECES), "漢字 unhappiness 🙂🙂")
+    aligner, text = token_alignment.Aligner(BPE, PIECES), "漢字 unhappiness 🙂🙂 " * 3
+    whole = aligner.align(text)
+    monkeypatch.setattr(token_alignment, "WIDE_GROUP", 1)
+    again = aligner.align(text)
     assert whole[:5] == again[:5] and (whole[5] == again[5]).all() and (whole[6] == again[6]).all()
 
 
