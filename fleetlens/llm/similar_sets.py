@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.tokens import slices
@@ -57,7 +57,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, sets_of: Callable[[list], lis
             yield pa.RecordBatch.from_arrays([pa.array(set_ids(sets)), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
                                              ["set_id", "shingles"])
 
-    rows = texts_of(docs).join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+    rows = texts_of(docs).join(store(wanted.select("doc_id").distinct(), "wanted-documents"), "doc_id", "left_semi")
     return store(rows.mapInArrow(run, "set_id long, shingles array<long>").dropDuplicates(["set_id"]), "shingles")
 
 
@@ -118,16 +118,19 @@ def _mixed(placed: DataFrame) -> DataFrame:
     return placed.join(chosen.select("bucket", "size"), "bucket")
 
 
-def _comparison_groups(placed: DataFrame, finer: DataFrame) -> DataFrame:
+def _comparison_groups(placed: DataFrame, described: DataFrame) -> DataFrame:
     """Mixed members with the group in which they are compared: ``unit``, and ``bucket``, ``low``, ``high`` inside it.
 
     A bucket beyond ``BLOCK_ROWS`` is split by the members' finer keys.  What
     is still too large is compared block by block; each pair of blocks is a unit.
     """
     mixed = store(_mixed(placed), "mixed-buckets")
-    split = (mixed.where(F.col("size") > BLOCK_ROWS).join(finer, "set_id").where("finer <> bucket")
-                  .select(F.xxhash64("bucket", "finer").alias("bucket"), "set_id", "label"))
-    rows = mixed.where(F.col("size") <= BLOCK_ROWS).unionByName(_mixed(split))
+    rows, large = mixed.where(F.col("size") <= BLOCK_ROWS), mixed.where(F.col("size") > BLOCK_ROWS)
+    if not large.isEmpty():
+        keys = described.select("set_id", "finer").join(store(large.select("set_id").distinct(), "large-buckets"), "set_id", "left_semi")
+        keys = keys.select("set_id", F.explode("finer").alias("finer")).distinct()
+        split = large.join(keys, "set_id").where("finer <> bucket").select(F.xxhash64("bucket", "finer").alias("bucket"), "set_id", "label")
+        rows = rows.unionByName(_mixed(split))
     blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
     own = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
     rows = rows.select("bucket", "set_id", "label", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"), "size")
@@ -151,9 +154,11 @@ def similar_groups(docs: DataFrame, described: DataFrame, sets_of: Callable[[lis
     words = len(described.select("sketch").first()["sketch"]) if not described.isEmpty() else 0
     sets = store(worded.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "equal-sets")
 
-    members = worded.select(F.explode("keys").alias("bucket"), "set_id")
-    heads = members.groupBy("bucket").agg(F.min("set_id").alias("head"), F.max("set_id").alias("last")).where("head < last")
-    placed = store(members.join(heads.select("bucket", "head"), "bucket").where("set_id > head").distinct(), "buckets")
+    # Keys go through one shuffle; a bucket holds a set once for each of its equal texts.
+    bucket = Window.partitionBy("bucket")
+    members = worded.select(F.explode("keys").alias("bucket"), "set_id").withColumns(
+        {"head": F.min("set_id").over(bucket), "last": F.max("set_id").over(bucket)})
+    placed = store(members.where("head < last and set_id > head").select("bucket", "head", "set_id").distinct(), "buckets")
     pairs = placed.select(F.col("head").alias("src"), F.col("set_id").alias("dst")).distinct()
 
     def chosen(ids: DataFrame) -> DataFrame:
@@ -162,9 +167,9 @@ def similar_groups(docs: DataFrame, described: DataFrame, sets_of: Callable[[lis
     def ends(rows: DataFrame) -> DataFrame:
         return rows.select(F.explode(F.array("src", "dst")).alias("set_id"))
 
-    traits = store(worded.join(chosen(ends(pairs)), ["set_id", "doc_id"], "left_semi")
-                         .select("set_id", "n_shingles", "sketch", "finer").dropDuplicates(["set_id"]), "candidates")
-    figures = traits.drop("finer")
+    candidates = store(chosen(ends(pairs)), "candidates")
+    figures = store(worded.select("doc_id", "set_id", "n_shingles", "sketch").join(candidates, ["set_id", "doc_id"], "left_semi")
+                          .drop("doc_id").dropDuplicates(["set_id"]), "candidate-sketches")
     bits, smaller = _differing_bits("src_sketch", "dst_sketch", words), F.least("src_n_shingles", "dst_n_shingles")
     near = store(_with_both(pairs, figures).where(bits <= limit(smaller)).select("src", "dst"), "near-pairs")
     shared = F.size(F.array_intersect("src_shingles", "dst_shingles"))
@@ -174,7 +179,7 @@ def similar_groups(docs: DataFrame, described: DataFrame, sets_of: Callable[[lis
     labels = connected_components(ends(links).withColumnRenamed("set_id", "id"), links).withColumnRenamed("id", "set_id")
 
     located = placed.join(labels, "set_id", "left").select("bucket", "set_id", F.coalesce("label", "set_id").alias("label"))
-    groups = _comparison_groups(located, traits.select("set_id", F.explode("finer").alias("finer"))).join(figures, "set_id")
+    groups = _comparison_groups(located, worded).join(figures, "set_id")
 
     def with_near_others(rows: pd.DataFrame) -> pd.DataFrame:
         found = np.zeros(len(rows), bool)
