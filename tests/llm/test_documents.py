@@ -73,10 +73,34 @@ def test_recurring_lines_stay_in_the_first_document(spark):
     assert sorted(r.doc_id for r in left) == [0, 1, 2, 3, 4, 5]
 
 
-def test_short_lines_recur_by_their_exact_words(spark):
-    texts = [f"{_prose(i, 20)}\n\nAll rights reserved.\nPage {i}" + "\nThe end" * (i < 2) for i in range(4)]
+def test_short_lines_recur_only_in_many_texts(spark):
+    texts = [f"{_prose(i, 20)}\nAll rights reserved." + "\nThe end" * (i < 19) for i in range(20)]
     got = {r.row.doc_id: r.text for r in line_templates.drop_repeated_lines(_docs(spark, texts)).collect()}
-    assert got == {0: texts[0]} | {i: texts[i].replace("All rights reserved.\n", "") for i in (1, 2, 3)}
+    assert got == {0: texts[0]} | {i: texts[i].replace("\nAll rights reserved.", "") for i in range(1, 20)}
+
+
+def test_different_figures_and_lines_without_letters_stay(spark):
+    rows = ["12 34 56 78", "9 1,5 7.25 2020", "7 7 7 7", "Revenue 2021 12.5 million", "Revenue 1999 803 million", "Revenue 3 4 million"]
+    texts = [f"{_prose(i, 20)}\n{rows[i % 3]}\n---- ---- ---- ----\n}}\n{rows[3 + i % 3]}\n1 2 3 4 5" for i in range(3)]
+    got = {r.row.doc_id: r.text for r in line_templates.drop_repeated_lines(_docs(spark, texts)).collect()}
+    assert got == dict(enumerate(texts))
+
+
+def test_exact_recurrence_equals_brute_force(spark):
+    rng = np.random.default_rng(8)
+    pool = [_prose(200 + i, n) for i, n in enumerate([4, 5, 6, 7, 8, 60, 70, 80] * 3)]
+    texts = ["\n".join(rng.choice(pool, rng.integers(1, 7))) for _ in range(30)]
+    expected = []
+    for i, text in enumerate(texts):
+        kept = []
+        for line in text.split("\n"):
+            holders = [j for j, other in enumerate(texts) if line in other.split("\n")]
+            recurs = len({texts[j] for j in holders}) >= (2 if len(line.split()) > 50 else 3)
+            kept += [line] * (not recurs or i == holders[0])
+        expected.append("\n".join(kept))
+    got = {r.row.doc_id: r.text for r in line_templates.drop_repeated_lines(_docs(spark, texts)).collect()}
+    assert got == dict(enumerate(expected))
+    assert line_templates.drop_repeated_lines(_docs(spark, texts).limit(0)).count() == 0
 
 
 def test_a_passage_shared_by_two_texts_stays_in_the_first(spark):
@@ -91,11 +115,18 @@ def test_the_pipeline_drops_near_duplicates_whole_and_shared_passages(spark):
     texts = [f"{passage}\n{rest[:240]}\n{rest[240:]}", f"{passage}\n{rest[:240]}\n{rest[240:]} end",
              f"{_prose(75, 90)}\n{other}", f"{_prose(76, 90)}\n{other}"]
     docs = _docs(spark, texts)
-    for stage in (corpus_pipeline.line_dedup, corpus_pipeline.near_duplicates, corpus_pipeline.shared_passages):
+    for stage in (corpus_pipeline.line_dedup, corpus_pipeline.near_duplicates):
         docs = stage(spark, docs, "")
     assert {r.doc_id: r.text for r in docs.collect()} == {0: texts[0], 2: texts[2], 3: _prose(76, 90)}
 
 
+def test_copies_keep_their_lines_for_the_pipeline(spark):
+    lines = [_prose(80 + i, 12) for i in range(8)]
+    texts = ["\n".join([*lines[:i], _prose(90 + i, 12), *lines[i + 1:]]) for i in range(4)] + [f"{lines[7]}\n{_prose(99, 40)}"]
+    docs = corpus_pipeline.line_dedup(spark, _docs(spark, texts), "")
+    assert {r.doc_id: r.text for r in docs.collect()} == dict(enumerate(texts[:4])) | {4: _prose(99, 40)}
+
+
 def test_near_duplicates_equal_brute_force(spark):
     base = _prose(3, 300).split()
     chain = [" ".join(base[k * 8:k * 8 + 150]) for k in range(12)]
