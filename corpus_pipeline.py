@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.llm.host_quality import keep_good_documents
-from fleetlens.llm.line_templates import passage_keys, template_keys, without_repeated_lines
+from fleetlens.llm.line_templates import PASSAGE, SHORT, TEMPLATE, without_repeated_lines
 from fleetlens.llm.near_duplicates import keep_one_of_each_group
 from fleetlens.llm.packing import pack_documents
 from fleetlens.llm.quality_model import keep_likely_good
@@ -25,22 +25,17 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines whose template recurs across documents."""
-    return without_repeated_lines(docs, template_keys)
+    """Documents without the lines that recur across documents; copies stay whole for the next stage."""
+    return without_repeated_lines(docs, (TEMPLATE, SHORT), leave_copies=True)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return keep_one_of_each_group(docs)
+    """One document of each group of near-duplicates, without the passages that an earlier document holds too.
 
-
-def shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that an earlier one holds too.
-
-    This follows the near-duplicates: a near-duplicate that had lost its shared
-    passages would no longer be similar enough to go as a whole.
+    A near-duplicate that had lost its shared passages before would no longer
+    be similar enough to go as a whole.
     """
-    return without_repeated_lines(docs, passage_keys)
+    return without_repeated_lines(store(keep_one_of_each_group(docs), "single-documents"), (PASSAGE,))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +48,6 @@ STAGES = [
     ("quality classifier", quality_classifier),
     ("line dedup", line_dedup),
     ("near-duplicates", near_duplicates),
-    ("shared passages", shared_passages),
     ("packing", packing),
 ]
 
