@@ -1,43 +1,45 @@
 """Quality rules for documents and for the hosts they come from.
 
 Every document is measured against fixed rules.  Failures are then counted per
-host (the ``source`` column), and each host's failure rate is shrunk towards
-the rate of all hosts with a beta prior fitted to them, so that a host with a
-handful of documents is neither condemned for one bad page nor trusted for one
-good one.  Hosts whose documents rarely fail are trusted, and a failed finer
-rule is forgiven there; elsewhere documents must pass the finer rules as well.
-Clean documents stay, whatever their host.
+host (the ``source`` column), and each host's failure rate is shrunk towards the
+rate of all hosts with a beta prior.  The prior's weight follows from how much more
+the hosts' rates differ than chance alone would make them, so that a host with a
+handful of documents is neither condemned for one bad page nor trusted for one good one.
+
+The limits of the finer rules are widened on hosts that fail less often than all
+hosts together, and narrowed on the others.  Documents far from the limits stay or go
+whatever their host.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.sides import stored_keys
 from fleetlens.operators.barrier import evaluate_once, store
 from fleetlens.sources.tables import table_path
 
 BLANKS = " \t\n\x0b\f\r"
-#: A host is trusted when its shrunk failure rate is below this.
-TRUSTED_RATE = 0.05
+#: Limits of the finer rules are widened or narrowed by this factor at most.
+MOST_LENIENT = 2.0
 
 
-def text_figures(docs: DataFrame) -> DataFrame:
+def text_figures(docs: DataFrame, carry: bool = False) -> DataFrame:
     """The rule figures of every row's whole text, with ``doc_id`` and ``host``.
 
     n_words, word_chars, n_symbols, n_dup_lines (lines equal to an earlier
-    one) and n_repeat_words (words in three-word windows that occur at least
-    twice).  Null counts as an empty text.  ``row_key`` identifies the text and
-    host that the figures belong to.
+    one), n_repeat_words (words in three-word windows that occur at least
+    twice), base_failed, and ``excess``: the largest of the finer rules' figures
+    as a share of its limit.  Null counts as an empty text.  With ``carry``, the
+    struct ``row`` holds all columns of the row.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     host = F.coalesce(F.col("source").cast("string"), F.lit(""))
     bare = F.btrim(text, F.lit(BLANKS))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), host.alias("host"), text.alias("text"))
-    rows = evaluate_once(rows, row_key=row_key(F.col("text"), F.col("host")),
-                         n_symbols=F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long"),
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), host.alias("host"), text.alias("text"),
+                       *([F.struct("*").alias("row")] if carry else []))
+    rows = evaluate_once(rows, n_symbols=F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long"),
                          lines=lines, words=F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, "[ \t-\r]+")))
     rows = evaluate_once(rows.drop("text"), n_words=F.size("words").cast("long"),
                          word_chars=F.length(F.array_join("words", "")).cast("long"),
@@ -56,36 +58,33 @@ def text_figures(docs: DataFrame) -> DataFrame:
     # Each window adds the words that the next one does not cover.
     covered = F.aggregate(F.transform("at", lambda i, k: F.least(F.coalesce(F.get("at", k + 1) - i, F.lit(3)), F.lit(3))),
                           F.lit(0), lambda total, n: total + n)
-    return rows.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("at")
+    rows = rows.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("at")
+    words, repeated, chars = F.col("n_words"), F.col("n_repeat_words"), F.col("word_chars")
+    excess = F.greatest(10 * F.col("n_symbols") / words, repeated / (0.3 * words), F.col("n_dup_lines") / 5, 2 * words / chars,
+                        chars / (15 * words))
+    return rows.withColumns({"base_failed": (words < 50) | (100 * repeated > 50 * words),
+                             "excess": F.when(words > 0, excess).otherwise(0.0)})
 
 
-def row_key(text: Column, host: Column) -> Column:
-    """64-bit key of a text and its host; equal rows share it and get the same verdict."""
-    return F.xxhash64(F.coalesce(text.cast("string"), F.lit("")), F.coalesce(host.cast("string"), F.lit("")))
+def host_limits(figures: DataFrame) -> DataFrame:
+    """Per host its shrunk failure rate, ``host_rate``, and ``leniency``, the factor for the finer rules' limits.
 
-
-def judge(figures: DataFrame) -> DataFrame:
-    """Add base_failed, finer_failed, host_rate and ``kept`` to stored figures.
-
-    The prior's mean and weight come from the spread of the hosts' own rates
-    (method of moments); two numbers reach the driver.
+    The prior is fitted by the method of moments; five sums reach the driver.
     """
-    words, repeated = F.col("n_words"), F.col("n_repeat_words")
-    base = (words < 50) | (100 * repeated > 50 * words)
-    finer = ((10 * F.col("n_symbols") > words) | (100 * repeated > 30 * words) | (F.col("n_dup_lines") > 5)
-             | (F.col("word_chars") < 2 * words) | (F.col("word_chars") > 15 * words))
-    ruled = figures.withColumns({"base_failed": base, "finer_failed": finer})
-
-    failed = F.count_if(F.col("base_failed") | F.col("finer_failed"))
-    hosts = ruled.groupBy("host").agg(F.count("*").alias("_n"), failed.alias("_failed"))
-    rate = F.col("_failed") / F.col("_n")
-    spread = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("var")).first()
-    mean, var = spread["mean"] or 0.0, spread["var"] or 0.0
-    weight = min(max(mean * (1 - mean) / var - 1, 1.0), 1e6) if var else 1e6
-    shrunk = (F.col("_failed") + F.lit(mean * weight)) / (F.col("_n") + F.lit(weight))
-    verdicts = hosts.select("host", shrunk.alias("host_rate"))
-    strict = F.col("host_rate") >= TRUSTED_RATE
-    return ruled.join(verdicts, "host").withColumn("kept", ~F.col("base_failed") & ~(strict & F.col("finer_failed")))
+    failed = F.count_if(F.col("base_failed") | (F.col("excess") > 1))
+    hosts = figures.groupBy("host").agg(F.count("*").alias("_n"), failed.alias("_failed"))
+    n, f = F.col("_n").cast("double"), F.col("_failed").cast("double")
+    k, rows, fails, squares, spread = hosts.agg(F.count("*"), F.sum(n), F.sum(f), F.sum(n * n), F.sum(f * f / n)).first()
+    mean = fails / rows if rows else 0.0
+    weight = 1e6
+    if 0 < mean < 1 and k > 1:
+        # Squared deviations beyond those of equal hosts, as a share of what hosts that always or never fail would add.
+        share = ((spread - fails * mean) / (mean * (1 - mean)) - (k - 1)) / (rows - squares / rows - (k - 1) or 1.0)
+        weight = min(1 / share - 1, 1e6) if 0 < share < 1 else 1e6 if share <= 0 else 0.0
+    rate = (f + F.lit(mean * weight)) / (n + F.lit(weight))
+    leniency = F.when(rate > 0, F.least(F.greatest(F.lit(mean) / rate, F.lit(1 / MOST_LENIENT)), F.lit(MOST_LENIENT))).otherwise(
+        MOST_LENIENT if mean else 1.0)
+    return hosts.select("host", rate.alias("host_rate"), leniency.alias("leniency"))
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
@@ -95,17 +94,26 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     its own; repeated rows are judged each; an empty table gives no rows; other
     columns are ignored.
     """
-    return judge(store(text_figures(docs), "text-figures"))
+    figures = store(text_figures(docs), "text-figures")
+    return figures.join(host_limits(figures), "host").withColumn("kept", ~F.col("base_failed") & (F.col("excess") <= F.col("leniency")))
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that the rules keep."""
-    rejected = stored_keys(judge_documents(docs).where("not kept").select("row_key").distinct(), "rejected")
-    return docs.join(rejected, row_key(docs["text"], docs["source"]) == rejected["row_key"], "left_anti")
+    """The rows of ``docs``, with all their columns, that the rules keep.
+
+    Only documents near the limits, for which the host decides, are joined with
+    their host; the others do not leave their task.
+    """
+    figures = store(text_figures(docs, carry=True), "judged-documents")
+    passed = figures.where(~F.col("base_failed"))
+    clear = passed.where(F.col("excess") <= 1 / MOST_LENIENT)
+    open_cases = passed.where((F.col("excess") > 1 / MOST_LENIENT) & (F.col("excess") <= MOST_LENIENT))
+    lenient = open_cases.join(host_limits(figures), "host").where("excess <= leniency")
+    return clear.select("row.*").unionByName(lenient.select("row.*"))
 
 
 def document_quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule figures and verdict for every document."""
     verdicts = judge_documents(spark.read.parquet(table_path(tables_dir, "documents")))
     return verdicts.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                           "base_failed", "kept", "host", "host_rate")
+                           "base_failed", "kept", "host", "host_rate", "leniency")

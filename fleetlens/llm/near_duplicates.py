@@ -1,42 +1,33 @@
 """Near-duplicate documents by banded MinHash with odd sketches.
 
-A document is the set of its five-word shingles.  Documents with equal sets are
-merged first.  MinHash bands then gather candidates: each bucket pairs its
-members with its first one only.  Members that still belong to different
-components afterwards are compared with each other inside their bucket, which
-returns no more links than it takes to join components.  So no bucket emits all
-its pairs, and none loses a connection.  Odd sketches sort out pairs:
-the MinHash samples are folded into a parity bitmap, and the population count of
-two bitmaps' XOR estimates high similarities closely.  What passes is confirmed
-on the full shingle sets.
+A document is the set of its five-word shingles.  MinHash bands gather candidates.
+Odd sketches sort them out: the MinHash samples are folded into a parity bitmap, and
+the population count of two bitmaps' XOR estimates high similarities closely.  What
+passes is confirmed on the full shingle sets (``similar_sets``).  Half of the samples make
+the bands; the other half makes further bands, which split buckets that grow large.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.sides import stored_keys
+from fleetlens.llm.similar_sets import set_ids, similar_groups, texts_of, word_lists
 from fleetlens.llm.tokens import slices
 from fleetlens.operators.barrier import store
-from fleetlens.operators.graph import connected_components
 from fleetlens.sources.tables import table_path
 
 SHINGLE = 5
 BANDS, ROWS = 24, 4
-SAMPLES = 192
+SAMPLES = 2 * BANDS * ROWS
 SKETCH_BITS = 512
 #: Pairs whose sketches put them below this are not looked at further: five deviations under the limit.
 LEAST_ESTIMATE = 0.55
-#: Members of a bucket that are compared in one group.
-BLOCK_ROWS = 4096
 
 _random = np.random.default_rng(20)
 FACTORS = _random.integers(1, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -80,14 +71,14 @@ def shingle_sets(texts: list[str | None], size: int = SHINGLE) -> list[np.ndarra
 
 
 def fingerprints(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Band keys and odd sketch (as 64-bit words) of each non-empty set."""
+    """Band keys, first those for candidates, and odd sketch (as 64-bit words) of each non-empty set."""
     joined = np.concatenate(sets)
     edges = np.concatenate([[0], np.cumsum([len(s) for s in sets])[:-1]])
     samples = np.empty((len(sets), SAMPLES), np.uint64)
     for i in range(SAMPLES):
         samples[:, i] = np.minimum.reduceat((joined * FACTORS[i] + TERMS[i]) >> np.uint64(32), edges)
-    banded = samples[:, :BANDS * ROWS].reshape(len(sets), BANDS, ROWS)
-    keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (len(sets), BANDS)).copy()
+    banded = samples.reshape(len(sets), 2 * BANDS, ROWS)
+    keys = np.broadcast_to(np.arange(1, 2 * BANDS + 1, dtype=np.uint64), (len(sets), 2 * BANDS)).copy()
     for i in range(ROWS):
         keys = _mix(keys * STEP + banded[:, :, i])
     places = _mix(samples * np.uint64(SAMPLES) + np.arange(SAMPLES, dtype=np.uint64)) % np.uint64(SKETCH_BITS)
@@ -101,90 +92,17 @@ def most_odd_bits(similarity: float) -> int:
     return round(SKETCH_BITS / 2 * (1 - math.exp(-4 * SAMPLES * (1 - similarity) / SKETCH_BITS)))
 
 
-def _lists(rows: np.ndarray) -> pa.Array:
-    offsets = np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32) if rows.size else np.zeros(1, np.int32)
-    return pa.ListArray.from_arrays(offsets, rows.ravel())
-
-
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "n_shingles", "set_key", "bands", "sketch"]
     for batch in slices(batches, max_bytes=1 << 20):
         sets = shingle_sets(batch.column("text").to_pylist())
-        keys, sketches = np.zeros((len(sets), BANDS), np.int64), np.zeros((len(sets), SKETCH_BITS // 64), np.int64)
+        keys, sketches = np.zeros((len(sets), 2 * BANDS), np.int64), np.zeros((len(sets), SKETCH_BITS // 64), np.int64)
         full = [i for i, s in enumerate(sets) if len(s)]
         if full:
             keys[full], sketches[full] = fingerprints([sets[i] for i in full])
-        # Two sums over the whole set identify it.
-        own = [int(s.sum()).to_bytes(8, "little") + int(_mix(s ^ STEP).sum()).to_bytes(8, "little") for s in sets]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                                          pa.array(own, pa.binary()), _lists(keys), _lists(sketches)], names)
-
-
-def _collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        sets = [s.view(np.int64) for s in shingle_sets(batch.column("text").to_pylist())]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
-
-
-def _differing_bits(a: str, b: str) -> Column:
-    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
-
-
-def _confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (src, dst) that are similar enough, first by sketch, then on the full sets."""
-    def with_both(rows: DataFrame, table: DataFrame, column: str) -> DataFrame:
-        for end in ("src", "dst"):
-            rows = rows.join(table.select(F.col("doc_id").alias(end), F.col(column).alias(f"{end}_{column}")), end)
-        return rows
-
-    near = with_both(pairs, sketches, "sketch").where(_differing_bits("src_sketch", "dst_sketch") <= most_odd_bits(LEAST_ESTIMATE))
-    shared = F.size(F.array_intersect("src_shingles", "dst_shingles"))
-    union = F.size("src_shingles") + F.size("dst_shingles") - shared
-    return with_both(near.select("src", "dst"), sets, "shingles").where(100 * shared >= percent * union).select("src", "dst")
-
-
-def _near_others(rows: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
-    """For each row of a bucket the rows of other components with near sketches; every pair comes once."""
-    labels, most = rows["label"].to_numpy(), most_odd_bits(LEAST_ESTIMATE)
-    bits = np.stack(rows["sketch"].to_numpy()).view(np.uint64)
-    values, sizes = np.unique(labels, return_counts=True)
-    done = np.zeros(len(rows), bool)
-    for label in values[np.argsort(sizes, kind="stable")][:-1]:  # small components against all the rest
-        done |= labels == label
-        rest = np.flatnonzero(~done)
-        for i in np.flatnonzero(labels == label):
-            near = rest[np.bitwise_count(bits[rest] ^ bits[i]).sum(axis=1) <= most]
-            if len(near):
-                yield i, near
-
-
-def _with_near_others(rows: pd.DataFrame) -> pd.DataFrame:
-    """The rows of a bucket that have a near sketch in another component."""
-    chosen = np.zeros(len(rows), bool)
-    for i, near in _near_others(rows):
-        chosen[i] = chosen[near] = True
-    return rows[chosen]
-
-
-def _joining_links(percent: int, rows: pd.DataFrame) -> pd.DataFrame:
-    """Links between components of a bucket, confirmed on full sets; none within what is joined already."""
-    ids, joined = rows["doc_id"].to_numpy(), rows["label"].to_numpy().copy()
-    sizes = rows["shingles"].str.len().to_numpy()
-    edges = np.concatenate([[0], np.cumsum(sizes)])
-    numbers = np.unique(np.concatenate(rows["shingles"].to_numpy()), return_inverse=True)[1]
-    own, links = np.zeros(len(numbers) + 1, bool), []
-    for i, near in _near_others(rows):
-        near = near[joined[near] != joined[i]]
-        if not len(near):
-            continue
-        own[numbers[edges[i]:edges[i + 1]]] = True
-        shared = np.array([np.count_nonzero(own[numbers[edges[j]:edges[j + 1]]]) for j in near])
-        own[numbers[edges[i]:edges[i + 1]]] = False
-        for j in near[100 * shared >= percent * (sizes[i] + sizes[near] - shared)]:
-            if joined[j] != joined[i]:
-                joined[joined == joined[j]] = joined[i]
-                links.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
-    return pd.DataFrame(links, columns=["src", "dst"], dtype="int64")
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(set_ids(sets)),
+             word_lists(keys[:, :BANDS].copy()), word_lists(keys[:, BANDS:].copy()), word_lists(sketches)],
+            ["doc_id", "n_shingles", "set_id", "keys", "finer", "sketch"])
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -193,59 +111,19 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     Returns per row doc_id, n_shingles, component_id (smallest doc_id of the
     group) and kept (true for that document alone).  Null texts and texts
     without words have no shingles and are linked with nothing; rows that
-    repeat a doc_id are one document with several texts; other columns are
-    ignored.
+    repeat a doc_id with another text are texts of their own; an empty table
+    gives no rows; other columns are ignored.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    described = store(rows.mapInArrow(
-        _describe, "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>"), "sketches")
-    worded = described.where("n_shingles > 0")
-    equal = worded.groupBy("n_shingles", "set_key").agg(F.min("doc_id").alias("first"))
-    first = store(worded.join(equal, ["n_shingles", "set_key"])
-                        .select("doc_id", "first", F.when(F.col("doc_id") == F.col("first"), F.struct("bands", "sketch")).alias("own")),
-                  "equal-sets")
-    single = first.where("own is not null").select("doc_id", "own.*").dropDuplicates(["doc_id"])
-
-    members = single.select("doc_id", F.explode("bands").alias("bucket"))
-    heads = members.groupBy("bucket").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1")
-    placed = store(members.join(heads.select("bucket", "head"), "bucket"), "buckets")
-    involved = stored_keys(placed.select("doc_id").distinct(), "candidates")
-    sets = store(rows.join(involved, "doc_id", "left_semi").mapInArrow(_collect_sets, "doc_id long, shingles array<long>")
-                     .dropDuplicates(["doc_id"]), "shingles")
-
-    pairs = placed.where("doc_id > head").select(F.col("head").alias("src"), F.col("doc_id").alias("dst")).distinct()
-    links = store(_confirmed(pairs, single, sets, percent), "links")
-    labels = connected_components(involved.select(F.col("doc_id").alias("id")), links)
-
-    located = placed.where("doc_id > head").join(labels.withColumnRenamed("id", "doc_id"), "doc_id")
-    blocks = F.ceil(F.count("*") / BLOCK_ROWS).cast("int")
-    mixed = (located.groupBy("bucket").agg(F.min("label").alias("a"), F.max("label").alias("b"), blocks.alias("blocks"))
-                    .where("a < b").select("bucket", "blocks"))
-    # A bucket of several blocks is compared block by block; each pair of blocks is a group of its own.
-    own, other = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    blocked = (located.join(mixed, "bucket").select("bucket", "doc_id", "label", own.alias("own"), other.alias("other"))
-                      .select("bucket", "doc_id", "label", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
-    key, shape = ["bucket", "low", "high"], "bucket long, low int, high int, doc_id long, label long, sketch array<long>"
-    near = (blocked.join(single.select("doc_id", "sketch"), "doc_id").select(*key, "doc_id", "label", "sketch")
-                   .groupBy(*key).applyInPandas(_with_near_others, shape))
-    more = store(near.join(sets, "doc_id").groupBy(*key)
-                     .applyInPandas(partial(_joining_links, percent), "src long, dst long").distinct(), "more-links")
-    if not more.isEmpty():
-        merged = labels.select(F.col("id").alias("src"), F.col("label").alias("dst")).where("src <> dst").unionByName(more)
-        labels = connected_components(labels.select("id"), merged)
-
-    # Rows that repeat a doc_id with other texts tie their groups together by way of that id.
-    groups = first.select("doc_id", "first").join(labels.withColumnRenamed("id", "first"), "first", "left")
-    groups = groups.groupBy("doc_id").agg(F.min(F.coalesce("label", "first")).alias("component_id"))
-    return (described.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
-                     .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-                     .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+    shape = "doc_id long, n_shingles long, set_id long, keys array<long>, finer array<long>, sketch array<long>"
+    described = store(texts_of(docs).mapInArrow(_describe, shape), "sketches")
+    groups = similar_groups(docs, described, shingle_sets, lambda smaller: smaller * 0 + most_odd_bits(LEAST_ESTIMATE), percent)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
 def keep_one_of_each_group(docs: DataFrame, percent: int = 75) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose document stands for its group."""
     dropped = near_duplicate_groups(docs, percent).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    dropped = stored_keys(dropped, "dropped-copies")
+    dropped = store(dropped, "dropped-copies")
     return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
 
 

@@ -103,11 +103,12 @@ def train(samples: list[tuple[np.ndarray, np.ndarray, int]], dim: int = 8, epoch
 
 
 def score(texts: list[str | None], weights: np.ndarray, bias: float) -> np.ndarray:
-    """Probability of class 1 for each text."""
+    """Probability of class 1 for each text; a text without words says nothing either way and gets one half."""
     buckets, owner = features(texts)
     total = np.bincount(owner, weights=weights[buckets], minlength=len(texts))
     count = np.bincount(owner, minlength=len(texts))
-    return 1 / (1 + np.exp(-np.clip(total / np.maximum(count, 1) + bias, -50, 50)))
+    found = 1 / (1 + np.exp(-np.clip(total / np.maximum(count, 1) + bias, -50, 50)))
+    return np.where(count > END_MARKS, found, 0.5)
 
 
 def held_out_fold() -> F.Column:
@@ -145,7 +146,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000) -
 
 
 def score_documents(docs: DataFrame, weights: np.ndarray, bias: float) -> DataFrame:
-    """``docs`` rows as doc_id and ``score``; null and empty texts get the model's bias alone."""
+    """``docs`` rows as doc_id and ``score``; null and empty texts get one half."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, max_bytes=2 << 20):
             scores = score(batch.column("text").to_pylist(), weights, bias)
@@ -158,7 +159,7 @@ def score_documents(docs: DataFrame, weights: np.ndarray, bias: float) -> DataFr
 def keep_likely_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """The rows of ``docs``, with all their columns, that score at least ``threshold``.
 
-    Repeated rows share a score.  Null and empty texts score the model's bias.
+    Repeated rows share a score.  Null and empty texts score one half.
     """
     weights, bias = learn_quality(docs, labels)
 

@@ -40,6 +40,27 @@ def test_rule_figures(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [4, 5] and kept.columns == _docs(spark, texts).columns
 
 
+def test_a_host_decides_about_documents_near_the_limits(spark):
+    good, bad = _prose(1, 100), _prose(2, 100) + " #" * 40
+    twin = _prose(3, 100) + " #" * 15  # over the limit for symbols, but not by much
+    rows = [(i, good if i < 60 else bad, "good" if i < 60 else "bad") for i in range(120)] + [(200, twin, "good"), (201, twin, "bad")]
+    rows += [(300 + i, bad if i % 2 else good, f"small{i}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r for r in host_quality.judge_documents(docs).collect()}
+    assert got[200].kept and not got[201].kept
+    assert all(got[i].kept == (i % 2 == 0) for i in range(300, 340))
+    assert sorted(r.doc_id for r in host_quality.keep_good_documents(docs).collect()) == sorted(i for i, r in got.items() if r.kept)
+    assert host_quality.keep_good_documents(docs.limit(0)).count() == 0
+
+
+def test_hosts_that_differ_by_chance_alone_are_treated_alike(spark):
+    rng = np.random.default_rng(3)
+    figures = spark.createDataFrame([(f"host{i % 400}", bool(rng.random() < 0.3), 0.0) for i in range(2000)],
+                                    "host string, base_failed boolean, excess double")
+    rates = [r.host_rate for r in host_quality.host_limits(figures).collect()]
+    assert max(rates) - min(rates) < 0.1
+
+
 def test_archives_round_trip(spark):
     tricky = "\r\n\r\nWARC/1.1\r\nx"
     html = [None, "", "\n", "short", "short", "a" * 70000 + tricky * 3, tricky * 100, tricky * 100, "é" * 200000]
@@ -157,7 +178,7 @@ def test_classifier_tells_unseen_texts_apart():
     weights, bias = quality_model.train(samples)
     assert (quality_model.score(good[60:], weights, bias) > 0.7).all()
     assert (quality_model.score(bad[60:], weights, bias) < 0.7).all()
-    assert np.isfinite(quality_model.score([None, "", "x"], weights, bias)).all()
+    assert quality_model.score([None, "", " \n", "x"], weights, bias)[:3].tolist() == [0.5] * 3
 
 
 def test_neighbours_against_brute_force(spark):
