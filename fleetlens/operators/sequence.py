@@ -17,6 +17,8 @@ small per-(key, bucket) summaries:
   their first and last row.  Whether a bucket's first piece goes on with the
   run of the bucket before is settled on that small table.  The rows are
   read and shuffled once.
+* :func:`with_run_numbers` keeps the rows and adds the number of their run: runs
+  are counted inside each bucket, and the counts of earlier buckets are added.
 
 The summaries grow with keys times time span, not with report volume, so a
 denser feed only makes buckets fuller; choose the bucket width so that the
@@ -133,3 +135,23 @@ def run_summaries(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
         *[merge[how](F.col(out)).alias(out) for out, _, how in aggregates])
     return merged.select(*[F.col(f"{_KEY}.{k}").alias(k) for k in keys], name,
                          *[out for out, _, _ in aggregates])
+
+
+def with_run_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, same: Sequence[str] = (),
+                     starts: Column | None = None, carry: Sequence[str] = (), name: str = "run_no") -> DataFrame:
+    """Add ``name``, the number (from 1) of the run that a row belongs to.
+
+    Runs start as in :func:`run_summaries`.  ``order`` must make the order total.
+    The rows are stored once with a mark where runs start.
+    """
+    seen = dict.fromkeys([*same, *order, *carry])
+    linked = with_previous(df.withColumn("_at", F.coalesce(bucket, F.lit(_NULL_BUCKET))), keys, order, list(seen), F.col("_at"), RUN_PREV)
+    start = F.col(RUN_PREV).isNull() | _starts_run(same, starts)
+    marked = store(_prepare(linked.withColumn("_start", start.cast("long")).drop(RUN_PREV), keys, F.col("_at")).drop("_at"), "marked-rows")
+    earlier = Window.partitionBy(_KEY).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = marked.groupBy(_KEY, _BUCKET).agg(F.sum("_start").alias("_starts")).select(
+        _KEY, _BUCKET, F.coalesce(F.sum("_starts").over(earlier), F.lit(0)).alias("_offset"))
+    so_far = (Window.partitionBy(_KEY, _BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (marked.join(offsets, [_KEY, _BUCKET]).withColumn(name, F.col("_offset") + F.sum("_start").over(so_far))
+                  .drop(_KEY, _BUCKET, "_start", "_offset"))

@@ -8,7 +8,8 @@ live in :mod:`fleetlens.streaming.jobs`; they read landing folders instead.
 
 from __future__ import annotations
 
-from fleetlens.plans import delays, fleet, jobs, models, network, quality, reports, service, stops, trips
+from fleetlens.plans import (connections, delays, exports, fleet, jobs, models, network, next_stop, quality, reports, service,
+                             stops, trips)
 
 QUERIES = {
     "approx_delay_quantiles_by_type": delays.run_approx_delay_quantiles_by_type,
@@ -37,6 +38,8 @@ QUERIES = {
     "distinct_vehicles_by_last_stop": reports.run_distinct_vehicles_by_last_stop,
     "document_schema_drift": jobs.run_document_schema_drift,
     "duplicate_stop_names": stops.run_duplicate_stop_names,
+    "export_observed_timetable": exports.run_export_observed_timetable,
+    "export_trip_lines": exports.run_export_trip_lines,
     "feed_download_audit": jobs.run_feed_download_audit,
     "feed_latency_by_hour": quality.run_feed_latency_by_hour,
     "flatten_feed_documents": jobs.run_flatten_feed_documents,
@@ -56,6 +59,7 @@ QUERIES = {
     "line_service_by_day": service.run_line_service_by_day,
     "load_downloads_into_archive": jobs.run_load_downloads_into_archive,
     "missing_downloads": quality.run_missing_downloads,
+    "next_stop_arrival_model": next_stop.run_next_stop_arrival_model,
     "partition_archive_by_day": quality.run_partition_archive_by_day,
     "peak_delay_per_vehicle": reports.run_peak_delay_per_vehicle,
     "position_hotspot_clusters": models.run_position_hotspot_clusters,
@@ -89,6 +93,7 @@ QUERIES = {
     "top_delay_reports": reports.run_top_delay_reports,
     "top_delayed_vehicles": reports.run_top_delayed_vehicles,
     "tram_last_stop": reports.run_tram_last_stop,
+    "transfer_waits_at_stations": connections.run_transfer_waits_at_stations,
     "travel_time_from_hub": network.run_travel_time_from_hub,
     "type_change_vehicles": fleet.run_type_change_vehicles,
     "unknown_stop_references": stops.run_unknown_stop_references,

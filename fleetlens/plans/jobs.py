@@ -97,6 +97,37 @@ def quarantined(spark: SparkSession, output: str) -> DataFrame:
                   .select("doc_id", "file_name", "fetched_at", "reason", "body"))
 
 
+def ingest_appended_downloads(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Flatten day files that hold one download per line; returns the reports with the ``day`` of their file.
+
+    Everything is parsed once and written to ``output``, replacing it:
+    reports by day under ``outcome=reports``, and lines that are no valid
+    download, verbatim with file and reason, under ``outcome=quarantine``.
+    """
+    outcomes = feed.split_outcomes(feed.classify_documents(feed.read_day_files(spark, path)))
+    outcomes = outcomes.withColumn("day", F.to_date("fetched_at"))
+    outcomes.write.mode("overwrite").partitionBy("outcome", "day").parquet(output)
+    stored = spark.read.schema(outcomes.schema).parquet(output).where(F.col("outcome") == "reports")
+    return stored.select("day", *[name for name, _ in feed.ATTRIBUTE_TYPES])
+
+
+def run_reports_on_day_files(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Write the six reports of every day file to ``<output>/<day>/task1`` .. ``task6`` and count their rows.
+
+    The files are parsed once, into ``<output>/_flattened``; a day's reports read
+    that day's part only, so they are the same whatever other files are given.
+    """
+    positions = ingest_appended_downloads(spark, path, posixpath.join(output, "_flattened"))
+    counts = None
+    for day in feed.days_of_files(spark, path):
+        written = run_six_reports(positions.where(F.col("day") == day).drop("day"), posixpath.join(output, str(day)))
+        written = written.select(F.lit(day).alias("day"), "task", "report", "rows")
+        counts = written if counts is None else counts.unionByName(written)
+    if counts is None:
+        raise ValueError(f"no day files under {path}")
+    return counts
+
+
 def run_reports_on_archive(reports: DataFrame, output: str) -> DataFrame:
     """The six reports over the archive, reading it once.
 
