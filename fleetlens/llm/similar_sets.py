@@ -24,8 +24,10 @@ from fleetlens.llm.tokens import slices
 from fleetlens.operators.barrier import store
 from fleetlens.operators.graph import connected_components
 
-#: Members of a bucket that are compared in one group; larger buckets are split by further keys first.
+#: Members of a bucket that are compared in one group; larger buckets are compared block by block.
 BLOCK_ROWS = 4096
+#: Buckets of more blocks are split by further keys first, which costs a row per member and key.
+MOST_BLOCKS = 16
 #: Rows of small buckets that are handed to Python together.
 GROUP_ROWS = 20_000
 
@@ -121,11 +123,13 @@ def _mixed(placed: DataFrame) -> DataFrame:
 def _comparison_groups(placed: DataFrame, described: DataFrame) -> DataFrame:
     """Mixed members with the group in which they are compared: ``unit``, and ``bucket``, ``low``, ``high`` inside it.
 
-    A bucket beyond ``BLOCK_ROWS`` is split by the members' finer keys.  What
-    is still too large is compared block by block; each pair of blocks is a unit.
+    A bucket beyond ``BLOCK_ROWS`` is compared block by block; each pair of
+    blocks is a unit.  Beyond ``MOST_BLOCKS`` blocks it is first split by its
+    members' finer keys.
     """
     mixed = store(_mixed(placed), "mixed-buckets")
-    rows, large = mixed.where(F.col("size") <= BLOCK_ROWS), mixed.where(F.col("size") > BLOCK_ROWS)
+    most = MOST_BLOCKS * BLOCK_ROWS
+    rows, large = mixed.where(F.col("size") <= most), mixed.where(F.col("size") > most)
     if not large.isEmpty():
         keys = described.select("set_id", "finer").join(store(large.select("set_id").distinct(), "large-buckets"), "set_id", "left_semi")
         keys = keys.select("set_id", F.explode("finer").alias("finer")).distinct()
@@ -140,6 +144,24 @@ def _comparison_groups(placed: DataFrame, described: DataFrame) -> DataFrame:
     return rows.select(unit.alias("unit"), "bucket", low.alias("low"), high.alias("high"), "set_id", "label")
 
 
+def _gathered(near: DataFrame) -> DataFrame:
+    """The near members regrouped so that full sets travel once.
+
+    Similar sets meet in many buckets.  Buckets that overlap become one, unless
+    it would hold more than ``BLOCK_ROWS`` sets; its members keep their buckets then.
+    """
+    key = ["unit", "bucket", "low", "high"]
+    heads = near.groupBy(*key).agg(F.min("set_id").alias("src"))
+    edges = near.join(heads, key).select("src", F.col("set_id").alias("dst")).distinct()
+    overlap = connected_components(near.select(F.col("set_id").alias("id")), edges).select(F.col("id").alias("set_id"), F.col("label").alias("_all"))
+    small = overlap.groupBy("_all").agg(F.count("*").alias("_sets")).where(F.col("_sets") <= BLOCK_ROWS).select("_all")
+    placed = near.join(overlap, "set_id")
+    joined = placed.join(small, "_all").select(
+        F.col("_all").alias("unit"), F.col("_all").alias("bucket"), F.lit(0).alias("low"), F.lit(0).alias("high"),
+        *[c for c in near.columns if c not in key]).dropDuplicates(["unit", "set_id"])
+    return joined.unionByName(placed.join(small, "_all", "left_anti").select(near.columns))
+
+
 def similar_groups(docs: DataFrame, described: DataFrame, sets_of: Callable[[list], list[np.ndarray]], limit: Limit,
                    percent: int) -> DataFrame:
     """Group the documents whose sets share at least ``percent`` of their union, and whatever those link to.
@@ -191,6 +213,7 @@ def similar_groups(docs: DataFrame, described: DataFrame, sets_of: Callable[[lis
         return _joining_links(rows, limit, percent)
 
     left = store(groups.groupBy("unit").applyInPandas(with_near_others, groups.schema), "near-members")
+    left = _gathered(left)
     more = left.join(_full_sets(docs, chosen(left.select("set_id")), sets_of), "set_id").groupBy("unit").applyInPandas(
         joining_links, "src long, dst long")
     known = labels.select(F.col("set_id").alias("src"), F.col("label").alias("dst")).where("src <> dst")

@@ -55,9 +55,10 @@ def _texts():
     return texts + texts[10:14]
 
 
-@pytest.mark.parametrize("block_rows", [4096, 4])
-def test_groups_equal_brute_force(spark, monkeypatch, block_rows):
+@pytest.mark.parametrize("block_rows,most_blocks", [(4096, 16), (4, 1)])
+def test_groups_equal_brute_force(spark, monkeypatch, block_rows, most_blocks):
     monkeypatch.setattr(similar_sets, "BLOCK_ROWS", block_rows)  # large buckets are split and compared in blocks
+    monkeypatch.setattr(similar_sets, "MOST_BLOCKS", most_blocks)
     texts = _texts()
     sets, group = _brute_force(texts, 4, 85)
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, keys int")
