@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 
@@ -75,6 +76,30 @@ def test_archives_round_trip(spark):
             assert rows[i].record_type == "response" and bytes(rows[i].payload) == (h or "").encode()
 
 
+def test_revisits_and_repeated_pages_are_restored(spark):
+    # made-up pages: copies, one page_id with two payloads, an exact repeat, null and short texts
+    large, other = "a\r\n" * 40_000, "é" * 3_000
+    pages = [(1, large), (2, large), (5, large), (5, large), (5, other), (3, other), (4, None), (6, ""), (7, "short"), (8, "short")]
+    path = fresh_dir(spark, "test-archives")
+    warc.write_archives(spark.createDataFrame([(i, t, "x") for i, t in pages], "page_id long, html string, digest string"), path)
+    records = warc.read_records(spark, path)
+    got = sorted(map(tuple, warc.restore_revisits(warc.reassemble(records)).collect()), key=repr)
+    want = []
+    for page_id, html in pages:
+        data = (html or "").encode()
+        revisits = page_id < 5 and len(data) >= 1000
+        want.append((page_id, len(data), hashlib.sha1(data).hexdigest(), "revisit" if revisits else "response", 5 if revisits else None))
+    assert got == sorted(want, key=repr)
+    alone = warc.reassemble(records).where("record_type = 'revisit'")
+    assert [r["payload_bytes"] for r in warc.restore_revisits(alone).collect()] == [None] * 3
+
+
+def test_no_pages(spark):
+    path = fresh_dir(spark, "test-archives")
+    warc.write_archives(spark.createDataFrame([], "page_id long, html string"), path)
+    assert warc.restore_revisits(warc.reassemble(warc.read_records(spark, path))).count() == 0
+
+
 def test_every_record_is_read_back_wherever_buffers_end(spark):
     pages = spark.range(20000).selectExpr("id as page_id", "repeat('x', cast(id % 97 as int)) as html").coalesce(1)
     path = fresh_dir(spark, "test-many-records")
