@@ -233,6 +233,16 @@ def flatten_to_table(documents: DataFrame, output: str) -> DataFrame:
     return written.where(F.col("outcome") == "reports").select(*feed.FLAT_COLUMNS)
 
 
+def already_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``objectid`` values of incoming reports that the archive holds.
+
+    The archive is searched for the incoming ids, which Spark sends to its
+    tasks while they are few.  So a small load does not shuffle the archive.
+    """
+    ids = store(incoming.select("objectid").where("objectid IS NOT NULL").distinct(), "incoming-ids")
+    return stored.select("objectid").join(ids, "objectid", "left_semi")
+
+
 def load_downloads(documents: DataFrame, archive: str, output: str) -> DataFrame:
     """Add the reports of new downloads to the stored ``archive``, each once, and account for them per day.
 
@@ -247,7 +257,7 @@ def load_downloads(documents: DataFrame, archive: str, output: str) -> DataFrame
     stored = spark.read.parquet(archive)
     columns = stored.columns
     fresh = (incoming.where(F.col("objectid").isNotNull())
-                     .join(stored.select("objectid"), "objectid", "left_anti"))
+                     .join(already_stored(incoming, stored), "objectid", "left_anti"))
     # A download may list a report twice; the hash settles which of its rows counts.
     added = store(first_per_key(fresh, ["objectid"], [F.col("fetched_at"), F.col("doc_id"), F.xxhash64(*columns)]), "added")
     day = F.to_date("fetched_at").alias("day")

@@ -247,3 +247,11 @@ def test_downloads_load_once_in_any_number_of_runs(spark, tables_odd):
     for archive in (whole, parted):
         ids = [r["objectid"] for r in spark.read.parquet(archive).select("objectid").collect()]
         assert len(ids) == len(set(ids)) and set(ids) == held - {None}
+
+
+def test_a_small_load_does_not_shuffle_the_archive(spark, tables_medium):
+    stored = tables.vehicle_reports(spark, tables_medium)
+    found = jobs.already_stored(stored.limit(50), stored)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
