@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import random
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -99,3 +101,17 @@ def test_best_fit_fills_sequences():
 def test_digest_of_no_tokens():
     table = sentence_pieces.ChunkTable(PIECES)
     assert hashlib.sha256(table.encode(None)[0]).digest() == hashlib.sha256(np.array([1, 2], "<u4").tobytes()).digest()
+
+
+def test_token_files_allow_selective_reads(spark):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "repeat(concat('word ', id, ' '), 40) AS text").coalesce(1)
+    path = fresh_dir(spark, "test-token-layout")
+    token_files.write_token_table(docs, path, BPE, end_id=2, row_group_bytes=1 << 18, page_rows=200)
+    files = [pq.ParquetFile(f).metadata for f in glob.glob(path + "/*.parquet")]
+    assert sum(m.num_row_groups for m in files) > len(files)
+    for meta in files:
+        group = meta.row_group(0)
+        chunks = {group.column(i).path_in_schema.split(".")[0]: group.column(i) for i in range(group.num_columns)}
+        assert all(c.has_offset_index for c in chunks.values()) and chunks["doc_id"].has_column_index
+        assert "DELTA_BINARY_PACKED" in chunks["doc_id"].encodings and "DELTA_BINARY_PACKED" in chunks["first"].encodings
+        assert "RLE_DICTIONARY" in chunks["ids"].encodings
