@@ -6,7 +6,8 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import functions as F
 
-from fleetlens.operators.barrier import evaluate_once
+from fleetlens.operators import sequence
+from fleetlens.operators.barrier import evaluate_once, store
 from fleetlens.operators.versioned import VersionedTable
 from fleetlens.plans import jobs, network, reports, trips
 from fleetlens.session import fresh_dir
@@ -81,3 +82,12 @@ def test_text_attributes_keep_the_text_of_numbers(spark):
     (row,) = feed.flatten_feed_documents(docs).collect()  # the second body is no JSON
     assert (row["doc_id"], row["id"], row["lineid"], row["routeid"], row["course"], row["lat"]) == (1, "1e3", "5.0", "7", "-0.50", 5.0)
     assert row["linename"] == '"id": 2.0, "lineid":3.0}'
+
+
+def test_runs_sort_their_rows_once_for_both_windows(spark, tables_small, monkeypatch):
+    stored = []
+    monkeypatch.setattr(sequence, "store", lambda df, purpose: stored.append(df) or store(df, purpose))
+    visits = trips.visits(tables.vehicle_reports(spark, tables_small))
+    pieces = _plan(stored[0]).split("== Initial Plan ==")[0]
+    assert pieces.count("Window [") == 2 and pieces.count("Sort [") == 2  # one for the windows, one for the aggregate
+    assert "ShuffledHashJoin" in _plan(visits)
