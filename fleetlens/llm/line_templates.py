@@ -35,7 +35,7 @@ from fleetlens.llm.tokens import slices
 from fleetlens.operators.barrier import store
 from fleetlens.sources.tables import table_path
 
-VARIABLE = re.compile(r"[^\s\d]*\d\S*")
+DIGIT = re.compile(r"\d")
 LEADING = 2
 STRETCHES = 4
 #: Constant words that a template needs at least.
@@ -56,17 +56,16 @@ def _key(text: str, kind: int) -> int:
     return xxhash.xxh3_64_intdigest(text) >> 3 << 2 | kind
 
 
-def line_keys(line: str) -> list[int]:
-    """Keys of what a line can recur as."""
-    words = line.split()
+def line_keys(words: list[str]) -> list[int]:
+    """Keys of what a line of these words can recur as."""
     exact = " ".join(words)
     if not any(map(str.isalpha, exact)):
         return []
     if len(words) < SHORT_TOKENS:
         return [_key(exact, SHORT)]
     keys = [_key(exact, PASSAGE)] if len(words) > PASSAGE_TOKENS else []
-    tokens = VARIABLE.sub("<*>", exact).split()
-    constant = sum("<*>" not in t and any(map(str.isalpha, t)) for t in tokens)
+    tokens = ["<*>" if DIGIT.search(w) else w for w in words] if DIGIT.search(exact) else words
+    constant = len([t for t in tokens if (t[0].isalpha() or any(map(str.isalpha, t))) and "<*>" not in t])
     if constant < CONSTANT_WORDS or 3 * constant < 2 * len(tokens):
         return [*keys, _key(exact, TEMPLATE)]
     path, rest = f"{len(tokens)} {' '.join(tokens[:LEADING])}", tokens[LEADING:]
@@ -87,9 +86,9 @@ def _lines(docs: DataFrame, kinds: Collection[int]) -> DataFrame:
         for batch in slices(batches):
             found = []
             for row, text in enumerate(batch.column("text").to_pylist()):
-                lines = [(i, line, len(line.split())) for i, line in enumerate((text or "").split("\n"))]
-                total = sum(n for _, _, n in lines)
-                found += [(row, i, own, n, total) for i, line, n in lines if (own := [k for k in line_keys(line) if k & 3 in kinds])]
+                lines = [line.split() for line in (text or "").split("\n")]
+                total = sum(map(len, lines))
+                found += [(row, i, own, len(words), total) for i, words in enumerate(lines) if (own := [k for k in line_keys(words) if k & 3 in kinds])]
             columns = list(zip(*found)) or [()] * 5
             rows, *figures = (pa.array(c, t) for c, t in zip(columns, [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.int32(), pa.int32()]))
             yield pa.RecordBatch.from_arrays([batch.column(c).take(rows) for c in ("row_key", "text_key", "doc_id")] + figures,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -229,3 +230,10 @@ def test_a_query_in_a_thinly_filled_leaf_gets_all_its_neighbours(spark):
     vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
     got = vector_tree.nearest_neighbours(vectors, vectors.where("vec_id = 0"), recall=0.1).collect()
     assert sorted(r["rank"] for r in got) == list(range(1, 11)) and {1, 2} < {r.vec_id for r in got}
+
+
+def test_a_very_long_word_takes_no_longer_than_many_short_ones():
+    words = ["x" * 200_000, *"one two three four five six seven eight nine".split()]
+    began = time.process_time()
+    assert len(line_templates.line_keys(words)) == 1
+    assert time.process_time() - began < 5
