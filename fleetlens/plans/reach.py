@@ -18,7 +18,7 @@ START_TIME = dt.datetime(2026, 3, 5, 7, tzinfo=dt.timezone.utc)
 
 def trip_calls(reports: DataFrame, stops: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Calls of all trips: id, trip_no, call_no, station_id, and arrived and departed in epoch milliseconds."""
-    rows = service.trip_reports(reports, bucket_ms)
+    rows = service.trip_reports(reports, bucket_ms=bucket_ms)
     calls = run_summaries(rows, ["id", "trip_no"], ["lastupdate", "objectid"], time_bucket("lastupdate", bucket_ms), [
         ("arrived", F.min("lastupdate"), "min"), ("departed", F.max("lastupdate"), "max"), ("stop_id", F.min("laststopid"), "min")],
         same=["laststopid"], name="call_no")

@@ -29,7 +29,7 @@ def travel_speed_map(reports: DataFrame, cells_per_degree: int = 100, bucket_ms:
     length and time, standing time included, are shared among the cells it crosses.
     """
     lat, lng = F.col("lat"), F.col("lng")
-    fixes = service.trip_reports(reports, bucket_ms).where(
+    fixes = service.trip_reports(reports, ["lat", "lng"], bucket_ms).where(
         lat.between(-90, 90) & lng.between(-180, 180) & ~((lat == 0) & (lng == 0)))
     legs = with_previous(fixes.select("id", "trip_no", "lastupdate", "objectid", "lat", "lng"), ["id", "trip_no"],
                          ["lastupdate", "objectid"], ["lastupdate", "lat", "lng"], time_bucket("lastupdate", bucket_ms))

@@ -6,8 +6,8 @@ import datetime as dt
 
 import pytest
 
-from fleetlens.plans import reach, realtime, speeds
-from fleetlens.sources.tables import REPORT_SCHEMA, STOP_SCHEMA
+from fleetlens.plans import reach, realtime, service, speeds
+from fleetlens.sources.tables import REPORT_SCHEMA, STOP_SCHEMA, vehicle_reports
 from tests.oracle import assert_same, duck
 
 START_MS = 1_772_694_000_000  # 2026-03-05 07:00 UTC
@@ -114,3 +114,13 @@ def test_every_download_gives_a_message(spark, table_sets):
             FROM vehicle_reports GROUP BY snapshot_id""").fetchall()
         got = realtime.run_export_realtime_feed(spark, tables_dir).select("snapshot_id", "vehicles").collect()
         assert sorted(map(tuple, got)) == sorted(want)
+
+
+def test_python_never_holds_a_download_at_once(spark, tables_small):
+    plan = realtime.run_export_realtime_feed(spark, tables_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "ArrowEvalPython" in plan and "collect_list" not in plan
+
+
+def test_trips_are_numbered_on_few_columns(spark, tables_small):
+    rows = service.trip_reports(vehicle_reports(spark, tables_small), ["vtype"])
+    assert sorted(rows.columns) == ["finalstopid", "id", "laststopid", "lastupdate", "lineid", "objectid", "routeid", "trip_no", "vtype"]
