@@ -43,9 +43,9 @@ def vehicle_entity(vehicle: str, lat: float, lng: float, bearing: float | None,
     return _block(2, _block(1, name) + _block(4, trip + _block(2, position) + time + _block(8, _block(1, name))))
 
 
-def feed_message(seconds: int, entities: list[bytes]) -> bytes:
-    """A whole feed message: version 2.0, full dataset, then the entities."""
-    return _block(1, _block(1, b"2.0") + _number(2, 0) + _number(3, seconds)) + b"".join(entities)
+def feed_header(seconds: int) -> bytes:
+    """The start of a feed message, which its entities follow: version 2.0, full dataset."""
+    return _block(1, _block(1, b"2.0") + _number(2, 0) + _number(3, seconds))
 
 
 @F.pandas_udf(BinaryType())
@@ -55,15 +55,16 @@ def _entities(vehicle: pd.Series, lat: pd.Series, lng: pd.Series, bearing: pd.Se
 
 
 @F.pandas_udf(BinaryType())
-def _messages(seconds: pd.Series, entities: pd.Series) -> pd.Series:
-    return pd.Series([feed_message(int(s), list(e)) for s, e in zip(seconds, entities)], dtype=object)
+def _headers(seconds: pd.Series) -> pd.Series:
+    return pd.Series([feed_header(int(s)) for s in seconds], dtype=object)
 
 
 def export_realtime_feed(reports: DataFrame) -> DataFrame:
     """One feed message per download, with the newest usable position of each active vehicle.
 
     A download without any gives a message without entities.  A message holds
-    as many entities as the fleet has vehicles.
+    as many entities as the fleet has vehicles; Spark joins them, so that Python
+    only ever holds single entities and headers.
     """
     lat, lng, bearing, time = (F.col(c) for c in ("lat", "lng", "bearing", "lastupdate"))
     usable = is_active() & F.col("id").isNotNull() & lat.between(-90, 90) & lng.between(-180, 180) & ~((lat == 0) & (lng == 0))
@@ -72,8 +73,9 @@ def export_realtime_feed(reports: DataFrame) -> DataFrame:
     newest = reports.groupBy("snapshot_id", "id").agg(F.max(F.when(usable, report)).alias("newest"), F.max("fetched_at").alias("fetched_at"))
     entity = _entities("id", *[f"newest.{c}" for c in ("lat", "lng", "bearing", "lineid", "seconds")])
     feeds = newest.select("snapshot_id", "fetched_at", entity.alias("entity")).groupBy("snapshot_id").agg(
-        F.unix_seconds(F.max("fetched_at")).alias("seconds"), F.collect_list("entity").alias("entities"))
-    return feeds.select("snapshot_id", F.size("entities").cast("long").alias("vehicles"), _messages("seconds", "entities").alias("message"))
+        F.unix_seconds(F.max("fetched_at")).alias("seconds"), F.count("entity").alias("vehicles"), F.listagg("entity").alias("entities"))
+    message = F.concat(_headers("seconds"), F.coalesce("entities", F.lit(b"")))
+    return feeds.select("snapshot_id", "vehicles", message.alias("message"))
 
 
 run_export_realtime_feed = reads("reports")(export_realtime_feed)
