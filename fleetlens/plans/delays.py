@@ -10,6 +10,9 @@ per group.
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -150,13 +153,28 @@ def approx_delay_quantiles_by_type(reports: DataFrame, accuracy: int = 10_000) -
 
 def rolling_delay_by_line(reports: DataFrame, length: str = "30 minutes",
                           step: str = "5 minutes") -> DataFrame:
-    """Mean delay per line over sliding windows (each report in several)."""
+    """Mean delay per line over sliding windows (each report in several).
+
+    Reports are first summed up per vehicle and piece of time that no window
+    cuts, so only these sums are repeated for each window.  A vehicle counts in
+    the windows of a piece that its piece before is not in, so a window's
+    vehicles are counted without keeping their ids.
+    """
+    length_ms, step_ms = (pd.Timedelta(t) // pd.Timedelta(milliseconds=1) for t in (length, step))
+    if not 0 < step_ms <= length_ms:
+        raise ValueError("step must be positive and at most length")
+    piece_ms = math.gcd(length_ms, step_ms)
     rows = distinct_reports(reports).where(is_active() & F.col("lastupdate").isNotNull())
-    win = F.window(millis_timestamp(), length, step)
-    return (rows.groupBy(win.start.alias("window_start"), "lineid")
-                .agg(F.count(F.lit(1)).alias("reports"),
-                     F.count_distinct("id").alias("vehicles"),
-                     F.avg("delay").alias("avg_delay")))
+    pieces = rows.groupBy("lineid", "id", (F.floor(F.col("lastupdate") / piece_ms) * piece_ms).alias("_at")).agg(
+        F.count(F.lit(1)).alias("_reports"), F.count("delay").alias("_delays"), F.sum(F.col("delay").cast("double")).alias("_delay"))
+    first, last = F.floor((F.col("_at") - length_ms) / step_ms) + 1, F.floor(F.col("_at") / step_ms)
+    before = F.lag(last).over(Window.partitionBy("lineid", "id").orderBy("_at"))
+    windows = pieces.withColumn("_before", before).withColumn("_window", F.explode(F.sequence(first, last)))
+    is_new = F.col("id").isNotNull() & (F.col("_before").isNull() | (F.col("_window") > F.col("_before")))
+    return (windows.groupBy("_window", "lineid")
+                   .agg(F.sum("_reports").alias("reports"), F.count_if(is_new).alias("vehicles"),
+                        F.try_divide(F.sum("_delay"), F.sum("_delays")).alias("avg_delay"))
+                   .select(F.timestamp_millis(F.col("_window") * step_ms).alias("window_start"), "lineid", "reports", "vehicles", "avg_delay"))
 
 
 run_delay_by_line = reads("reports")(delay_by_line)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.plans import delays as D
 from fleetlens.plans import fleet as FL
@@ -38,6 +39,26 @@ def test_query_matches_sql(spark, table_sets, run, sql):
         assert_same(run(spark, tables_dir), sql, tables_dir)
 
 
+@pytest.mark.parametrize("length,step", [(30, 5), (25, 10), (10, 10)])
+def test_rolling_delay_repeats_sums_not_reports(spark, length, step):
+    # Reports made up for the test: a vehicle that pauses, one without id, one without delays.
+    minutes = {"a": [0, 1, 4, 12, 13, 47, 90], None: [3, 14, 15], "b": [2, 29, 30, 31]}
+    rows = [(vehicle, "7", at * 60_000, None if vehicle == "b" else at) for vehicle, times in minutes.items() for at in times]
+    reports = spark.createDataFrame([(*r, i, 1, "false") for i, r in enumerate(rows)],
+                                    "id string, lineid string, lastupdate long, delay long, objectid long, snapshot_id long, isinactive string")
+    found = D.rolling_delay_by_line(reports, f"{length} minutes", f"{step} minutes")
+    expected = {}
+    for start in range(-length // step * step, 100, step):
+        inside = [r for r in rows if start <= r[2] // 60_000 < start + length]
+        delays = [r[3] for r in inside if r[3] is not None]
+        if inside:
+            expected[start * 60] = (len(inside), len({r[0] for r in inside} - {None}), sum(delays) / len(delays) if delays else None)
+    assert {r["s"]: (r["reports"], r["vehicles"], r["avg_delay"])
+            for r in found.withColumn("s", F.unix_seconds("window_start")).collect()} == expected
+    # Copies of every report for each of its windows would be an Expand below the counts by vehicle.
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_quantiles_within_rank_error(spark, table_sets):
     for tables_dir in table_sets:
         got = {r["vtype"]: r for r in D.run_approx_delay_quantiles_by_type(spark, tables_dir).collect()}
