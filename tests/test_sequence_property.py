@@ -13,6 +13,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetlens.operators.sequence import RUN_PREV, run_summaries, time_bucket, with_previous
+from fleetlens.plans.service import trip_rows
+from fleetlens.sources.tables import REPORT_SCHEMA, table_path, vehicle_reports
 
 ROW = st.tuples(
     st.sampled_from(["a", "b", None]),
@@ -90,3 +92,15 @@ def test_previous_rows_share_one_scan_and_shuffle(spark, tmp_path):
     assert total.collect()[0]["total"] == 198
     final = total._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert "ReusedExchange" in final and final.count("FileScan") == 1
+
+
+def test_trips_of_a_table_share_one_scan_and_shuffle(spark, tmp_path):
+    fields = {"id": "'a'", "lastupdate": "1772441821000 + id * 60000", "objectid": "id", "laststopid": "id div 3", "isinactive": "'false'"}
+    spark.range(100).selectExpr(*[f"CAST({fields.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) {f.name}" for f in REPORT_SCHEMA.fields]
+                                ).write.parquet(table_path(str(tmp_path), "vehicle_reports"))
+    rows = trip_rows(vehicle_reports(spark, str(tmp_path)))
+    steps = with_previous(rows, ["id"], ["lastupdate", "objectid"], ["laststopid"], time_bucket("lastupdate"), "p")
+    moved = steps.select("id", "objectid", (F.col("laststopid") - F.col("p.laststopid")).alias("moved"))
+    assert sum(r["moved"] or 0 for r in moved.collect()) == 33
+    final = moved._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final and final.count("FileScan") == 1
