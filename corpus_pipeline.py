@@ -10,7 +10,7 @@ from fleetlens.llm.near_duplicates import keep_one_of_each_group
 from fleetlens.llm.packing import pack_documents
 from fleetlens.llm.quality_model import keep_likely_good
 from fleetlens.llm.tokens import vocabulary_path
-from fleetlens.operators.barrier import store
+from fleetlens.operators.barrier import TEXT_ROWS, store
 from fleetlens.sources.tables import table_path
 
 
@@ -56,5 +56,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table, storing what each one keeps."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = store(stage(spark, docs, sf_dir), name.replace(" ", "-"), TEXT_ROWS)
     return docs

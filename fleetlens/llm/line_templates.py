@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.tokens import slices
-from fleetlens.operators.barrier import store
+from fleetlens.operators.barrier import TEXT_ROWS, store
 from fleetlens.sources.tables import table_path
 
 DIGIT = re.compile(r"\d")
@@ -105,7 +105,7 @@ def repeated_lines(docs: DataFrame, least_texts: int = 3, kinds: Collection[int]
     With ``leave_copies``, a document that is mostly a copy of another one
     keeps all its lines, so that it can still be recognised as a copy.
     """
-    filed = store(_lines(docs, kinds), "template-keys").withColumn("key", F.explode("keys")).drop("keys")
+    filed = store(_lines(docs, kinds), "template-keys", TEXT_ROWS).withColumn("key", F.explode("keys")).drop("keys")
     short = max(SHORT_TEXTS, math.ceil(SHORT_SHARE * docs.count()))
     kind = F.col("key").bitwiseAND(3)
     needed = F.when(kind == SHORT, short).when(kind == PASSAGE, PASSAGE_TEXTS).otherwise(least_texts)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.similar_sets import set_ids, similar_groups, texts_of, word_lists
 from fleetlens.llm.tokens import slices
-from fleetlens.operators.barrier import store
+from fleetlens.operators.barrier import TEXT_ROWS, store
 from fleetlens.sources.tables import table_path
 
 SHINGLE = 5
@@ -115,7 +115,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     gives no rows; other columns are ignored.
     """
     shape = "doc_id long, n_shingles long, set_id long, keys array<long>, finer array<long>, sketch array<long>"
-    described = store(texts_of(docs).mapInArrow(_describe, shape), "sketches")
+    described = store(texts_of(docs).mapInArrow(_describe, shape), "sketches", TEXT_ROWS)
     groups = similar_groups(docs, described, shingle_sets, lambda smaller: smaller * 0 + most_odd_bits(LEAST_ESTIMATE), percent)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.tokens import crc32, encode, load_encoding, slices, vocabulary_path
-from fleetlens.operators.barrier import store
+from fleetlens.operators.barrier import TEXT_ROWS, store
 from fleetlens.sources.tables import table_path
 
 PLACES = "length int, from_rank long, to_rank long, first_sequence long, per_sequence long, base long"
@@ -105,7 +105,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 0, capacity:
     packed each; an empty table gives no rows; other columns are ignored.
     """
     spark = docs.sparkSession
-    pieces = store(tokenize_pieces(docs, vocabulary, end_id, capacity), "pieces")
+    pieces = store(tokenize_pieces(docs, vocabulary, end_id, capacity), "pieces", TEXT_ROWS)
     tally = pieces.groupBy("length", "shard").count()
     counts = {r["length"]: r["n"] for r in tally.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     places = F.broadcast(spark.createDataFrame(best_fit_places(counts, capacity), PLACES))

@@ -25,6 +25,8 @@ from fleetlens.sources.tables import table_path
 BUCKETS = 1 << 17
 GRAMS = (3, 4)
 END_MARKS = 20
+#: Text that is scored at once; its features take over a hundred times as much memory.
+SCORED_BYTES = 1 << 19
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 POWERS = np.cumprod(np.full(64, 1_000_003, np.uint64))
 
@@ -148,7 +150,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000) -
 def score_documents(docs: DataFrame, weights: np.ndarray, bias: float) -> DataFrame:
     """``docs`` rows as doc_id and ``score``; null and empty texts get one half."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, max_bytes=2 << 20):
+        for batch in slices(batches, max_bytes=SCORED_BYTES):
             scores = score(batch.column("text").to_pylist(), weights, bias)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 
@@ -175,7 +177,7 @@ def _series(text, weights: np.ndarray, bias: float):
     values, parts, start, held = text.tolist(), [], 0, 0
     for i, t in enumerate(values):
         held += len(t or "")
-        if held > 2 << 20 or i == len(values) - 1:
+        if held > SCORED_BYTES or i == len(values) - 1:
             parts.append(score(values[start:i + 1], weights, bias))
             start, held = i + 1, 0
     return type(text)(np.concatenate(parts) if parts else [], dtype="float64")

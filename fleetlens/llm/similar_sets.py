@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.tokens import slices
-from fleetlens.operators.barrier import store
+from fleetlens.operators.barrier import TEXT_ROWS, store
 from fleetlens.operators.graph import connected_components
 
 #: Members of a bucket that are compared in one group; larger buckets are compared block by block.
@@ -60,7 +60,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, sets_of: Callable[[list], lis
                                              ["set_id", "shingles"])
 
     rows = texts_of(docs).join(store(wanted.select("doc_id").distinct(), "wanted-documents"), "doc_id", "left_semi")
-    return store(rows.mapInArrow(run, "set_id long, shingles array<long>").dropDuplicates(["set_id"]), "shingles")
+    return store(rows.mapInArrow(run, "set_id long, shingles array<long>").dropDuplicates(["set_id"]), "shingles", TEXT_ROWS)
 
 
 def _with_both(pairs: DataFrame, table: DataFrame) -> DataFrame:

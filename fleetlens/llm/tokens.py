@@ -12,6 +12,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -93,10 +94,9 @@ def crc32(ids: np.ndarray) -> int:
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text", max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds about ``max_bytes`` of text (one row at least)."""
     for batch in batches:
-        sizes = np.asarray(batch.column(text).cast(pa.large_string()).fill_null("").cast(pa.large_binary())
-                           .to_pandas().str.len(), dtype=np.int64) if batch.num_rows else np.empty(0, np.int64)
+        sizes = pc.binary_length(batch.column(text)).fill_null(0)
         start, held = 0, 0
-        for i, size in enumerate(sizes.tolist()):
+        for i, size in enumerate(sizes.to_pylist()):
             if i > start and held + size > max_bytes:
                 yield batch.slice(start, i - start)
                 start, held = i, 0

@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 
 import corpus_pipeline
 from fleetlens.llm import host_quality, line_templates, near_duplicates, quality_model, vector_tree, warc
@@ -207,6 +209,19 @@ def test_classifier_tells_unseen_texts_apart():
     assert quality_model.score([None, "", " \n", "x"], weights, bias)[:3].tolist() == [0.5] * 3
 
 
+def test_scoring_many_texts_needs_little_memory():
+    texts = pd.Series([f"text {i} says the same few words " * 40 for i in range(3000)])
+    weights = np.random.default_rng(1).normal(size=quality_model.BUCKETS)
+    tracemalloc.start()
+    try:
+        scores = quality_model._series(texts, weights, 0.1)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 100e6
+    assert np.array_equal(scores[::500], quality_model.score(texts[::500].tolist(), weights, 0.1))
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(5)
     points = (rng.normal(size=(40, 6))[rng.integers(0, 40, 1500)] + rng.normal(size=(1500, 6)) / 10).astype(np.float32)

@@ -4,10 +4,11 @@ table versions, and results that hold when there is no input."""
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from fleetlens.operators import sequence
-from fleetlens.operators.barrier import evaluate_once, store
+from fleetlens.operators.barrier import BATCH_ROWS, evaluate_once, store
 from fleetlens.operators.versioned import VersionedTable
 from fleetlens.plans import jobs, network, reports, trips
 from fleetlens.session import fresh_dir
@@ -91,3 +92,14 @@ def test_runs_sort_their_rows_once_for_both_windows(spark, tables_small, monkeyp
     pieces = _plan(stored[0]).split("== Initial Plan ==")[0]
     assert pieces.count("Window [") == 2 and pieces.count("Sort [") == 2  # one for the windows, one for the aggregate
     assert "ShuffledHashJoin" in _plan(visits)
+
+
+def test_python_gets_few_texts_at_a_time_while_they_are_stored(spark):
+    def count(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    usual = spark.conf.get(BATCH_ROWS)
+    sizes = store(spark.range(1000, numPartitions=1).mapInArrow(count, "n long"), "batch-sizes", batch_rows=300)
+    assert sorted(r["n"] for r in sizes.collect()) == [100, 300, 300, 300]
+    assert spark.conf.get(BATCH_ROWS) == usual
