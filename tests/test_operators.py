@@ -103,3 +103,14 @@ def test_python_gets_few_texts_at_a_time_while_they_are_stored(spark):
     sizes = store(spark.range(1000, numPartitions=1).mapInArrow(count, "n long"), "batch-sizes", batch_rows=300)
     assert sorted(r["n"] for r in sizes.collect()) == [100, 300, 300, 300]
     assert spark.conf.get(BATCH_ROWS) == usual
+
+
+def test_more_reports_make_more_tasks_of_visits_not_larger_ones(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(sequence, "store", lambda df, purpose: stored.append(store(df, purpose)) or stored[-1])
+    monkeypatch.setattr(sequence, "TASK_ROWS", 50)
+    archive = spark.range(1000).selectExpr("string(id div 1000) id", "'false' isinactive", "id * 60000 lastupdate", "id objectid", "id div 7 laststopid",
+                                           "'1' lineid", "0L delay")
+    found = trips.visits(archive).select("visit_no", "stop_id", "reports").collect()
+    assert sorted(map(tuple, found)) == [(i + 1, i, min(7, 1000 - 7 * i)) for i in range(143)]
+    assert len(stored[0].inputFiles()) == 21  # a file per task
