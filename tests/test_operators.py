@@ -114,3 +114,29 @@ def test_more_reports_make_more_tasks_of_visits_not_larger_ones(spark, monkeypat
     found = trips.visits(archive).select("visit_no", "stop_id", "reports").collect()
     assert sorted(map(tuple, found)) == [(i + 1, i, min(7, 1000 - 7 * i)) for i in range(143)]
     assert len(stored[0].inputFiles()) == 21  # a file per task
+
+
+def _tasks(df) -> int:
+    return df.select(F.spark_partition_id()).distinct().count()
+
+
+def test_more_visits_make_more_tasks_that_pair_them(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "TASK_ROWS", 5)
+    moves = trips.transitions(trips.stored_visits(_one_vehicle(spark)))
+    assert sorted(map(tuple, moves.select("from_stop", "to_stop", "gap_s").collect())) == [(i, i + 1, 60.0) for i in range(142)]
+    assert _tasks(moves) > 8  # Spark's number of shuffle partitions here
+
+
+def test_more_arrivals_make_more_tasks_that_order_them(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "TASK_ROWS", 50)
+    rows = spark.range(1000).selectExpr("id % 100 k", "id t")
+    steps = sequence.with_previous(rows, ["k"], ["t"], ["t"], sequence.time_bucket("t", 500), "p", most_rows=1000)
+    assert sorted((r.t, r.p and r.p.t) for r in steps.collect()) == [(t, t - 100 if t >= 100 else None) for t in range(1000)]
+    assert _tasks(steps) > 16  # two parts of Spark's number of shuffle partitions
+
+
+def test_more_visits_make_more_tasks_that_sum_up_their_hours(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "TASK_ROWS", 20)
+    hours = trips.stop_dwell_times(_one_vehicle(spark))
+    assert {(r.visits, r.vehicles) for r in hours.collect()} == {(1, 1)} and hours.count() == 143
+    assert _tasks(hours) > 8
