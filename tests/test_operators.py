@@ -116,6 +116,11 @@ def test_more_reports_make_more_tasks_of_visits_not_larger_ones(spark, monkeypat
     assert len(stored[0].inputFiles()) == 21  # a file per task
 
 
+def _one_vehicle(spark):
+    """A made-up vehicle that reports every minute and is at the next stop after seven reports."""
+    return spark.range(1000).selectExpr("'a' id", "'false' isinactive", "id * 60000 lastupdate", "id objectid", "id div 7 laststopid", "'1' lineid", "0L delay")
+
+
 def _tasks(df) -> int:
     return df.select(F.spark_partition_id()).distinct().count()
 
