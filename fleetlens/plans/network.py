@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators.graph import connected_components, pagerank, shortest_paths, store
 from fleetlens.operators.sequence import DEFAULT_BUCKET_MS
 from fleetlens.plans.runner import reads
-from fleetlens.plans.trips import transitions, visits
+from fleetlens.plans.trips import stored_visits, transitions
 
 HUB_STOP = 1000
 
@@ -48,7 +48,7 @@ def stop_transition_pagerank(reports: DataFrame, damping: float = 0.85,
 def travel_time_from_hub(reports: DataFrame, hub: int = HUB_STOP,
                          bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Shortest observed travel time from the hub to every reachable stop."""
-    v = visits(reports, bucket_ms)
+    v = stored_visits(reports, bucket_ms)
     vertices = store(v.select(F.col("stop_id").alias("id")).distinct(), "stops")
     edges = store(transitions(v).groupBy(F.col("from_stop").alias("src"), F.col("to_stop").alias("dst"))
                                 .agg(F.avg("gap_s").alias("weight")), "stop-times")
