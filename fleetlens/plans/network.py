@@ -100,15 +100,9 @@ def route_stop_sequences(reports: DataFrame, stops: DataFrame,
     line (an aggregate); each line's counts, at most one row per stop pair
     of the line, are then walked by a grouped pandas function.
     """
-    v = visits(reports, bucket_ms)
-    a = v.select("id", "visit_no", F.col("stop_id").alias("from_stop"), F.col("lineid").alias("_la"),
-                 F.col("last_ms").alias("_left"))
-    b = v.select("id", (F.col("visit_no") - 1).alias("visit_no"), F.col("stop_id").alias("to_stop"),
-                 F.col("lineid").alias("_lb"), F.col("first_ms").alias("_arrive"))
-    moves = (a.join(b, ["id", "visit_no"])
-              .where((F.col("_la") == F.col("_lb")) & ((F.col("_arrive") - F.col("_left")) <= 1_800_000)))
-    counts = moves.groupBy(F.col("_la").alias("lineid"), "from_stop", "to_stop").agg(
-        F.count(F.lit(1)).alias("n"))
+    # Lines are compared after the visits are paired: as a filter it would join the pairing's keys and deal the visits anew.
+    counts = transitions(stored_visits(reports, bucket_ms)).groupBy(F.col("from_line").alias("lineid"), "from_stop", "to_stop").agg(
+        F.count_if(F.col("from_line") == F.col("to_line")).alias("n")).where(F.col("n") > 0)
     ordered = counts.groupBy("lineid").applyInPandas(
         _order_line, "lineid string, position long, stop_id long, support long")
     names = stops.select("stop_id", "stop_name")
