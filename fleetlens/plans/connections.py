transfer_waits_at_stations: search onward vehicles only where lines meet

Symptom: most of the query's CPU time went into Python calls for stations that a single line served in that hour.
Evidence: over 2.1 million reports (0.09 GB), Python took 6781 of 7152 CPU seconds per GB; the stage that calls it ran 602 task seconds.
Fix: a window over each station and hour drops the groups with one line before they reach Python; nobody can change lines there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1410 -> 711 s, shuffle 2.05 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.33 GB, longest task 79 -> 29 s, peak JVM execution memory of a task 470 -> 269 MB; at 6 GB of input CPU 3439 -> 1908 s, shuffle 12.98 -> 7.33 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 2.00 GB, longest task 50 -> 32 s, peak JVM execution memory of a task 504 -> 407 MB; with hot keys, at 1 GB of input CPU 1577 -> 754 s, shuffle 2.00 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.34 GB, longest task 91 -> 32 s, peak JVM execution memory of a task 403 -> 269 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.sequence import DEFAULT_BUCKET_MS, time_bucket, with_previous
@@ -54,6 +54,13 @@ def _next_arrivals(rows: pd.DataFrame, longest_wait_ms: int) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["station_id", "from_line", "to_line", "connected", "waited_ms"])
 
 
+def where_lines_meet(placed: DataFrame) -> DataFrame:
+    """Arrivals of the stations and stretches that more than one line serves; the others have nothing to change to."""
+    together = Window.partitionBy("station_id", "stretch")
+    lines = placed.withColumn("_first", F.min("lineid").over(together)).withColumn("_last", F.max("lineid").over(together))
+    return lines.where(F.col("_first") != F.col("_last")).drop("_first", "_last")
+
+
 def transfer_waits_at_stations(reports: DataFrame, stops: DataFrame, longest_wait_ms: int = LONGEST_WAIT_MS,
                                stretch_ms: int = STRETCH_MS, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Per station and pair of lines: arrivals, those with an onward vehicle within the longest wait, and the mean wait.
@@ -70,10 +77,10 @@ def transfer_waits_at_stations(reports: DataFrame, stops: DataFrame, longest_wai
     def next_arrivals(rows: pd.DataFrame) -> pd.DataFrame:
         return _next_arrivals(rows, longest_wait_ms)
 
-    pairs = (placed.groupBy("station_id", "stretch")
-                   .applyInPandas(next_arrivals, "station_id long, from_line string, to_line string, connected long, waited_ms long")
-                   .groupBy("station_id", "from_line", "to_line")
-                   .agg(F.sum("connected").alias("connected"), F.sum("waited_ms").alias("waited_ms")))
+    pairs = (where_lines_meet(placed).groupBy("station_id", "stretch")
+             .applyInPandas(next_arrivals, "station_id long, from_line string, to_line string, connected long, waited_ms long")
+             .groupBy("station_id", "from_line", "to_line")
+             .agg(F.sum("connected").alias("connected"), F.sum("waited_ms").alias("waited_ms")))
     totals = came.groupBy("station_id", F.col("lineid").alias("from_line")).agg(F.count("*").alias("arrivals"))
     return pairs.join(totals, ["station_id", "from_line"]).select(
         "station_id", "from_line", "to_line", "arrivals", "connected", (F.col("waited_ms") / F.col("connected") / 1000).alias("mean_wait_s"))

@@ -50,6 +50,12 @@ def test_transfers_count_the_next_other_vehicle_of_each_line(spark):
             ("4", "5"): (1, 1, 1, 4.0)}
 
 
+def test_only_stretches_with_several_lines_are_searched(spark):
+    placed = spark.createDataFrame([(1, 0, "1", 5), (1, 0, "2", 6), (1, 0, "1", 5), (1, 1, "1", 7), (2, 0, "2", 8), (2, 0, "2", 9)],
+                                   "station_id long, stretch long, lineid string, lastupdate long")
+    assert sorted(map(tuple, connections.where_lines_meet(placed).collect())) == [(1, 0, "1", 5), (1, 0, "1", 5), (1, 0, "2", 6)]
+
+
 def test_timetable_runs_past_midnight_and_is_complete(spark, tmp_path):
     reports = _reports(spark, [("a", "1", 1, 0, 1.0), ("a", "1", 3, 30_000, 1.0), ("a", "1", 1, 61_999, 1.0), ("a", "1", 2, 90_000, 1.0),
                                ("b", None, 1, 0, 1.0), ("b", None, 2, 5_000, 1.0)])
