transfer_waits_at_stations: store arrivals instead of working them out twice

Symptom: the query wrote twice and read three times as many bytes through shuffles as it read from the archive.
Evidence: the waits and the totals each worked out all arrivals; the two plans needed other columns, so Spark shared no shuffle between them past the first. Over 2.1 million reports (0.09 GB), 168 MB were written to shuffles and 276 MB read.
Fix: arrivals are stored once, and both parts read the stored table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1410 -> 711 s, shuffle 2.05 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.33 GB, longest task 79 -> 29 s, peak JVM execution memory of a task 470 -> 269 MB; at 6 GB of input CPU 3439 -> 1908 s, shuffle 12.98 -> 7.33 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 2.00 GB, longest task 50 -> 32 s, peak JVM execution memory of a task 504 -> 407 MB; with hot keys, at 1 GB of input CPU 1577 -> 754 s, shuffle 2.00 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.34 GB, longest task 91 -> 32 s, peak JVM execution memory of a task 403 -> 269 MB.

@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.operators.barrier import store
 from fleetlens.operators.sequence import DEFAULT_BUCKET_MS, time_bucket, with_previous
 from fleetlens.plans import service
 from fleetlens.plans.runner import reads
@@ -67,9 +68,9 @@ def transfer_waits_at_stations(reports: DataFrame, stops: DataFrame, longest_wai
 
     A station's arrivals are dealt out by stretches of time, so a busy station
     is many groups.  An arrival also joins the earlier stretch from which it can
-    be reached.
+    be reached.  Arrivals are stored, as both the waits and the totals read them.
     """
-    came = arrivals(reports, stops, bucket_ms)
+    came = store(arrivals(reports, stops, bucket_ms), "station-arrivals")
     stretch = F.floor(F.col("lastupdate") / stretch_ms)
     reached = F.sequence(F.floor((F.col("lastupdate") - longest_wait_ms) / stretch_ms), stretch)
     placed = came.withColumn("stretch", F.explode(reached)).withColumn("own", F.col("stretch") == stretch)

@@ -56,6 +56,14 @@ def test_only_stretches_with_several_lines_are_searched(spark):
     assert sorted(map(tuple, connections.where_lines_meet(placed).collect())) == [(1, 0, "1", 5), (1, 0, "1", 5), (1, 0, "2", 6)]
 
 
+def test_waits_and_totals_share_one_pass_over_the_archive(spark):
+    reports = _reports(spark, [("a", "1", 1, 0, 1.0), ("b", "2", 1, 0, 1.0), ("c", None, 1, 0, 1.0)])
+    waits = connections.transfer_waits_at_stations(reports, _stops(spark))
+    assert "WindowGroupLimit" not in waits._jdf.queryExecution().executedPlan().toString()  # the archive's copies were dropped before
+    assert sorted(map(tuple, waits.collect())) == [(1, "1", "2", 1, 1, 0.0), (1, "2", "1", 1, 1, 0.0)]
+    assert connections.transfer_waits_at_stations(reports.limit(0), _stops(spark)).collect() == []
+
+
 def test_timetable_runs_past_midnight_and_is_complete(spark, tmp_path):
     reports = _reports(spark, [("a", "1", 1, 0, 1.0), ("a", "1", 3, 30_000, 1.0), ("a", "1", 1, 61_999, 1.0), ("a", "1", 2, 90_000, 1.0),
                                ("b", None, 1, 0, 1.0), ("b", None, 2, 5_000, 1.0)])
