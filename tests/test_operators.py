@@ -140,6 +140,14 @@ def test_more_arrivals_make_more_tasks_that_order_them(spark, monkeypatch):
     assert _tasks(steps) > 16  # two parts of Spark's number of shuffle partitions
 
 
+def test_rows_are_shuffled_without_a_copy_of_their_columns(spark):
+    rows = spark.createDataFrame([(None, 1), (None, 900), ("a", 2), (None, 3), ("a", None)], "k string, t long")
+    steps = sequence.with_previous(rows, ["k"], ["t"], ["t"], sequence.time_bucket("t", 500), "p")
+    assert "struct(" not in _plan(steps).rsplit("Exchange", 1)[1]
+    assert {(r.k, r.t, r.p and r.p.t) for r in steps.collect()} == {(None, 1, None), (None, 3, 1), (None, 900, 3), ("a", None, None), ("a", 2, None)}
+    assert [r.p for r in steps.where("k = 'a' AND t = 2").collect()] == [(None,)]  # after a row without a time
+
+
 def test_more_visits_make_more_tasks_that_sum_up_their_hours(spark, monkeypatch):
     monkeypatch.setattr(sequence, "TASK_ROWS", 20)
     hours = trips.stop_dwell_times(_one_vehicle(spark))
